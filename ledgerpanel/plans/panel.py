@@ -231,10 +231,10 @@ SELECT indicator, last_day(TRY_CAST(obs_date AS DATE)) AS date, obs_date, num AS
 MACRO_ALIGNED_SQL = f"""
 WITH kept AS ({MACRO_KEPT_SQL})
 SELECT date,
-       arg_max(value, obs_date) FILTER (WHERE indicator = 'GDP') AS GDP,
-       arg_max(value, obs_date) FILTER (WHERE indicator = 'interest_rate') AS interest_rate,
-       arg_max(value, obs_date) FILTER (WHERE indicator = 'unemployment_rate') AS unemployment_rate,
-       arg_max(value, obs_date) FILTER (WHERE indicator = 'median_cpi') AS median_cpi
+       arg_max(struct_pack(v := value), obs_date) FILTER (WHERE indicator = 'GDP').v AS GDP,
+       arg_max(struct_pack(v := value), obs_date) FILTER (WHERE indicator = 'interest_rate').v AS interest_rate,
+       arg_max(struct_pack(v := value), obs_date) FILTER (WHERE indicator = 'unemployment_rate').v AS unemployment_rate,
+       arg_max(struct_pack(v := value), obs_date) FILTER (WHERE indicator = 'median_cpi').v AS median_cpi
 FROM kept GROUP BY date
 """
 
