@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+def ranked_values(df: DataFrame, group: str, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-null values with their 0-based rank within the group (ties in any order).
 
-    Output: (g, v, rank, n) where n is the group's non-null count.
+    Output: (g, v, *keep, rank, n) where n is the group's non-null count.
     """
-    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"), *keep).where(F.col("v").isNotNull())
     srt = vals.orderBy("g", "v").select(
-        "g", "v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid")
+        "g", "v", *keep, F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid")
     )
     # The ids must come from one evaluation: a re-run could split partitions
     # differently. A reliable checkpoint (in the cluster's checkpoint folder)
@@ -36,11 +36,18 @@ def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
         F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
     )
+    # partitions x groups rows: bounded by the shuffle width, not by the data.
     return srt.join(F.broadcast(pieces), ["pid", "g"]).select(
-        "g", "v", (F.col("before") + F.col("mid") - F.col("mid0")).alias("rank"), "n"
+        "g", "v", *keep, (F.col("before") + F.col("mid") - F.col("mid0")).alias("rank"), "n"
     )
 
 
+def stable_hash(*cols, seed: int = 0):
+    """A 52-bit hash of the columns and a seed, exact as a double; the same in any engine with md5."""
+    text = F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double")
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
     """Quantiles with linear interpolation between order statistics, per group.
 
