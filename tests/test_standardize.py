@@ -35,7 +35,7 @@ def test_defaults_lone_part_and_lone_total(spark):
 def test_precedence_and_sum_and_swap(spark):
     rules = [st.Precedence("p", "X", ("a", "b")), st.SumFill("s", "Y", ("a", "c")), st.Swap("w", "T", "N")]
     r = _one(spark, "X double, a double, b double, Y double, c double, T double, N double",
-             (None, None, 3.0, None, None, 4.0, 10.0, 50.0), rules)
+             (None, None, 3.0, None, 4.0, 10.0, 50.0), rules)
     assert r["X"] == 3.0 and r["Y"] == 4.0 and (r["T"], r["N"]) == (50.0, 10.0)
     assert r["rules"] == ["p", "s", "w"]
 
