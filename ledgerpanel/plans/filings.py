@@ -126,6 +126,22 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
     return combined.select(*ops.FACT_COLUMNS)
 
 
+def stream_ingest_filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest as a file stream: landed fact files are processed once, quarter by quarter.
+
+    Produces the same stored statement facts as :func:`ingest_filing_facts`;
+    running it again processes only files that arrived since.
+    """
+    from ledgerpanel.streaming.ingest import start_ingest, stored_facts
+
+    t = tables(spark, data_dir)
+    store = output_path(spark, data_dir, "stream/facts")
+    query = start_ingest(spark, f"{data_dir.rstrip('/')}/filing_num*.parquet", t.filing_sub, t.filing_pre, t.filing_tag,
+                         store, output_path(spark, data_dir, "stream/checkpoint"))
+    query.awaitTermination()
+    return stored_facts(spark, store, FACT_SCHEMA)
+
+
 # ---- as-reported wide statements -----------------------------------------------------------------
 
 REPORTED_STATEMENTS = ["IS", "EQ", "BS", "CF"]

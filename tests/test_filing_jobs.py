@@ -52,3 +52,11 @@ def test_reported_statements_have_rows(spark, test_data_dir):
     out = {r["stmt"]: r for r in filings.build_reported_statements(spark, data_dir).collect()}
     assert set(out) == {"IS", "EQ", "BS", "CF"}
     assert out["BS"]["rows"] > 0 and out["BS"]["measures"] > 0
+
+
+def test_stream_ingest_matches_batch_ingest(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    streamed = filings.stream_ingest_filing_facts(spark, data_dir)
+    assert_same_rows(streamed, filings.INGEST_FILING_FACTS_SQL, data_dir)
+    again = filings.stream_ingest_filing_facts(spark, data_dir)
+    assert again.count() == streamed.count()
