@@ -133,20 +133,54 @@ def _rule_exprs(rule, c) -> dict[str, Column]:
     raise TypeError(f"unknown rule {rule!r}")
 
 
+def _reads(rule) -> set[str]:
+    names = set()
+    for k, v in rule.__dict__.items():
+        if k == "name":
+            continue
+        names.update(x for x in (v if isinstance(v, tuple) else (v,)) if isinstance(x, str))
+    return names
+
+
+def rule_stages(rules: list) -> list[list]:
+    """Group consecutive rules so that no rule reads or writes a column written earlier in its group.
+
+    Every group becomes one projection, so independent rules (such as the
+    precedence fills) share a single select while dependent rules still see
+    their predecessors' results.
+    """
+    stages: list[list] = []
+    written: set[str] = set()
+    for rule in rules:
+        writes = set(_rule_exprs(rule, F.col))
+        if stages and not ((_reads(rule) | writes) & written):
+            stages[-1].append(rule)
+            written |= writes
+        else:
+            stages.append([rule])
+            written = set(writes)
+    return stages
+
+
 def apply_rules(df: DataFrame, rules: list, passes: int = 1) -> DataFrame:
     """Apply rules in order (``passes`` times), logging each rule that changes a value.
 
-    One projection per rule keeps every expression shallow, whatever the
-    length of the rule list.
+    Rules are grouped into stages of independent rules, one projection per
+    stage, which keeps expressions shallow and the plan short.
     """
     if "rules" not in df.columns:
         df = df.withColumn("rules", F.array().cast("array<string>"))
-    for _ in range(passes):
-        for rule in rules:
-            new = _rule_exprs(rule, F.col)
-            changed = reduce(lambda x, y: x | y, [~F.col(k).eqNullSafe(v) for k, v in new.items()])
-            fired = F.when(changed, F.array_union(F.col("rules"), F.array(F.lit(rule.name)))).otherwise(F.col("rules"))
-            df = df.withColumns({**new, "rules": fired})
+    for stage in rule_stages(list(rules) * passes):
+        new: dict[str, Column] = {}
+        fired = []
+        for rule in stage:
+            exprs = _rule_exprs(rule, F.col)
+            changed = reduce(lambda x, y: x | y, [~F.col(k).eqNullSafe(v) for k, v in exprs.items()])
+            fired.append(F.when(changed, F.lit(rule.name)))
+            new.update(exprs)
+        names = F.filter(F.array(*fired), lambda x: x.isNotNull())
+        cols = [new[c].alias(c) if c in new else F.col(c) for c in df.columns if c != "rules"]
+        df = df.select(*cols, F.array_union(F.col("rules"), names).alias("rules"))
     return df
 
 
