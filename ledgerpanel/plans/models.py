@@ -148,6 +148,8 @@ def _evaluate(train_raw: DataFrame, test_raw: DataFrame, fit_model) -> dict[str,
 
 
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1"]
+# Fold fits are independent Spark jobs; running a few at once keeps the executors busy.
+FOLD_PARALLELISM = 3
 
 
 def _cv_table(spark: SparkSession, folds: list[dict], test: dict, extra: dict | None = None) -> DataFrame:
@@ -167,10 +169,11 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     rows = labelled_rows(spark, data_dir).persist()
     train = lab_ops.group_folds(rows.where("split = 'train'"), "ticker", "target", k).persist()
     test = rows.where("split = 'test'")
-    fold_results = [
-        _evaluate(train.where(F.col("fold") != f), train.where(F.col("fold") == f), _train_logistic) for f in range(1, k + 1)
-    ]
-    test_result = _evaluate(train, test, _train_logistic)
+    with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+        futures = [pool.submit(_evaluate, train.where(F.col("fold") != f), train.where(F.col("fold") == f), _train_logistic)
+                   for f in range(1, k + 1)]
+        test_result = _evaluate(train, test, _train_logistic)
+        fold_results = [x.result() for x in futures]
     return _cv_table(spark, fold_results, test_result)
 
 
@@ -212,11 +215,11 @@ def train_growth_classifier(spark: SparkSession, data_dir: str, horizon: str = "
     test = rows.where("split = 'test'")
     positive_rate = train.select(F.avg(F.col("target").cast("double"))).first()[0]
     folded = lab_ops.group_folds(train, "ticker", "target", k).persist()
-    fold_results = [
-        _evaluate(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), lambda d: m.fit_pipeline(m.boosted_trees(), d))
-        for f in range(1, k + 1)
-    ]
-    prep, model = fit_and_store(spark, data_dir, key, train)
+    with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+        futures = [pool.submit(_evaluate, folded.where(F.col("fold") != f), folded.where(F.col("fold") == f),
+                               lambda d: m.fit_pipeline(m.boosted_trees(), d)) for f in range(1, k + 1)]
+        prep, model = fit_and_store(spark, data_dir, key, train)
+        fold_results = [x.result() for x in futures]
     test_result = _fold_metrics(m.scored(model, prep.transform(test, keep=KEYS + ["target"]), KEYS + ["target"]))
     return _cv_table(spark, fold_results, test_result, {"positive_rate": positive_rate})
 
