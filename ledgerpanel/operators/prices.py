@@ -16,16 +16,18 @@ from ledgerpanel.functions.scalars import month_label, normalize_ticker, parse_o
 BAR_ORDER = ["day", "ts", "close", "volume"]
 
 
-def price_rows(bars: DataFrame) -> DataFrame:
-    """Bars with normalized ticker, UTC timestamp and UTC day; identical rows once.
-
-    Rows whose ``bar_time`` does not parse are dropped.
-    """
+def normalized_bars(bars: DataFrame) -> DataFrame:
+    """Bars with normalized ticker, UTC timestamp and UTC day; unparsable times dropped; repeats kept."""
     ts = parse_offset_timestamp("bar_time")
     rows = bars.select(
         normalize_ticker("ticker").alias("ticker"), ts.alias("ts"), F.col("close"), F.col("volume")
     ).where(F.col("ts").isNotNull())
-    return rows.withColumn("day", F.to_date("ts")).distinct()
+    return rows.withColumn("day", F.to_date("ts"))
+
+
+def price_rows(bars: DataFrame) -> DataFrame:
+    """Normalized bars with identical rows once."""
+    return normalized_bars(bars).distinct()
 
 
 def price_history(bars: DataFrame, start: str = "2020-01-01", end: str = "2024-06-30") -> DataFrame:
@@ -37,20 +39,20 @@ def price_history(bars: DataFrame, start: str = "2020-01-01", end: str = "2024-0
     return rows.select("ticker", "ts", "day", "close", "volume")
 
 
-def with_log_returns(rows: DataFrame) -> DataFrame:
+def with_log_returns(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Add ``ret`` = ln(close / previous close) per ticker in day order.
 
     A null close is first replaced by the ticker's latest earlier non-null
     close; the first row has no return. Each (ticker, month) window receives
-    the last non-null close of all earlier months as ``carry_in``.
+    the last non-null close of all earlier months as ``carry_in``; that
+    month table comes from one aggregation over ``raw`` (the bars before
+    de-duplication, which leaves a month's last close unchanged), so the
+    bars are de-duplicated only once.
     """
     rows = rows.withColumn("month", F.trunc("day", "month"))
-    last_close = (
-        rows.where(F.col("close").isNotNull())
-        .groupBy("ticker", "month")
-        .agg(F.max_by("close", F.struct(*[F.col(c) for c in BAR_ORDER])).alias("month_last_close"))
-    )
-    months = rows.select("ticker", "month").distinct().join(last_close, ["ticker", "month"], "left")
+    src = (raw if raw is not None else rows).withColumn("month", F.trunc("day", "month"))
+    last = F.when(F.col("close").isNotNull(), F.struct(*[F.col(c) for c in BAR_ORDER]))
+    months = src.groupBy("ticker", "month").agg(F.max_by("close", last).alias("month_last_close"))
     w_months = Window.partitionBy("ticker").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     carry = months.select("ticker", "month", F.last("month_last_close", ignorenulls=True).over(w_months).alias("carry_in"))
     rows = rows.join(carry, ["ticker", "month"], "left")
@@ -61,14 +63,14 @@ def with_log_returns(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ret", F.ln(F.try_divide(F.col("close_filled"), prev)))
 
 
-def monthly_price_stats(rows: DataFrame) -> DataFrame:
+def monthly_price_stats(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Per ticker and month: mean close, total and mean volume, scaled volatility of log returns.
 
     Volatility is the sample deviation of the month's returns times the
     square root of their count, 0 with fewer than two returns. One
     aggregation computes all four measures.
     """
-    r = with_log_returns(rows)
+    r = with_log_returns(rows, raw)
     n = F.count("ret")
     return r.groupBy("ticker", month_label("day").alias("month")).agg(
         F.avg("close").alias("monthly_avg_close"),

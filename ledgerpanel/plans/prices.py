@@ -17,7 +17,8 @@ def read_price_history(spark: SparkSession, data_dir: str, start: str = "2020-01
 
 
 def _monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.monthly_price_stats(ops.price_rows(tables(spark, data_dir).price_bars))
+    raw = ops.normalized_bars(tables(spark, data_dir).price_bars)
+    return ops.monthly_price_stats(raw.distinct(), raw)
 
 
 def price_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
