@@ -64,7 +64,10 @@ def size_flags(df: DataFrame, cap: str = "market_cap") -> DataFrame:
 
 def build_market_caps(wide: DataFrame) -> DataFrame:
     """Long quarterly caps with trailing growth over 1, 4 and 8 rows, size flags and quarter."""
-    caps = melt_caps(wide)
+    # Every later window on caps is keyed by cik (with ticker or year), and one company's
+    # history is bounded by the number of quarters: one hash partitioning by cik serves
+    # all of them, so each window reuses it instead of shuffling again.
+    caps = melt_caps(wide).repartition("cik")
     caps = trailing_growth(caps)
     caps = size_flags(caps)
     return caps.withColumn("quarter", quarter_label("date"))

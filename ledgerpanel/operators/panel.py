@@ -45,7 +45,9 @@ def attach_caps(df: DataFrame, caps: DataFrame) -> DataFrame:
 
 def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame) -> DataFrame:
     """Financials with month-end macro values and quarterly caps, on complete histories."""
-    joined = attach_caps(attach_macro(fin, macro), caps)
+    # The completeness windows are keyed by (cik, year) and cik; partitioning the joined
+    # rows by cik once serves both.
+    joined = attach_caps(attach_macro(fin, macro), caps).repartition("cik")
     kept = min_history(complete_years(joined, "cik", "year", 4), "cik", 12)
     return kept.select(*PANEL_COLUMNS).distinct()
 
