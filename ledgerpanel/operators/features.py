@@ -114,13 +114,23 @@ class PreparedFeatures:
     def from_json(cls, text: str) -> "PreparedFeatures":
         return cls(**json.loads(text))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the statistics as a one-row table (overwriting), for scoring jobs to load."""
-        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").parquet(path)
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Store the statistics as a one-row table in a new version folder under ``path``."""
+        from ledgerpanel.sources.sinks import new_version
+
+        target = new_version(path)
+        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("errorifexists").parquet(target)
+        return target
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreparedFeatures":
-        return cls.from_json(spark.read.parquet(path).first()["spec"])
+        """The newest completely saved statistics under ``path``."""
+        from ledgerpanel.sources.sinks import latest_version
+
+        found = latest_version(spark, path, "_SUCCESS")
+        if found is None:
+            raise FileNotFoundError(f"no saved preparer under {path}")
+        return cls.from_json(spark.read.parquet(found).first()["spec"])
 
 
 class FeaturePreparer:

@@ -260,5 +260,24 @@ def fit_pipeline(estimator, df: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator]).fit(with_vectors(df))
 
 
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline in a new version folder under ``path``; earlier versions stay."""
+    from ledgerpanel.sources.sinks import new_version
+
+    target = new_version(path)
+    model.write().save(target)
+    return target
+
+
+def load_model(spark, path: str) -> PipelineModel:
+    """The newest completely saved pipeline under ``path``."""
+    from ledgerpanel.sources.sinks import latest_version
+
+    found = latest_version(spark, path, "metadata/_SUCCESS")
+    if found is None:
+        raise FileNotFoundError(f"no saved model under {path}")
+    return PipelineModel.load(found)
+
+
 def pandas_stack(values: pd.Series) -> np.ndarray:
     return np.stack(values.to_numpy())

@@ -67,7 +67,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic regression (C = 0.001) on training tickers; scores the test tickers' rows."""
     rows = prepared_labelled(spark, data_dir).persist()
     model = _train_logistic(rows.where("split = 'train'"))
-    model.write().overwrite().save(m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+    m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
     return m.scored(model, rows.where("split = 'test'"), KEYS + ["target"])
 
 
@@ -75,7 +75,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, rate 0.01, depth 5) on all labelled rows, scoring them."""
     rows = prepared_labelled(spark, data_dir).persist()
     model = m.fit_pipeline(m.boosted_trees(), rows)
-    model.write().overwrite().save(m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+    m.save_model(model, m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
     return m.scored(model, rows, KEYS + ["target"])
 
 
@@ -200,7 +200,7 @@ def grid_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int
         results = list(pool.map(run, grid))
     best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
     model = _train_logistic(folded, best[0], best[1])
-    model.write().overwrite().save(m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)) + "-grid")
+    m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)) + "-grid")
     table = [(c, it, p, (c, it) == best[:2]) for c, it, p in results]
     return spark.createDataFrame(table, "C double, max_iter int, mean_precision double, best boolean")
 
@@ -230,7 +230,7 @@ def fit_and_store(spark: SparkSession, data_dir: str, key: m.ModelKey, train_raw
     model = m.fit_pipeline(m.boosted_trees(), prep.transform(train_raw, keep=KEYS + ["target"]))
     path = key.path(models_root(spark, data_dir))
     prep.save(spark, path + "/preparer")
-    model.write().overwrite().save(path + "/model")
+    m.save_model(model, path + "/model")
     return prep, model
 
 

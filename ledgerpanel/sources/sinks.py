@@ -88,8 +88,29 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", by: list[str] | None = None) -> None:
-    """CSV export with a header, optionally one folder per value of ``by``."""
-    writer = df.write.mode("overwrite").option("header", True).option("sep", sep)
+    """CSV export with a header into a new folder, optionally one sub-folder per value of ``by``."""
+    writer = df.write.mode("errorifexists").option("header", True).option("sep", sep)
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
+
+
+VERSION = re.compile(r"^v-(\d{13})-([0-9a-f]{12})$")
+
+
+def new_version(path: str) -> str:
+    """A fresh, never-used version folder under ``path`` (nothing is overwritten or removed)."""
+    return f"{path.rstrip('/')}/v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The newest version folder under ``path`` whose ``marker`` file exists (a finished save)."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if VERSION.match(name) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath().toString() + "/" + marker)):
+            done.append(status.getPath().toString())
+    return sorted(done)[-1] if done else None
