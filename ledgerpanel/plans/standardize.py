@@ -64,3 +64,9 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_standardized(spark: SparkSession, data_dir: str, stmt: str) -> dict[str, DataFrame]:
+    """The stored members of one statement's standardization: result, rule counts, validation overview."""
+    base = output_path(spark, data_dir, f"standardized/{stmt}")
+    return {name: sinks.read_table(spark, f"{base}/{name}") for name in ("result", "rule_counts", "validation")}

@@ -62,3 +62,11 @@ def test_income_and_cash_flow_have_one_row_per_filing_and_length(spark, test_dat
         assert df.groupBy("adsh", "qtrs").count().where("count > 1").count() == 0
     audit = jobs.rule_audit(spark, data_dir)
     assert {r["stmt"] for r in audit.collect()} <= {"BS", "IS", "CF"}
+
+
+def test_stored_members_load_back(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    result = jobs.standardize_cash_flow(spark, data_dir)
+    stored = jobs.load_standardized(spark, data_dir, "CF")
+    assert stored["result"].count() == result.count()
+    assert set(stored["validation"].columns) == {"check", "category", "rows", "share"}
