@@ -73,7 +73,7 @@ def logistic(c: float = 0.001, max_iter: int = 2000, n: int = 1) -> LogisticRegr
     the number of training rows; features are used as given.
     """
     return LogisticRegression(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
-                              standardization=False, maxIter=max_iter, tol=1e-7, fitIntercept=True)
+                              standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True)
 
 
 def boosted_trees(trees: int = 200, rate: float = 0.01, depth: int = 5, seed: int = 17) -> GBTClassifier:

@@ -91,17 +91,15 @@ def store_statement_facts(facts: DataFrame, store: str) -> None:
     )
 
 
-def combine_statement_sets(spark: SparkSession, store: str, target: str, statements: list[str]) -> DataFrame:
-    """Combine the stored quarters into one fact set per statement, each committed whole."""
-    stored = spark.read.schema(FACT_SCHEMA).parquet(store)
-    for stmt in statements:
-        one = stored.where(F.col("stmt") == stmt).drop("filed_quarter")
-        sinks.write_table(one, f"{target}/{stmt}", mode="overwrite")
-    sets = [sinks.read_table(spark, f"{target}/{stmt}") for stmt in statements]
-    out = sets[0]
-    for s in sets[1:]:
-        out = out.unionByName(s)
-    return out
+def combine_statement_sets(spark: SparkSession, store: str, target: str) -> DataFrame:
+    """Combine the stored quarters into one fact set per statement.
+
+    One write partitioned by statement produces every set; it lands as a new
+    committed segment, so readers see either the previous sets or the new ones.
+    """
+    stored = spark.read.schema(FACT_SCHEMA).parquet(store).drop("filed_quarter")
+    sinks.write_table(stored.repartition("stmt"), target, mode="overwrite", partition_by=["stmt"])
+    return sinks.read_table(spark, target)
 
 
 def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str] | None = None) -> DataFrame:
@@ -118,11 +116,7 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
     facts = ops.statement_facts(sub, t.filing_pre, t.filing_tag, t.filing_num)
     store = output_path(spark, data_dir, "facts/by_quarter")
     store_statement_facts(facts, store)
-    stored = spark.read.schema(FACT_SCHEMA).parquet(store)
-    statements = sorted(r["stmt"] for r in stored.select("stmt").distinct().collect())
-    if not statements:
-        return stored.select(*ops.FACT_COLUMNS)
-    combined = combine_statement_sets(spark, store, output_path(spark, data_dir, "facts/by_statement"), statements)
+    combined = combine_statement_sets(spark, store, output_path(spark, data_dir, "facts/by_statement"))
     return combined.select(*ops.FACT_COLUMNS)
 
 
