@@ -101,3 +101,28 @@ def test_entity_regression_matches_numpy(spark):
             mses.append(np.mean(err ** 2))
         assert got[cik]["folds"] == 5
         assert got[cik]["mse"] == pytest.approx(np.mean(mses))
+
+
+def test_logistic_matches_newton_solution(spark):
+    from ledgerpanel.operators import models as m
+
+    rng = np.random.default_rng(4)
+    # Made-up separable-ish data: 300 rows, 4 features, planted weights.
+    x = rng.normal(size=(300, 4))
+    y = (x @ np.array([1.5, -2.0, 0.5, 0.0]) + 0.3 + rng.normal(scale=0.5, size=300) > 0).astype(float)
+    rows = [(i, x[i].tolist(), int(y[i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, target int")
+    c = 0.05
+    model = m.fit_pipeline(m.logistic(c, 2000, 300), df)
+    got = np.array([r["probability"] for r in m.scored(model, df, ["id"]).orderBy("id").collect()])
+    # Newton's method on sum(log-loss) + ||w||^2 / (2C), intercept unpenalized.
+    xd = np.column_stack([np.ones(300), x])
+    w = np.zeros(5)
+    pen = np.diag([0.0] + [1.0 / c] * 4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-xd @ w))
+        grad = xd.T @ (p - y) + pen @ w
+        hess = xd.T @ (xd * (p * (1 - p))[:, None]) + pen
+        w -= np.linalg.solve(hess, grad)
+    want = 1 / (1 + np.exp(-xd @ w))
+    assert np.max(np.abs(got - want)) < 1e-3
