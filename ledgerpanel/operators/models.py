@@ -256,8 +256,26 @@ class KNNModel:
         return knn_classify(self.train, df, keys, self.k)
 
 
+ROWS_PER_PARTITION = 100_000
+
+
 def fit_pipeline(estimator, df: DataFrame) -> PipelineModel:
-    return Pipeline(stages=[estimator]).fit(with_vectors(df))
+    """Fit on the vectorized rows, cached and sized to about 100k rows per partition.
+
+    Iterative learners run a few jobs per iteration over every input
+    partition; small training sets spread thin pay that overhead hundreds of
+    times, while large ones keep their parallelism (the partition count only
+    ever shrinks).
+    """
+    data = with_vectors(df).persist()
+    rows = data.count()
+    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
+    sized = data.coalesce(parts).persist()
+    try:
+        return Pipeline(stages=[estimator]).fit(sized)
+    finally:
+        sized.unpersist()
+        data.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> str:

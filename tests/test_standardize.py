@@ -1,4 +1,4 @@
-"""Standardization rules on hand-worked rows, and the identities on the landed facts."""
+"""Standardization rules on hand-worked rows (made up for the tests), and the identities on the landed facts."""
 
 from __future__ import annotations
 
