@@ -149,7 +149,7 @@ def _evaluate(train_raw: DataFrame, test_raw: DataFrame, fit_model) -> dict[str,
 
 METRIC_NAMES = ["accuracy", "precision", "recall", "f1"]
 # Fold fits are independent Spark jobs; running a few at once keeps the executors busy.
-FOLD_PARALLELISM = 3
+FOLD_PARALLELISM = 5
 
 
 def _cv_table(spark: SparkSession, folds: list[dict], test: dict, extra: dict | None = None) -> DataFrame:
