@@ -120,6 +120,21 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
     return combined.select(*ops.FACT_COLUMNS)
 
 
+def load_statement_facts(spark: SparkSession, store: str, stmt: str, quarters: list[str] | None = None,
+                         forms: list[str] | None = None) -> DataFrame:
+    """One statement's stored facts, optionally for some filing quarters and forms.
+
+    ``stmt`` and ``quarters`` are partition columns of the store, so the
+    filters prune whole folders before any file is opened.
+    """
+    df = spark.read.schema(FACT_SCHEMA).parquet(store).where(F.col("stmt") == stmt)
+    if quarters:
+        df = df.where(F.col("filed_quarter").isin(quarters))
+    if forms:
+        df = df.where(F.col("form").isin(forms))
+    return df.select(*ops.FACT_COLUMNS)
+
+
 def stream_ingest_filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest as a file stream: landed fact files are processed once, quarter by quarter.
 

@@ -70,3 +70,32 @@ def load_standardized(spark: SparkSession, data_dir: str, stmt: str) -> dict[str
     """The stored members of one statement's standardization: result, rule counts, validation overview."""
     base = output_path(spark, data_dir, f"standardized/{stmt}")
     return {name: sinks.read_table(spark, f"{base}/{name}") for name in ("result", "rule_counts", "validation")}
+
+
+# Cash-flow detail items summed into the extended extract's proceeds and payments.
+PROCEEDS_ITEMS = ["ProceedsFromSaleOfPropertyPlantAndEquipment", "ProceedsFromSaleMaturityAndCollectionsOfInvestments",
+                  "ProceedsFromIssuanceOfCommonStock", "ProceedsFromIssuanceOfLongTermDebt",
+                  "ProceedsFromRepaymentsOfShortTermDebt"]
+PAYMENTS_ITEMS = ["PaymentsToAcquirePropertyPlantAndEquipment", "PaymentsToAcquireBusinessesNetOfCashAcquired",
+                  "PaymentsToAcquireInvestments", "PaymentsForRepurchaseOfCommonStock", "PaymentsOfDividends",
+                  "RepaymentsOfLongTermDebt", "PaymentsOfFinancingCosts"]
+
+
+def extended_cash_flow(spark: SparkSession, data_dir: str, min_filings: int = 16) -> DataFrame:
+    """Year-to-date standardized cash flows with Proceeds and Payments totals, for companies with enough filings.
+
+    Proceeds and Payments sum their detail items with missing items as 0;
+    companies need at least ``min_filings`` rows. The window counting a
+    company's rows is bounded by its number of filings.
+    """
+    from pyspark.sql import Window
+
+    from ledgerpanel.functions.scalars import is_ytd
+
+    cf = standardize_statement(spark, data_dir, "CF").where(is_ytd())
+    def total(items):
+        return sum((F.coalesce(F.col(c), F.lit(0.0)) for c in items), F.lit(0.0))
+
+    out = cf.withColumns({"Proceeds": total(PROCEEDS_ITEMS), "Payments": total(PAYMENTS_ITEMS)})
+    counted = out.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cik")))
+    return counted.where(F.col("_n") >= min_filings).drop("_n", "rules")

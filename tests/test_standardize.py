@@ -70,3 +70,16 @@ def test_stored_members_load_back(spark, test_data_dir):
     stored = jobs.load_standardized(spark, data_dir, "CF")
     assert stored["result"].count() == result.count()
     assert set(stored["validation"].columns) == {"check", "category", "rows", "share"}
+
+
+def test_extended_cash_flow_totals(spark, test_data_dir):
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(test_data_dir, "sf0.01")
+    ext = jobs.extended_cash_flow(spark, data_dir)
+    rows = ext.limit(50).collect()
+    for r in rows:
+        want = sum((r[c] or 0.0) for c in jobs.PAYMENTS_ITEMS)
+        assert abs(r["Payments"] - want) < 1e-6
+    small = ext.groupBy("cik").count().agg(F.min("count")).first()[0]
+    assert small is None or small >= 16
