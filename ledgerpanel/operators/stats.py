@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MAX_BROADCAST_PIECES = 1_000_000
+
+
 def ranked_values(df: DataFrame, group: str, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-null values with their 0-based rank within the group (ties in any order).
 
@@ -36,8 +39,11 @@ def ranked_values(df: DataFrame, group: str, value: str, keep: tuple[str, ...] =
         F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
     )
-    # partitions x groups rows: bounded by the shuffle width, not by the data.
-    return srt.join(F.broadcast(pieces), ["pid", "g"]).select(
+    # partitions x groups rows: bounded by the shuffle width and the group count, not by
+    # the row count. Broadcast it only when that size is checked to be small.
+    if pieces.count() <= MAX_BROADCAST_PIECES:
+        pieces = F.broadcast(pieces)
+    return srt.join(pieces, ["pid", "g"]).select(
         "g", "v", *keep, (F.col("before") + F.col("mid") - F.col("mid0")).alias("rank"), "n"
     )
 
