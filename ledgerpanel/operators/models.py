@@ -14,7 +14,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -296,6 +295,3 @@ def load_model(spark, path: str) -> PipelineModel:
         raise FileNotFoundError(f"no saved model under {path}")
     return PipelineModel.load(found)
 
-
-def pandas_stack(values: pd.Series) -> np.ndarray:
-    return np.stack(values.to_numpy())
