@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.scalars import quarter_of_year
-from ledgerpanel.operators.stats import exact_quantiles
+from ledgerpanel.operators.stats import exact_quantiles, median_and_imputed_quantiles
 from ledgerpanel.schemas import BALANCE_MEASURES, CASHFLOW_MEASURES, INCOME_MEASURES, MACRO_COLUMNS
 
 NUMERIC_FEATURES = BALANCE_MEASURES + INCOME_MEASURES + CASHFLOW_MEASURES + MACRO_COLUMNS + ["market_cap"]
@@ -151,13 +151,21 @@ class FeaturePreparer:
 
     def fit(self, df: DataFrame) -> PreparedFeatures:
         df = with_quarter_of_year(df) if "qtr" in self.categorical else df
-        med = _quantile_table(df, self.numeric, [0.5], self.exact, self.accuracy)
-        medians = {c: med.get(c, {}).get(0.5) for c in self.numeric}
-        present = [c for c in self.numeric if medians[c] is not None]
-        imputed = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c]))).alias(c) for c in present])
-        qs = _quantile_table(imputed, present, [0.25, 0.75], self.exact, self.accuracy)
-        q1 = {c: qs.get(c, {}).get(0.25) for c in self.numeric}
-        q3 = {c: qs.get(c, {}).get(0.75) for c in self.numeric}
+        if self.exact and self.numeric:
+            # One distributed sort gives the medians and the quartiles of the median-filled columns.
+            total = df.count()
+            stats = median_and_imputed_quantiles(_long(df, self.numeric), total, [0.25, 0.75])
+            medians = {c: stats.get(c, {}).get("median") for c in self.numeric}
+            q1 = {c: stats.get(c, {}).get(0.25) for c in self.numeric}
+            q3 = {c: stats.get(c, {}).get(0.75) for c in self.numeric}
+        else:
+            med = _quantile_table(df, self.numeric, [0.5], self.exact, self.accuracy)
+            medians = {c: med.get(c, {}).get(0.5) for c in self.numeric}
+            present = [c for c in self.numeric if medians[c] is not None]
+            imputed = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c]))).alias(c) for c in present])
+            qs = _quantile_table(imputed, present, [0.25, 0.75], self.exact, self.accuracy)
+            q1 = {c: qs.get(c, {}).get(0.25) for c in self.numeric}
+            q3 = {c: qs.get(c, {}).get(0.75) for c in self.numeric}
         modes, categories = {}, {}
         if self.categorical:
             long = df.select(

@@ -87,3 +87,68 @@ def modes(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = long.where(F.col("x").isNotNull()).groupBy("c", "x").count()
     best = counts.groupBy("c").agg(F.min(F.struct((-F.col("count")).alias("neg"), F.col("x"))).alias("b"))
     return best.select(F.col("c").alias("column"), F.col("b.x").alias("value"), (-F.col("b.neg")).alias("freq"))
+
+
+def _values_at(ranked: DataFrame, wanted: dict[str, set[int]]) -> dict[tuple[str, int], float]:
+    """Values at the requested (group, rank) pairs, fetched with one semi join."""
+    pairs = [(g, int(r)) for g, ranks in wanted.items() for r in ranks]
+    if not pairs:
+        return {}
+    spark = ranked.sparkSession
+    keys = spark.createDataFrame(pairs, "g string, rank long")
+    got = ranked.join(F.broadcast(keys), ["g", "rank"], "left_semi").groupBy("g", "rank").agg(F.first("v").alias("v"))
+    return {(r["g"], r["rank"]): r["v"] for r in got.collect()}
+
+
+def _interpolate(lookup, g: str, n: int, p: float) -> float:
+    pos = (n - 1) * p
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    a, b = lookup(g, lo), lookup(g, hi)
+    return a + (b - a) * (pos - lo)
+
+
+def median_and_imputed_quantiles(long: DataFrame, total: int, probs: list[float]) -> dict[str, dict]:
+    """Per column (group ``c`` of a long (c, x) frame): the median of the non-null values, and
+    quantiles of the column after its nulls are filled with that median - from one sort.
+
+    With m non-null values, k = total − m filled copies of the median sit
+    after the ``ins`` values below it, so rank r of the filled column is the
+    non-null rank r (r < ins), the median (ins ≤ r < ins + k) or the
+    non-null rank r − k. Only a few values per column reach the driver.
+    """
+    ranked = ranked_values(long.select(F.col("c").cast("string").alias("c"), "x"), "c", "x")
+    counts = {r["g"]: r["n"] for r in ranked.select("g", "n").distinct().collect()}
+    med_ranks = {g: {int(((n - 1) * 0.5) // 1), int(-(-((n - 1) * 0.5) // 1))} for g, n in counts.items()}
+    vals = _values_at(ranked, med_ranks)
+    medians = {g: _interpolate(lambda gg, r: vals[(gg, r)], g, n, 0.5) for g, n in counts.items()}
+    spark = long.sparkSession
+    med_df = spark.createDataFrame([(g, float(v)) for g, v in medians.items()], "g string, med double")
+    below = ranked.join(F.broadcast(med_df), "g").where(F.col("v") < F.col("med")).groupBy("g").count().collect()
+    ins = {g: 0 for g in counts}
+    ins.update({r["g"]: r["count"] for r in below})
+    out: dict[str, dict] = {}
+    wanted: dict[str, set[int]] = {}
+    plan = {}
+    for g, m in counts.items():
+        k = total - m
+        plan[g] = (m, k, ins[g])
+        for p in probs:
+            pos = (total - 1) * p
+            for r in (int(pos // 1), int(-(-pos // 1))):
+                if r < ins[g]:
+                    wanted.setdefault(g, set()).add(r)
+                elif r >= ins[g] + k:
+                    wanted.setdefault(g, set()).add(r - k)
+    qvals = _values_at(ranked, wanted)
+
+    def filled(g: str, r: int) -> float:
+        m, k, i = plan[g]
+        if r < i:
+            return qvals[(g, r)]
+        if r < i + k:
+            return medians[g]
+        return qvals[(g, r - k)]
+
+    for g in counts:
+        out[g] = {"median": medians[g], **{p: _interpolate(filled, g, total, p) for p in probs}}
+    return out

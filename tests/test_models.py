@@ -126,3 +126,23 @@ def test_logistic_matches_newton_solution(spark):
         w -= np.linalg.solve(hess, grad)
     want = 1 / (1 + np.exp(-xd @ w))
     assert np.max(np.abs(got - want)) < 1e-3
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_one_sort_quartiles_match_numpy(spark, seed):
+    rng = np.random.default_rng(seed)
+    # Made-up columns with many nulls and repeated values.
+    n = 301
+    a = rng.integers(0, 20, size=n).astype(float)
+    b = rng.normal(size=n)
+    a[rng.random(n) < 0.3] = np.nan
+    b[rng.random(n) < 0.6] = np.nan
+    rows = [(None if np.isnan(x) else float(x), None if np.isnan(y) else float(y)) for x, y in zip(a, b)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(5)
+    prep = FeaturePreparer(["a", "b"], []).fit(df)
+    for name, col in (("a", a), ("b", b)):
+        med = np.percentile(col[~np.isnan(col)], 50)
+        filled = np.where(np.isnan(col), med, col)
+        assert prep.medians[name] == pytest.approx(med)
+        assert prep.q1[name] == pytest.approx(np.percentile(filled, 25))
+        assert prep.q3[name] == pytest.approx(np.percentile(filled, 75))
