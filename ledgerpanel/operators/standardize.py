@@ -195,11 +195,30 @@ def dedupe_statement_facts(facts: DataFrame, max_qtrs: int | None = None) -> Dat
     return facts.groupBy(*keys).agg(best).select(*keys, "b.line", "b.value")
 
 
-def pivot_statement(facts: DataFrame, tags: list[str]) -> DataFrame:
-    """One row per (adsh, qtrs) with one column per listed tag (first report, earliest line)."""
-    wanted = facts.where(F.col("tag").isin(tags))
-    pick = {t: F.min(F.when(F.col("tag") == t, F.struct("report", "line", "value"))).getField("value").alias(t) for t in tags}
-    return wanted.groupBy("adsh", "qtrs").agg(F.min("report").alias("report"), F.first("ddate").alias("ddate"), *pick.values())
+def pick_facts(facts: DataFrame, tags: list[str], max_qtrs: int | None = None) -> DataFrame:
+    """One value per (adsh, qtrs, tag): the first report, then the earliest line, then the smallest present value.
+
+    This is the fact de-duplication and the choice between reports in a
+    single aggregation; it is the only struct-ordered (sort-based)
+    aggregation on the standardization path.
+    """
+    if max_qtrs is not None:
+        facts = facts.where(F.col("qtrs") <= max_qtrs)
+    facts = facts.where(F.col("tag").isin(tags))
+    best = F.min(F.struct("report", "line", F.col("value").isNull().alias("vnull"), "value")).alias("b")
+    return facts.groupBy("adsh", "qtrs", "tag").agg(best, F.first("ddate").alias("ddate")).select(
+        "adsh", "qtrs", "tag", "ddate", F.col("b.report").alias("report"), F.col("b.value").alias("value")
+    )
+
+
+def pivot_statement(picked: DataFrame, tags: list[str]) -> DataFrame:
+    """One row per (adsh, qtrs) with one column per listed tag.
+
+    Input has one value per (adsh, qtrs, tag), so each column is a plain
+    numeric ``max`` - a hash aggregation with map-side partial results.
+    """
+    cols = [F.max(F.when(F.col("tag") == t, F.col("value"))).alias(t) for t in tags]
+    return picked.groupBy("adsh", "qtrs").agg(F.min("report").alias("report"), F.first("ddate").alias("ddate"), *cols)
 
 
 def present(wide: DataFrame, sub: DataFrame) -> DataFrame:
@@ -384,21 +403,21 @@ SPECS = {
 
 def standardize(facts: DataFrame, sub: DataFrame, spec: StatementSpec) -> DataFrame:
     """Standard measures per filing and period length for one statement, with the rule log and validation."""
+    tags = list(dict.fromkeys(list(spec.tags) + list(spec.details)))
     f = facts.where(F.col("stmt") == spec.stmt)
-    f = dedupe_statement_facts(f, spec.max_qtrs)
+    if spec.stmt == "BS":
+        f = f.where(F.col("qtrs") == 0)
+    f = pick_facts(f, tags + [fops.CLOSING_CASH_TAG], spec.max_qtrs)
     if spec.positive or spec.negative:
         v = F.col("value")
         f = f.withColumn("value", F.when(F.col("tag").isin(list(spec.positive)), F.abs(v))
                          .when(F.col("tag").isin(list(spec.negative)), -F.abs(v)).otherwise(v))
     if spec.stmt == "CF":
-        cash = facts.where((F.col("tag") == fops.CLOSING_CASH_TAG) & (F.col("qtrs") == 0))
-        cash = dedupe_statement_facts(cash)
+        # Closing cash is a point-in-time fact (qtrs 0) presented on the balance sheet or cash flow.
+        cash = pick_facts(facts.where(F.col("qtrs") == 0), [fops.CLOSING_CASH_TAG])
         lengths = f.where(F.col("tag").startswith(fops.FLOW_TOTAL_PREFIX) & (F.col("qtrs") > 0)).select("adsh", "ddate", "qtrs").distinct()
         spread = cash.drop("qtrs").join(lengths, ["adsh", "ddate"]).withColumn("tag", F.lit(fops.CLOSING_CASH_ITEM))
         f = f.unionByName(spread.select(*f.columns))
-    if spec.stmt == "BS":
-        f = f.where(F.col("qtrs") == 0)
-    tags = list(dict.fromkeys(list(spec.tags) + list(spec.details)))
     wide = pivot_statement(f, tags)
     helpers = {m: F.lit(None).cast("double") for m in spec.measures}
     helpers.update({"_zero": F.lit(0.0), "_sga": F.lit(None).cast("double")})
