@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpanel.operators import financials as fin_ops
@@ -12,6 +14,9 @@ from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.sources import sinks
 
 
+_PANEL_LOCK = threading.Lock()
+
+
 # ---- lazy frames reused by many jobs ---------------------------------------------------------
 
 def market_caps_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +46,12 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     The copy belongs to the running application, so a new run rebuilds it.
     """
     path = output_path(spark, data_dir, f"panel-{spark.sparkContext.applicationId}")
-    try:
-        return sinks.read_table(spark, path)
-    except FileNotFoundError:
-        return sinks.write_and_read(panel_frame(spark, data_dir), path)
+    # Jobs fit models in parallel threads; one lock keeps the panel written exactly once.
+    with _PANEL_LOCK:
+        try:
+            return sinks.read_table(spark, path)
+        except FileNotFoundError:
+            return sinks.write_and_read(panel_frame(spark, data_dir), path)
 
 
 # ---- jobs ------------------------------------------------------------------------------------
