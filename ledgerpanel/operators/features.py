@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.functions.scalars import quarter_of_year
 from ledgerpanel.operators.stats import exact_quantiles, median_and_imputed_quantiles
 from ledgerpanel.schemas import BALANCE_MEASURES, CASHFLOW_MEASURES, INCOME_MEASURES, MACRO_COLUMNS
+from ledgerpanel.sources.sinks import latest_version, new_version
 
 NUMERIC_FEATURES = BALANCE_MEASURES + INCOME_MEASURES + CASHFLOW_MEASURES + MACRO_COLUMNS + ["market_cap"]
 CATEGORICAL_FEATURES = ["sic_2d", "afs", "qtr"]
@@ -116,8 +117,6 @@ class PreparedFeatures:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Store the statistics as a one-row table in a new version folder under ``path``."""
-        from ledgerpanel.sources.sinks import new_version
-
         target = new_version(path)
         spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("errorifexists").parquet(target)
         return target
@@ -125,8 +124,6 @@ class PreparedFeatures:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PreparedFeatures":
         """The newest completely saved statistics under ``path``."""
-        from ledgerpanel.sources.sinks import latest_version
-
         found = latest_version(spark, path, "_SUCCESS")
         if found is None:
             raise FileNotFoundError(f"no saved preparer under {path}")

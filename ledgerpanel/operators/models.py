@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerpanel.sources.sinks import latest_version, new_version
+
 # ---- model keys --------------------------------------------------------------------------------
 
 MODEL_TYPES = ("xgb", "rnn", "logistic", "knn", "svm", "mlp")
@@ -279,8 +281,6 @@ def fit_pipeline(estimator, df: DataFrame) -> PipelineModel:
 
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted pipeline in a new version folder under ``path``; earlier versions stay."""
-    from ledgerpanel.sources.sinks import new_version
-
     target = new_version(path)
     model.write().save(target)
     return target
@@ -288,8 +288,6 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(spark, path: str) -> PipelineModel:
     """The newest completely saved pipeline under ``path``."""
-    from ledgerpanel.sources.sinks import latest_version
-
     found = latest_version(spark, path, "metadata/_SUCCESS")
     if found is None:
         raise FileNotFoundError(f"no saved model under {path}")

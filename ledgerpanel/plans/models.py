@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from ledgerpanel.operators import labels as lab_ops
 from ledgerpanel.operators import metrics
 from ledgerpanel.operators import models as m
 from ledgerpanel.operators.features import NUMERIC_FEATURES, FeaturePreparer, PreparedFeatures
+from ledgerpanel.operators.stats import exact_quantiles
 from ledgerpanel.plans.common import output_path
 from ledgerpanel.plans.panel import stored_panel
 
@@ -91,10 +93,7 @@ def train_kernel_svm(spark: SparkSession, data_dir: str, balanced: bool = True)
     rows = prepared_labelled(spark, data_dir).persist()
     model = m.KernelSVM(balanced=balanced).fit(rows.where("split = 'train'"))
     out = model.transform(rows.where("split = 'test'").select(*KEYS, "target", "features"))
-    prob = F.col("probability")
-    from pyspark.ml.functions import vector_to_array
-
-    return out.select(*KEYS, "target", vector_to_array(prob)[1].alias("probability")).withColumn(
+    return out.select(*KEYS, "target", vector_to_array("probability")[1].alias("probability")).withColumn(
         "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")
     )
 
@@ -119,8 +118,6 @@ def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         if name == "knn":
             pred = est.fit(train).transform(test, KEYS).join(test.select(*KEYS, "target"), KEYS)
         elif name == "svm":
-            from pyspark.ml.functions import vector_to_array
-
             out = est.fit(train).transform(test.select(*KEYS, "target", "features"))
             pred = out.select("target", (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
         else:
@@ -323,8 +320,6 @@ def scenario_sweep(spark: SparkSession, data_dir: str, lengths=(4, 8, 12), thres
 
 def median_label(spark: SparkSession, data_dir: str, col: str = "NetIncomeLoss") -> DataFrame:
     """Rows labelled by whether ``col`` exceeds the training tickers' median, for train and test rows."""
-    from ledgerpanel.operators.stats import exact_quantiles
-
     panel = stored_panel(spark, data_dir)
     split = lab_ops.group_split(panel.select("ticker"), "ticker", 0.2, 42)
     rows = panel.join(split, "ticker")
