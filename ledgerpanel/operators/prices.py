@@ -63,21 +63,28 @@ def with_log_returns(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame
     return rows.withColumn("ret", F.ln(F.try_divide(F.col("close_filled"), prev)))
 
 
-def monthly_price_stats(rows: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+def monthly_price_stats(rows: DataFrame, raw: DataFrame | None = None, scale: str = "days") -> DataFrame:
     """Per ticker and month: mean close, total and mean volume, scaled volatility of log returns.
 
     Volatility is the sample deviation of the month's returns times the
-    square root of their count, 0 with fewer than two returns. One
+    square root of their count (``scale='days'``) or of the ticker's number
+    of months (``scale='months'``); 0 with fewer than two returns. One
     aggregation computes all four measures.
     """
+    if scale not in ("days", "months"):
+        raise ValueError(f"scale must be 'days' or 'months', not {scale!r}")
     r = with_log_returns(rows, raw)
     n = F.count("ret")
-    return r.groupBy("ticker", month_label("day").alias("month")).agg(
+    out = r.groupBy("ticker", month_label("day").alias("month")).agg(
         F.avg("close").alias("monthly_avg_close"),
         F.sum("volume").cast("bigint").alias("monthly_volume_total"),
         F.avg("volume").alias("monthly_volume_avg"),
-        F.when(n >= 2, F.stddev_samp("ret") * F.sqrt(n)).otherwise(F.lit(0.0)).alias("monthly_volatility"),
+        F.stddev_samp("ret").alias("_sd"),
+        n.alias("_n"),
     )
+    factor = F.col("_n") if scale == "days" else F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    vol = F.when(F.col("_n") >= 2, F.col("_sd") * F.sqrt(factor)).otherwise(F.lit(0.0))
+    return out.withColumn("monthly_volatility", vol).drop("_sd", "_n")
 
 
 def quarterly_rollup(monthly: DataFrame) -> DataFrame:

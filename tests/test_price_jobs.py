@@ -48,3 +48,21 @@ def test_widen_by_ticker_has_one_column_per_requested_ticker(spark, test_data_di
     data_dir = os.path.join(test_data_dir, "sf0.001")
     df = prices.widen_by_ticker(spark, data_dir)
     assert df.columns[0] == "day" and len(df.columns) >= 2
+
+
+def test_volatility_scaled_by_months(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerpanel.operators.prices import monthly_price_stats
+
+    # Made-up closes over two months: scaling by the ticker's month count (2).
+    rows = spark.createDataFrame(
+        [("X", "2020-01-02", 100.0, 1), ("X", "2020-01-03", 110.0, 1), ("X", "2020-01-06", 99.0, 1),
+         ("X", "2020-02-03", 101.0, 1)],
+        "ticker string, d string, close double, volume bigint",
+    ).select("ticker", F.to_date("d").alias("day"), F.to_timestamp_ntz("d").alias("ts"), "close", "volume")
+    days = {r["month"]: r["monthly_volatility"] for r in monthly_price_stats(rows).collect()}
+    months = {r["month"]: r["monthly_volatility"] for r in monthly_price_stats(rows, scale="months").collect()}
+    # January has two returns and the ticker two months, so both scalings agree there.
+    assert abs(months["2020-01"] - days["2020-01"]) < 1e-12 and abs(days["2020-01"] - 0.200671) < 1e-6
+    assert months["2020-02"] == 0.0 and days["2020-02"] == 0.0
