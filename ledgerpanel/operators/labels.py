@@ -140,3 +140,22 @@ def class_weights(labelled: DataFrame, label: str = "target", shares=(0.4, 0.6))
         (pos / n).cast("double").alias("positive_rate"),
     )
 
+
+
+def with_class_weights(rows: DataFrame, label: str = "target", shares=(0.4, 0.6), column: str = "weight") -> DataFrame:
+    """Attach each row's class weight (see :func:`class_weights`).
+
+    The weight table has one row per class, a bound fixed by the label, so it
+    is broadcast.
+    """
+    weights = class_weights(rows, label, shares).select(label, F.col("weight").alias(column))
+    return rows.join(F.broadcast(weights), label, "left")
+
+
+def replicate_by_weight(rows: DataFrame, label: str = "target", shares=(0.4, 0.6)) -> DataFrame:
+    """Class weighting for learners without a weight column: each row repeated in proportion to its
+    class weight (the lighter class once), deterministically."""
+    weighted = with_class_weights(rows, label, shares, "_w")
+    lightest = weighted.select(F.min("_w")).scalar()
+    copies = F.greatest(F.lit(1), F.round(F.col("_w") / lightest).cast("int"))
+    return weighted.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_w", "_copy")

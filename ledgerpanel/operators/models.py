@@ -67,14 +67,16 @@ class ModelKey:
 
 # ---- estimators --------------------------------------------------------------------------------
 
-def logistic(c: float = 0.001, max_iter: int = 2000, n: int = 1) -> LogisticRegression:
+def logistic(c: float = 0.001, max_iter: int = 2000, n: int = 1, weight_col: str | None = None) -> LogisticRegression:
     """Ridge logistic regression minimizing Σ log-loss + ||w||² / (2C), intercept unpenalized.
 
     MLlib minimizes the mean loss plus λ/2 ||w||², so λ = 1 / (C n) with n
-    the number of training rows; features are used as given.
+    the number of training rows (the total weight when ``weight_col`` is
+    given); features are used as given.
     """
-    return LogisticRegression(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
-                              standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True)
+    lr = LogisticRegression(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), elasticNetParam=0.0,
+                            standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True)
+    return lr.setWeightCol(weight_col) if weight_col else lr
 
 
 def boosted_trees(trees: int = 200, rate: float = 0.01, depth: int = 5, seed: int = 17) -> GBTClassifier:

@@ -60,7 +60,11 @@ def prepared_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_preparer(spark, data_dir).transform(lab, keep=KEYS + ["target", "split"])
 
 
-def _train_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 2000) -> PipelineModel:
+def _train_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 2000, weighted: bool = False) -> PipelineModel:
+    if weighted:
+        train = lab_ops.with_class_weights(train)
+        n = train.select(F.sum("weight")).scalar()
+        return m.fit_pipeline(m.logistic(c, max_iter, n, "weight"), train)
     n = train.count()
     return m.fit_pipeline(m.logistic(c, max_iter, n), train)
 
@@ -276,10 +280,13 @@ def sequence_model(seqs: DataFrame, seed: int = 17):
     return flat, est
 
 
-def _sequence_run(spark, seqs: DataFrame, name: str) -> DataFrame:
+def _sequence_run(spark, seqs: DataFrame, name: str, weighted: bool = False) -> DataFrame:
     split = lab_ops.group_split(seqs.select("ticker"), "ticker", 0.2, 42)
     data = seqs.join(split, "ticker").withColumn("target", F.col("target").cast("int")).persist()
     train, valid = data.where("split = 'train'"), data.where("split = 'test'")
+    rate_source = train
+    if weighted and train.select("target").distinct().count() == 2:
+        train = lab_ops.replicate_by_weight(train)
     if train.select("target").distinct().count() < 2 or valid.count() == 0:
         return spark.createDataFrame([(name, None, None, None, None, None)],
                                      "scenario string, positive_rate double, accuracy double, precision double, recall double, f1 double")
@@ -288,15 +295,18 @@ def _sequence_run(spark, seqs: DataFrame, name: str) -> DataFrame:
     flat_valid = valid.withColumn("features", F.flatten("features"))
     pred = m.scored(model, flat_valid, ["target"])
     bm = metrics.binary_metrics(pred.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted")))
-    rate = train.select(F.avg(F.col("target").cast("double"))).scalar()
+    rate = rate_source.select(F.avg(F.col("target").cast("double"))).scalar()
     return bm.select(F.lit(name).alias("scenario"), rate.alias("positive_rate"), "accuracy", "precision", "recall", "f1")
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str, length: int = 4, horizon: int = 4,
-                              threshold: float = 0.5, small_cap: bool = False) -> DataFrame:
-    """Growth label predicted from the last ``length`` prepared quarters, 20% of tickers held out."""
+                              threshold: float = 0.5, small_cap: bool = False, weighted: bool = False) -> DataFrame:
+    """Growth label predicted from the last ``length`` prepared quarters, 20% of tickers held out.
+
+    ``weighted`` applies the 0.4 / 0.6 class weights by replicating rows.
+    """
     seqs = sequences(_prepared_panel(spark, data_dir), length, horizon, threshold, small_cap)
-    return _sequence_run(spark, seqs, f"L{length}_h{horizon}_t{int(threshold * 100)}_{'small' if small_cap else 'all'}")
+    return _sequence_run(spark, seqs, f"L{length}_h{horizon}_t{int(threshold * 100)}_{'small' if small_cap else 'all'}", weighted)
 
 
 def scenario_sweep(spark: SparkSession, data_dir: str, lengths=(4, 8, 12), thresholds=(0.3, 0.5), sizes=(False, True),

@@ -91,3 +91,12 @@ def test_binary_metrics(spark):
 def test_total_or_parts(spark):
     df = spark.createDataFrame([(9.0, 1.0, 2.0), (None, 1.0, None), (None, None, None)], "t double, a double, b double")
     assert [r[0] for r in df.select(total_or_parts("t", "a", "b")).collect()] == [9.0, 1.0, 0.0]
+
+
+def test_replication_follows_class_weights(spark):
+    df = spark.createDataFrame([(0,)] * 80 + [(1,)] * 20, "target int")
+    # Weights 0.25 and 1.5: each positive row appears six times.
+    counts = {r["target"]: r["count"] for r in labels.replicate_by_weight(df).groupBy("target").count().collect()}
+    assert counts == {0: 80, 1: 120}
+    w = {r["target"]: r["weight"] for r in labels.with_class_weights(df).select("target", "weight").distinct().collect()}
+    assert w[1] == pytest.approx(1.5)
