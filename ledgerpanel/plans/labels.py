@@ -215,3 +215,24 @@ f AS (SELECT b.*, CAST(fold AS INTEGER) AS fold FROM b, range(1, 6) t(fold))
 SELECT cik, fold, date, CASE WHEN pos <= n - (6 - fold) * b THEN 'train' ELSE 'test' END AS role
 FROM f WHERE pos <= n - (5 - fold) * b
 """
+
+# The seeded hash is the first 13 hex digits of md5('<seed>|<keys>'); fixed-width hex text sorts like the number.
+GROUP_SPLIT_SQL = f"""
+WITH t AS (SELECT DISTINCT ticker FROM ({PANEL_SQL}) WHERE ticker IS NOT NULL),
+r AS (
+    SELECT ticker, row_number() OVER (ORDER BY substr(md5('42|' || ticker), 1, 13)) AS pos, count(*) OVER () AS n FROM t
+)
+SELECT ticker, CASE WHEN pos <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH l AS (SELECT cik, ticker, date, filed, target FROM ({LABELLED_SQL})),
+r AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY target
+        ORDER BY substr(md5('7|' || CAST(cik AS VARCHAR) || '|' || ticker || '|' || CAST(date AS VARCHAR) || '|'
+                            || CAST(filed AS VARCHAR)), 1, 13)) - 1 AS rank
+    FROM l
+)
+SELECT cik, ticker, date, filed, target, CAST(rank % 5 + 1 AS INTEGER) AS fold FROM r
+"""

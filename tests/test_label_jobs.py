@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows
 NAMES = [
     "forward_growth_label", "threshold_label", "label_grid_export", "binary_metrics", "confusion_matrix",
     "classification_report", "regression_metrics", "class_weights", "chronological_split", "expanding_folds",
+    "group_split", "stratified_folds",
 ]
 
 
