@@ -350,3 +350,67 @@ def forward_level_label(spark: SparkSession, data_dir: str, col: str = "NetIncom
     long = out.select(*KEYS, "split", "median", F.explode(F.array(*[F.struct(F.lit(s).alias("steps"), F.col(f"ahead_{s}").alias("ahead")) for s in steps])).alias("x"))
     long = long.select(*KEYS, "split", "x.steps", "x.ahead", "median").where(F.col("ahead").isNotNull())
     return long.withColumn("target", F.when(F.col("ahead") > F.col("median"), 1).otherwise(0).cast("int"))
+
+
+# ---- SQL statements of the same results, for checking the jobs against DuckDB ----------------
+
+def _feature_sql() -> str:
+    from ledgerpanel.operators.features import CATEGORICAL_FEATURES
+    from ledgerpanel.plans.panel import PANEL_SQL
+
+    stats = ", ".join(
+        f"(SELECT quantile_cont({c}, 0.5) FROM p) AS med_{c}" for c in NUMERIC_FEATURES
+    )
+    quart = ", ".join(
+        f"(SELECT quantile_cont(coalesce({c}, (SELECT med_{c} FROM s)), 0.25) FROM p) AS q1_{c}, "
+        f"(SELECT quantile_cont(coalesce({c}, (SELECT med_{c} FROM s)), 0.75) FROM p) AS q3_{c}"
+        for c in NUMERIC_FEATURES
+    )
+    modes = ", ".join(
+        f"(SELECT v FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS n FROM pq WHERE {c} IS NOT NULL GROUP BY 1) "
+        f"ORDER BY n DESC, v LIMIT 1) AS mode_{c}"
+        for c in CATEGORICAL_FEATURES
+    )
+    cats = ", ".join(
+        f"(SELECT list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), (SELECT mode_{c} FROM md)))) FROM pq "
+        f"WHERE coalesce(CAST({c} AS VARCHAR), (SELECT mode_{c} FROM md)) IS NOT NULL) AS cats_{c}"
+        for c in CATEGORICAL_FEATURES
+    )
+    numeric = ", ".join(
+        f"CASE WHEN med_{c} IS NULL THEN 0.0 ELSE (coalesce({c}, med_{c}) - med_{c}) / "
+        f"CASE WHEN q3_{c} - q1_{c} = 0 THEN 1.0 ELSE q3_{c} - q1_{c} END END"
+        for c in NUMERIC_FEATURES
+    )
+    filled = ", ".join(f"coalesce(CAST({c} AS VARCHAR), mode_{c}) AS f_{c}" for c in CATEGORICAL_FEATURES)
+    blocks = " || ".join(
+        f"list_transform(cats_{c}, lambda x: CASE WHEN f_{c} = x THEN 1.0 ELSE 0.0 END)" for c in CATEGORICAL_FEATURES
+    )
+    return f"""
+WITH p AS ({PANEL_SQL}),
+pq AS (SELECT *, split_part(quarter, '-', 2) AS qtr FROM p),
+s AS (SELECT {stats}),
+q AS (SELECT {quart}),
+md AS (SELECT {modes}),
+ct AS (SELECT {cats}),
+r AS (SELECT pq.*, s.*, q.*, md.*, ct.*, {filled} FROM pq, s, q, md, ct)
+SELECT cik, ticker, date, filed, mc_yr_growth_pct, CAST([{numeric}] AS DOUBLE[]) || {blocks} AS features FROM r
+"""
+
+
+_PREPARED_SQL = _feature_sql()
+
+FEATURE_PREPARER_SQL = f"SELECT cik, ticker, date, filed, features FROM ({_PREPARED_SQL})"
+
+TRAINING_SEQUENCES_SQL = f"""
+WITH f AS ({_PREPARED_SQL}),
+w AS (
+    SELECT cik, ticker, date AS end_date, list(features) OVER run AS seq, row_number() OVER ent AS pos,
+           lead(mc_yr_growth_pct, 4) OVER ent AS fut, lead(1, 4) OVER ent AS has_future
+    FROM f
+    WINDOW run AS (PARTITION BY cik, ticker ORDER BY date, filed ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+           ent AS (PARTITION BY cik, ticker ORDER BY date, filed)
+)
+SELECT cik, ticker, end_date, seq AS features,
+       CASE WHEN fut IS NOT NULL AND fut > 0.5 THEN 1.0 ELSE 0.0 END AS target
+FROM w WHERE pos >= 4 AND has_future IS NOT NULL
+"""

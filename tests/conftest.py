@@ -46,6 +46,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -59,12 +61,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else str(x)) for x in row)
+    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else str(x)[:60]) for x in row)
 
 
 def _close(a, b, rel=1e-7, abs_=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, tuple)) or isinstance(b, (list, tuple)):
+        return (isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)) and len(a) == len(b)
+                and all(_close(x, y, rel, abs_) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)

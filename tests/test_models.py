@@ -146,3 +146,13 @@ def test_one_sort_quartiles_match_numpy(spark, seed):
         assert prep.medians[name] == pytest.approx(med)
         assert prep.q1[name] == pytest.approx(np.percentile(filled, 25))
         assert prep.q3[name] == pytest.approx(np.percentile(filled, 75))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["feature_preparer", "training_sequences"])
+def test_prepared_features_match_sql(spark, test_data_dir, scale, name):
+    from ledgerpanel.plans import models
+    from tests.conftest import assert_same_rows
+
+    data_dir = os.path.join(test_data_dir, scale)
+    assert_same_rows(getattr(models, name)(spark, data_dir), getattr(models, f"{name.upper()}_SQL"), data_dir, rel=1e-6)
