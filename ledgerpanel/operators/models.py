@@ -182,7 +182,12 @@ def knn_classify(train: DataFrame, test: DataFrame, keys: list[str], k: int = 5,
     lies within r of the test row's can be nearer. The second pass joins on
     those bins alone. Distance ties go to the smaller key tuple.
     """
-    d = len(train.select("features").first()["features"])
+    sample = train.select("features").first()
+    if sample is None:
+        # No training rows: no test row has neighbours to vote.
+        return test.select(*keys).where(F.lit(False)).select(
+            *keys, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
+    d = len(sample["features"])
     rng = np.random.default_rng(5)
     u = rng.normal(size=d)
     u = (u / np.linalg.norm(u)).tolist()

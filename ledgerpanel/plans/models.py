@@ -414,3 +414,32 @@ SELECT cik, ticker, end_date, seq AS features,
        CASE WHEN fut IS NOT NULL AND fut > 0.5 THEN 1.0 ELSE 0.0 END AS target
 FROM w WHERE pos >= 4 AND has_future IS NOT NULL
 """
+
+# Brute-force nearest neighbours over every (test, training) pair: a statement of the result for checking,
+# not a plan to run at scale.
+KNN_CLASSIFY_SQL = f"""
+WITH f AS ({_PREPARED_SQL}),
+l AS (
+    SELECT *, lead(mc_yr_growth_pct, 4) OVER (PARTITION BY cik, ticker ORDER BY date, filed) AS fwd FROM f
+),
+lab AS (
+    SELECT cik, ticker, date, filed, features, CAST(CASE WHEN fwd > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS target
+    FROM l WHERE fwd IS NOT NULL
+),
+t AS (SELECT DISTINCT ticker FROM f WHERE ticker IS NOT NULL),
+sp AS (
+    SELECT ticker, CASE WHEN row_number() OVER (ORDER BY substr(md5('42|' || ticker), 1, 13)) <= ceil(0.2 * count(*) OVER ())
+                        THEN 'test' ELSE 'train' END AS split
+    FROM t
+),
+rows AS (SELECT lab.*, sp.split FROM lab JOIN sp USING (ticker)),
+pairs AS (
+    SELECT q.cik, q.ticker, q.date, q.filed, q.target, x.target AS t_target,
+           row_number() OVER (PARTITION BY q.cik, q.ticker, q.date, q.filed
+                              ORDER BY list_distance(q.features, x.features), x.cik, x.ticker, x.date, x.filed) AS rk
+    FROM rows q JOIN rows x ON q.split = 'test' AND x.split = 'train'
+)
+SELECT cik, ticker, date, filed, any_value(target) AS target, avg(t_target) AS probability,
+       CAST(CASE WHEN avg(t_target) > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+FROM pairs WHERE rk <= 5 GROUP BY cik, ticker, date, filed
+"""

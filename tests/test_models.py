@@ -156,3 +156,12 @@ def test_prepared_features_match_sql(spark, test_data_dir, scale, name):
 
     data_dir = os.path.join(test_data_dir, scale)
     assert_same_rows(getattr(models, name)(spark, data_dir), getattr(models, f"{name.upper()}_SQL"), data_dir, rel=1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_knn_matches_brute_force_sql(spark, test_data_dir, scale):
+    from ledgerpanel.plans import models
+    from tests.conftest import assert_same_rows
+
+    data_dir = os.path.join(test_data_dir, scale)
+    assert_same_rows(models.knn_classify(spark, data_dir), models.KNN_CLASSIFY_SQL, data_dir, rel=1e-6)
