@@ -60,6 +60,12 @@ def prepared_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_preparer(spark, data_dir).transform(lab, keep=KEYS + ["target", "split"])
 
 
+def _unscored(test: DataFrame) -> DataFrame:
+    """Test rows reported without a model (there were no training rows to fit one)."""
+    return test.select(*KEYS, "target", F.lit(None).cast("double").alias("probability"),
+                       F.lit(None).cast("int").alias("prediction"))
+
+
 def _train_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 2000, weighted: bool = False) -> PipelineModel:
     if weighted:
         train = lab_ops.with_class_weights(train)
@@ -72,6 +78,8 @@ def _train_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 2000, we
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic regression (C = 0.001) on training tickers; scores the test tickers' rows."""
     rows = prepared_labelled(spark, data_dir).persist()
+    if rows.where("split = 'train'").isEmpty():
+        return _unscored(rows.where("split = 'test'"))
     model = _train_logistic(rows.where("split = 'train'"))
     m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
     return m.scored(model, rows.where("split = 'test'"), KEYS + ["target"])
@@ -95,6 +103,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_kernel_svm(spark: SparkSession, data_dir: str, balanced: bool = True) -> DataFrame:
     """RBF-kernel SVM (random Fourier features) with calibrated probabilities; scores the test rows."""
     rows = prepared_labelled(spark, data_dir).persist()
+    if rows.where("split = 'train'").isEmpty():
+        return _unscored(rows.where("split = 'test'"))
     model = m.KernelSVM(balanced=balanced).fit(rows.where("split = 'train'"))
     out = model.transform(rows.where("split = 'test'").select(*KEYS, "target", "features"))
     return out.select(*KEYS, "target", vector_to_array("probability")[1].alias("probability")).withColumn(
@@ -109,10 +119,14 @@ def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = prepared_labelled(spark, data_dir).persist()
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    width = len(rows.select("features").first()["features"])
     n = train.count()
+    width = len(rows.select("features").first()["features"]) if n else 0
     results = []
     for name in ("logistic", "knn", "svm", "mlp", "boosting"):
+        if n == 0 and name in m.CLASSIFIER_NAMES:
+            results.append(spark.createDataFrame([(name, "no_training_rows", None, None, None, None)],
+                                                 "classifier string, status string, accuracy double, precision double, recall double, f1 double"))
+            continue
         try:
             est = m.make_classifier(name, width=width, n=n)
         except ValueError:
@@ -157,7 +171,7 @@ def _cv_table(spark: SparkSession, folds: list[dict], test: dict, extra: dict |
     rows = []
     for name in METRIC_NAMES:
         vals = [f[name] for f in folds]
-        rows.append((name, sum(vals) / len(vals) if vals else None, test[name], *(extra or {}).values()))
+        rows.append((name, sum(vals) / len(vals) if vals else None, test.get(name), *(extra or {}).values()))
     schema = "metric string, cv_mean double, test double" + "".join(f", {k} double" for k in (extra or {}))
     return spark.createDataFrame(rows, schema)
 
@@ -168,6 +182,9 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     The preparer and the logistic model are refitted inside every fold.
     """
     rows = labelled_rows(spark, data_dir).persist()
+    if rows.where("split = 'train'").isEmpty():
+        empty = {name: None for name in METRIC_NAMES}
+        return _cv_table(spark, [], empty)
     train = lab_ops.group_folds(rows.where("split = 'train'"), "ticker", "target", k).persist()
     test = rows.where("split = 'test'")
     with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
@@ -185,6 +202,9 @@ GRID_MAX_ITER = [1500, 2000, 2500]
 def grid_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
     """Logistic settings chosen by mean five-fold precision; the best is refitted and saved."""
     rows = prepared_labelled(spark, data_dir).where("split = 'train'")
+    if rows.isEmpty():
+        table = [(c, it, None, False) for c in GRID_C for it in GRID_MAX_ITER]
+        return spark.createDataFrame(table, "C double, max_iter int, mean_precision double, best boolean")
     folded = lab_ops.stratified_folds(rows.select(*KEYS, "target", "features"), "target", k).persist()
     folds = [(folded.where(F.col("fold") != f).persist(), folded.where(F.col("fold") == f).persist()) for f in range(1, k + 1)]
 
