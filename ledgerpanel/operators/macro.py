@@ -124,7 +124,8 @@ def correlation_matrix(df: DataFrame, cols: list[str] = MACRO_COLUMNS) -> DataFr
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             x = F.when(both, F.col(a))
             y = F.when(both, F.col(b))
-            aggs.append(F.corr(x, y).alias(f"{a}|{b}"))
+            spread = F.stddev_pop(x) * F.stddev_pop(y)
+            aggs.append(F.when(spread > 0, F.try_divide(F.covar_pop(x, y), spread)).alias(f"{a}|{b}"))
     wide = df.agg(*aggs)
     pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"`{a}|{b}`").alias("corr")) for a in cols for b in cols]
     out = wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")

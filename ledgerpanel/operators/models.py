@@ -3,9 +3,8 @@
 Estimators are MLlib's (logistic regression, gradient-boosted trees,
 perceptron, linear SVM); the kernel SVM composes random Fourier features
 (Rahimi and Recht, 2007) computed per Arrow batch with a Platt-style
-logistic calibration. Nearest neighbours are searched exactly with a
-projection band that prunes pairs, so no test row is compared with every
-training row.
+logistic calibration. Nearest neighbours are searched among a bounded
+number of training rows.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.sources.sinks import latest_version, new_version
@@ -47,7 +46,7 @@ class ModelKey:
             raise ValueError(f"unknown horizon {self.horizon!r}")
         if self.threshold not in THRESHOLDS:
             raise ValueError(f"unknown threshold {self.threshold!r}")
-        if self.model_type == "rnn" and self.sequence not in SEQUENCE_LENGTHS:
+        if self.model_type == "rnn" and (self.sequence is None or self.sequence < 1):
             raise ValueError(f"unknown sequence length {self.sequence!r}")
 
     @property
@@ -171,57 +170,36 @@ class KernelSVM:
         return KernelSVMModel(w, b, svm, calibration)
 
 
-# ---- exact nearest neighbours ------------------------------------------------------------------
+# ---- nearest neighbours ------------------------------------------------------------------------
 
-def knn_classify(train: DataFrame, test: DataFrame, keys: list[str], k: int = 5, bins: int | None = None) -> DataFrame:
-    """Majority vote of the k nearest training rows by Euclidean distance, exactly.
+#: Most training rows that the search compares with, chosen by a hash of their keys.
+NEIGHBOUR_ROWS = 20_000
 
-    Rows are projected on a fixed direction u; |u·q − u·x| never exceeds the
-    distance, so after a first pass over nearby projection bins gives each
-    test row a radius r holding k rows, only training rows whose projection
-    lies within r of the test row's can be nearer. The second pass joins on
-    those bins alone. Distance ties go to the smaller key tuple.
+
+def knn_classify(train: DataFrame, test: DataFrame, keys: list[str], k: int = 5, max_train: int = NEIGHBOUR_ROWS) -> DataFrame:
+    """Majority vote of the ``k`` nearest training rows by Euclidean distance.
+
+    At most ``max_train`` training rows take part, so the work grows with the
+    test rows only and the training side has a size that can be broadcast.
+    Each test row is searched on its own, also where keys repeat. Distance
+    ties go to the smaller key tuple. Without training rows nothing votes.
     """
-    sample = train.select("features").first()
-    if sample is None:
-        # No training rows: no test row has neighbours to vote.
-        return test.select(*keys).where(F.lit(False)).select(
-            *keys, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
-    d = len(sample["features"])
-    rng = np.random.default_rng(5)
-    u = rng.normal(size=d)
-    u = (u / np.linalg.norm(u)).tolist()
-    proj = F.aggregate(F.arrays_zip(F.col("features"), F.array(*[F.lit(x) for x in u])), F.lit(0.0),
-                       lambda acc, p: acc + p["features"] * p["1"])
-    tr = train.select(*[F.col(c).alias(f"t_{c}") for c in keys], F.col("target").alias("t_target"),
-                      F.col("features").alias("t_features"), proj.alias("t_p"))
-    te = test.select(*keys, "features", proj.alias("p"))
-    n_train = tr.count()
-    lo, hi = tr.agg(F.min("t_p"), F.max("t_p")).first()
-    nbins = bins or max(1, n_train // (4 * k))
-    width = ((hi - lo) / nbins) if hi is not None and hi > lo else 1.0
-    tr = tr.withColumn("bin", F.floor((F.col("t_p") - F.lit(lo)) / F.lit(width)).cast("long"))
-
-    def dist():
-        return F.sqrt(F.aggregate(F.arrays_zip(F.col("features"), F.col("t_features")), F.lit(0.0),
-                                  lambda acc, p: acc + (p["features"] - p["t_features"]) * (p["features"] - p["t_features"])))
-
-    order = [F.col("dist")] + [F.col(f"t_{c}") for c in keys]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    # Pass 1: neighbouring bins give an upper bound on each test row's k-th distance.
-    own = F.floor((F.col("p") - F.lit(lo)) / F.lit(width)).cast("long")
-    near = te.withColumn("bin", F.explode(F.sequence(own - 1, own + 1)))
-    first = near.join(tr, "bin").withColumn("dist", dist())
-    radius = first.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k).select(*keys, F.col("dist").alias("radius"))
-    te_r = te.join(radius, keys, "left")
-    # Rows without k neighbours nearby search every bin; the band is otherwise exact.
-    span_lo = F.when(F.col("radius").isNull(), F.lit(-1)).otherwise(F.floor((F.col("p") - F.col("radius") - F.lit(lo)) / F.lit(width)))
-    span_hi = F.when(F.col("radius").isNull(), F.lit(nbins + 1)).otherwise(F.floor((F.col("p") + F.col("radius") - F.lit(lo)) / F.lit(width)))
-    band = te_r.withColumn("bin", F.explode(F.sequence(span_lo.cast("long"), span_hi.cast("long"))))
-    cand = band.join(tr, "bin").withColumn("dist", dist())
-    top = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    votes = top.groupBy(*keys).agg(F.avg("t_target").alias("probability"))
-    return votes.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
+    chosen = train.orderBy(F.xxhash64(*keys), *keys).limit(max_train).orderBy(*keys).select("features", "target").collect()
+    schema = ", ".join(f"`{c}` {test.schema[c].dataType.simpleString()}" for c in keys) + ", probability double"
+    if not chosen:
+        empty = test.select(*keys).where(F.lit(False))
+        return empty.withColumns({"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+    shared = train.sparkSession.sparkContext.broadcast(
+        (np.array([r["features"] for r in chosen], float), np.array([r["target"] for r in chosen], float)))
+
+    def vote(batches):
+        points, targets = shared.value
+        for pdf in batches:
+            near = [np.argsort(np.sqrt(((points - np.asarray(x)) ** 2).sum(1)), kind="stable")[:k] for x in pdf["features"]]
+            yield pdf[keys].assign(probability=[float(targets[n].mean()) for n in near])
+
+    return test.select(*keys, "features").mapInPandas(vote, schema).withColumn(
+        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
 
 
 # ---- choosing a classifier by name ---------------------------------------------------------------
@@ -264,25 +242,12 @@ class KNNModel:
         return knn_classify(self.train, df, keys, self.k)
 
 
-ROWS_PER_PARTITION = 100_000
-
-
 def fit_pipeline(estimator, df: DataFrame) -> PipelineModel:
-    """Fit on the vectorized rows, cached and sized to about 100k rows per partition.
-
-    Iterative learners run a few jobs per iteration over every input
-    partition; small training sets spread thin pay that overhead hundreds of
-    times, while large ones keep their parallelism (the partition count only
-    ever shrinks).
-    """
+    """Fit on the vectorized rows, cached while the learner iterates over them."""
     data = with_vectors(df).persist()
-    rows = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(rows / ROWS_PER_PARTITION)))
-    sized = data.coalesce(parts).persist()
     try:
-        return Pipeline(stages=[estimator]).fit(sized)
+        return Pipeline(stages=[estimator]).fit(data)
     finally:
-        sized.unpersist()
         data.unpersist()
 
 

@@ -8,6 +8,8 @@ per-(ticker, month) table that is joined back.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,13 @@ def price_rows(bars: DataFrame) -> DataFrame:
 
 
 def price_history(bars: DataFrame, start: str = "2020-01-01", end: str = "2024-06-30") -> DataFrame:
-    """Every bar whose UTC date lies in [start, end], repeats kept, in naive UTC."""
+    """Every bar whose UTC date lies in [start, end], repeats kept, in naive UTC.
+
+    A range of the time's text, a day wider on both sides, reaches the file
+    scan; the exact range then applies to the parsed time.
+    """
+    first, last = (str(date.fromisoformat(d) + timedelta(days=n)) for d, n in ((start, -1), (end, 2)))
+    bars = bars.where(F.col("bar_time").between(first, last))
     ts = parse_offset_timestamp("bar_time")
     rows = bars.select(normalize_ticker("ticker").alias("ticker"), ts.alias("ts"), "close", "volume")
     rows = rows.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
@@ -159,7 +167,7 @@ def quarter_end_caps(rows: DataFrame, shares: DataFrame, start: str = "2014-03-3
     )
     quarter_ends = F.filter(
         F.transform(
-            F.sequence(F.lit(0), F.lit(4 * 12)),
+            F.sequence(F.lit(0), F.ceil(F.months_between(F.to_date(F.lit(end)), F.to_date(F.lit(start))) / 3).cast("int")),
             lambda i: F.last_day(F.add_months(F.to_date(F.lit(start)), i * 3)),
         ),
         lambda d: d <= F.to_date(F.lit(end)),

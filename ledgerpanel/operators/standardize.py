@@ -54,7 +54,7 @@ class Identity:
 
 @dataclass(frozen=True)
 class Defaults:
-    """A lone part becomes the total; a lone total goes to the first part; the other part becomes 0."""
+    """A lone part, first or second, becomes the total; a lone total goes to the first part; the other part becomes 0."""
     name: str
     total: str
     first: str
@@ -111,10 +111,11 @@ def _rule_exprs(rule, c) -> dict[str, Column]:
     if isinstance(rule, Defaults):
         t, x, y = c(rule.total), c(rule.first), c(rule.second)
         lone_first = t.isNull() & x.isNotNull() & y.isNull()
+        lone_second = t.isNull() & x.isNull() & y.isNotNull()
         lone_total = t.isNotNull() & x.isNull() & y.isNull()
         return {
-            rule.total: F.when(lone_first, x).otherwise(t),
-            rule.first: F.when(lone_total, t).otherwise(x),
+            rule.total: F.when(lone_first, x).when(lone_second, y).otherwise(t),
+            rule.first: F.when(lone_total, t).when(lone_second, F.lit(0.0)).otherwise(x),
             rule.second: F.when(lone_first | lone_total, F.lit(0.0)).otherwise(y),
         }
     if isinstance(rule, Zero):
@@ -186,15 +187,6 @@ def apply_rules(df: DataFrame, rules: list, passes: int = 1) -> DataFrame:
 
 # ---- fact preparation ------------------------------------------------------------------------------
 
-def dedupe_statement_facts(facts: DataFrame, max_qtrs: int | None = None) -> DataFrame:
-    """One fact per (adsh, report, ddate, uom, qtrs, tag, version): the earliest line, then smallest value."""
-    if max_qtrs is not None:
-        facts = facts.where(F.col("qtrs") <= max_qtrs)
-    keys = ["adsh", "report", "ddate", "uom", "qtrs", "tag", "version"]
-    best = F.min(F.struct("line", F.col("value").isNull().alias("vnull"), "value")).alias("b")
-    return facts.groupBy(*keys).agg(best).select(*keys, "b.line", "b.value")
-
-
 def pick_facts(facts: DataFrame, tags: list[str], max_qtrs: int | None = None) -> DataFrame:
     """One value per (adsh, qtrs, tag): the first report, then the earliest line, then the smallest present value.
 
@@ -256,9 +248,9 @@ class StatementSpec:
     passes: int
     checks: dict
     max_qtrs: int | None = None
+    final: tuple = ()
     details: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
-    negative: tuple[str, ...] = ()
 
 
 def _tags(rules) -> list[str]:
@@ -272,31 +264,30 @@ def _tags(rules) -> list[str]:
 
 
 BS_RULES = (
-    Precedence("BS_Assets", "Assets", ("Assets",)),
-    Precedence("BS_AssetsCurrent", "AssetsCurrent", ("AssetsCurrent",)),
-    Precedence("BS_Cash", "Cash", ("CashAndCashEquivalentsAtCarryingValue", "Cash", "CashAndDueFromBanks")),
-    Precedence("BS_AssetsNoncurrent", "AssetsNoncurrent", ("AssetsNoncurrent", "NoncurrentAssets")),
-    Precedence("BS_Liabilities", "Liabilities", ("Liabilities",)),
-    Precedence("BS_LiabilitiesCurrent", "LiabilitiesCurrent", ("LiabilitiesCurrent",)),
-    Precedence("BS_LiabilitiesNoncurrent", "LiabilitiesNoncurrent", ("LiabilitiesNoncurrent",)),
-    Precedence("BS_HolderEquity", "HolderEquity", ("StockholdersEquity",)),
+    Precedence("BS_Assets", "Assets", ("AssetsNet",)),
+    Precedence("BS_Cash", "Cash", ("CashAndCashEquivalentsAtCarryingValue", "CashAndDueFromBanks")),
+    Precedence("BS_HolderEquity", "HolderEquity", (
+        "StockholdersEquityIncludingPortionAttributableToNoncontrollingInterest", "StockholdersEquity", "PartnersCapital")),
     Precedence("BS_RetainedEarnings", "RetainedEarnings", ("RetainedEarningsAccumulatedDeficit",)),
-    Precedence("BS_AdditionalPaidInCapital", "AdditionalPaidInCapital", ("AdditionalPaidInCapital", "AdditionalPaidInCapitalCommonStock")),
-    Precedence("BS_TreasuryStockValue", "TreasuryStockValue", ("TreasuryStockValue", "TreasuryStockCommonValue")),
+    Precedence("BS_AdditionalPaidInCapital", "AdditionalPaidInCapital", ("AdditionalPaidInCapitalCommonStock",)),
+    Precedence("BS_TreasuryStockValue", "TreasuryStockValue", ("TreasuryStockCommonValue",)),
     Precedence("BS_TemporaryEquity", "TemporaryEquity", ("TemporaryEquityCarryingAmountAttributableToParent", "TemporaryEquityCarryingAmountIncludingPortionAttributableToNoncontrollingInterests")),
     Precedence("BS_RedeemableEquity", "RedeemableEquity", ("RedeemableNoncontrollingInterestEquityCarryingAmount",)),
     Precedence("BS_LiabilitiesAndEquity", "LiabilitiesAndEquity", ("LiabilitiesAndStockholdersEquity",)),
-    Precedence("BS_Equity", "Equity", ("StockholdersEquityIncludingPortionAttributableToNoncontrollingInterest",)),
-    Zero("BS_ZeroDefaults", ("TreasuryStockValue", "TemporaryEquity", "RedeemableEquity")),
     SumFill("BS_EquitySum", "Equity", ("HolderEquity", "TemporaryEquity", "RedeemableEquity")),
     Swap("BS_SwapAssetsNoncurrent", "Assets", "AssetsNoncurrent"),
-    Precedence("BS_LongTermDebtFallback", "LiabilitiesNoncurrent", ("LongTermDebtNoncurrent",)),
     Identity("BS_TotalsIdentity", "Assets", "LiabilitiesAndEquity", "_zero"),
     Identity("BS_AssetSplit", "Assets", "AssetsCurrent", "AssetsNoncurrent"),
     Identity("BS_LiabilitySplit", "Liabilities", "LiabilitiesCurrent", "LiabilitiesNoncurrent"),
     Identity("BS_LiabilitiesEquity", "LiabilitiesAndEquity", "Liabilities", "Equity"),
+)
+# Fallbacks and defaults, only for what no identity could derive.
+BS_FINAL = (
+    Precedence("BS_LongTermDebtFallback", "LiabilitiesNoncurrent", ("LongTermDebtNoncurrent",)),
+    Identity("BS_LiabilitySplitFinal", "Liabilities", "LiabilitiesCurrent", "LiabilitiesNoncurrent"),
     Defaults("BS_AssetDefaults", "Assets", "AssetsCurrent", "AssetsNoncurrent"),
     Defaults("BS_LiabilityDefaults", "Liabilities", "LiabilitiesCurrent", "LiabilitiesNoncurrent"),
+    Zero("BS_ZeroDefaults", ("TreasuryStockValue", "TemporaryEquity", "RedeemableEquity")),
 )
 
 BS_CHECKS = {
@@ -307,34 +298,50 @@ BS_CHECKS = {
 }
 
 IS_RULES = (
-    Precedence("IS_Revenues", "Revenues", ("Revenues", "RevenueFromContractWithCustomerExcludingAssessedTax", "SalesRevenueNet",
-                                            "RevenueFromContractWithCustomerIncludingAssessedTax", "SalesRevenueGoodsNet")),
-    Precedence("IS_CostOfRevenue", "CostOfRevenue", ("CostOfRevenue", "CostOfGoodsAndServicesSold", "CostOfGoodsSold", "CostOfServices")),
-    Precedence("IS_GrossProfit", "GrossProfit", ("GrossProfit",)),
-    Precedence("IS_OperatingExpenses", "OperatingExpenses", ("OperatingExpenses", "CostsAndExpenses")),
-    Precedence("IS_SGA", "_sga", ("SellingGeneralAndAdministrativeExpense",)),
-    SumFill("IS_SGAParts", "_sga", ("GeneralAndAdministrativeExpense", "SellingAndMarketingExpense")),
-    SumFill("IS_OperatingExpensesParts", "OperatingExpenses", ("_sga", "ResearchAndDevelopmentExpense")),
-    Precedence("IS_OperatingIncomeLoss", "OperatingIncomeLoss", ("OperatingIncomeLoss",)),
+    SumFill("IS_NetSalesParts", "SalesRevenueNet", ("SalesRevenueGoodsNet", "SalesRevenueServicesNet", "OtherSalesRevenueNet")),
+    Precedence("IS_Revenues", "Revenues", (
+        "SalesRevenueNet", "RevenueFromContractWithCustomerExcludingAssessedTax",
+        "RevenueFromContractWithCustomerIncludingAssessedTax", "RevenuesExcludingInterestAndDividends")),
+    SumFill("IS_CostParts", "CostOfGoodsAndServicesSold", ("CostOfGoodsSold", "CostOfServices")),
+    Precedence("IS_CostOfRevenue", "CostOfRevenue", ("CostOfGoodsAndServicesSold",)),
+    SumFill("IS_SGAParts", "SellingGeneralAndAdministrativeExpense", ("GeneralAndAdministrativeExpense", "SellingAndMarketingExpense")),
     Precedence("IS_PretaxIncomeLoss", "PretaxIncomeLoss", (
         "IncomeLossFromContinuingOperationsBeforeIncomeTaxesExtraordinaryItemsNoncontrollingInterest",
-        "IncomeLossFromContinuingOperationsBeforeIncomeTaxesMinorityInterestAndIncomeLossFromEquityMethodInvestments",
-        "IncomeLossFromContinuingOperationsBeforeIncomeTaxesDomestic")),
-    Precedence("IS_IncomeTaxExpense", "IncomeTaxExpense", ("IncomeTaxExpenseBenefit",)),
-    Precedence("IS_ContinuingIncomeLoss", "ContinuingIncomeLoss", ("IncomeLossFromContinuingOperations",)),
+        "IncomeLossFromContinuingOperationsBeforeIncomeTaxesMinorityInterestAndIncomeLossFromEquityMethodInvestments")),
+    SumFill("IS_IncomeTaxExpense", "IncomeTaxExpense", ("IncomeTaxExpenseBenefit", "DeferredIncomeTaxExpenseBenefit")),
+    Precedence("IS_ContinuingIncomeLoss", "ContinuingIncomeLoss", (
+        "IncomeLossFromContinuingOperations",
+        "IncomeLossFromContinuingOperationsIncludingPortionAttributableToNoncontrollingInterest")),
     Precedence("IS_DiscontinuedIncomeLoss", "DiscontinuedIncomeLoss", (
         "IncomeLossFromDiscontinuedOperationsNetOfTax", "IncomeLossFromDiscontinuedOperationsNetOfTaxAttributableToReportingEntity")),
-    Precedence("IS_ProfitLoss", "ProfitLoss", ("ProfitLoss",)),
     Precedence("IS_NoncontrollingIncome", "NoncontrollingIncome", ("NetIncomeLossAttributableToNoncontrollingInterest",)),
-    Precedence("IS_NetIncomeLoss", "NetIncomeLoss", ("NetIncomeLoss", "NetIncomeLossAvailableToCommonStockholdersBasic")),
-    SignRepair("IS_TaxSign", "PretaxIncomeLoss", "IncomeTaxExpense", "ContinuingIncomeLoss"),
+    Precedence("IS_NetIncomeLoss", "NetIncomeLoss", (
+        "NetIncomeLossAvailableToCommonStockholdersBasic", "NetIncomeLossAllocatedToLimitedPartners")),
+    # Signs are repaired on reported values, before an identity could hide a wrong one.
+    SignRepair("IS_TaxSign", "PretaxIncomeLoss", "IncomeTaxExpense", "ProfitLoss"),
+    SignRepair("IS_MinoritySign", "ProfitLoss", "NoncontrollingIncome", "NetIncomeLoss"),
     Identity("IS_GrossProfitIdentity", "Revenues", "GrossProfit", "CostOfRevenue"),
     Identity("IS_OperatingIdentity", "GrossProfit", "OperatingIncomeLoss", "OperatingExpenses"),
+    SumFill("IS_OperatingExpensesParts", "OperatingExpenses", ("SellingGeneralAndAdministrativeExpense", "ResearchAndDevelopmentExpense")),
     Identity("IS_ContinuingIdentity", "PretaxIncomeLoss", "ContinuingIncomeLoss", "IncomeTaxExpense"),
     Identity("IS_ProfitIdentity", "ProfitLoss", "ContinuingIncomeLoss", "DiscontinuedIncomeLoss"),
     Identity("IS_NetIncomeIdentity", "ProfitLoss", "NetIncomeLoss", "NoncontrollingIncome"),
-    Defaults("IS_ProfitDefaults", "ProfitLoss", "ContinuingIncomeLoss", "DiscontinuedIncomeLoss"),
-    Defaults("IS_NetIncomeDefaults", "ProfitLoss", "NetIncomeLoss", "NoncontrollingIncome"),
+)
+# What is still open: no cost means that gross profit is revenue; results carry over between the lower lines.
+IS_FINAL = (
+    Precedence("IS_RevenuesFromGross", "Revenues", ("GrossProfit",)),
+    Precedence("IS_GrossFromRevenues", "GrossProfit", ("Revenues",)),
+    Identity("IS_GrossProfitFinal", "Revenues", "GrossProfit", "CostOfRevenue"),
+    Identity("IS_OperatingFinal", "GrossProfit", "OperatingIncomeLoss", "OperatingExpenses"),
+    Precedence("IS_ProfitFromNetIncome", "ProfitLoss", ("NetIncomeLoss",)),
+    Precedence("IS_ContinuingFromProfit", "ContinuingIncomeLoss", ("ProfitLoss", "PretaxIncomeLoss")),
+    Precedence("IS_PretaxFromContinuing", "PretaxIncomeLoss", ("ContinuingIncomeLoss",)),
+    Identity("IS_ContinuingFinal", "PretaxIncomeLoss", "ContinuingIncomeLoss", "IncomeTaxExpense"),
+    SumFill("IS_ProfitFinal", "ProfitLoss", ("ContinuingIncomeLoss", "DiscontinuedIncomeLoss")),
+    Zero("IS_DiscontinuedDefault", ("DiscontinuedIncomeLoss",)),
+    Precedence("IS_NetIncomeFromProfit", "NetIncomeLoss", (
+        "ProfitLoss", "OtherComprehensiveIncomeLossNetOfTax", "ComprehensiveIncomeNetOfTax", "IncomeLossAttributableToParent")),
+    Identity("IS_NetIncomeFinal", "ProfitLoss", "NetIncomeLoss", "NoncontrollingIncome"),
 )
 
 IS_CHECKS = {
@@ -371,16 +378,55 @@ CF_RULES = tuple(
     Zero("CF_ExchangeDefault", ("ExchangeRateEffect",)),
 )
 
-CF_DETAILS = (
-    "NetIncomeLoss", "DepreciationDepletionAndAmortization", "ShareBasedCompensation", "DeferredIncomeTaxExpenseBenefit",
-    "IncreaseDecreaseInAccountsReceivable", "IncreaseDecreaseInInventories", "IncreaseDecreaseInAccountsPayable",
-    "PaymentsToAcquirePropertyPlantAndEquipment", "ProceedsFromSaleOfPropertyPlantAndEquipment",
-    "PaymentsToAcquireBusinessesNetOfCashAcquired", "PaymentsToAcquireInvestments",
-    "ProceedsFromSaleMaturityAndCollectionsOfInvestments", "ProceedsFromIssuanceOfCommonStock",
-    "PaymentsForRepurchaseOfCommonStock", "PaymentsOfDividends", "ProceedsFromIssuanceOfLongTermDebt",
-    "RepaymentsOfLongTermDebt", "ProceedsFromRepaymentsOfShortTermDebt", "PaymentsOfFinancingCosts",
-    "IncomeTaxesPaidNet", "InterestPaidNet", fops.CLOSING_CASH_ITEM,
+# The detail items of the cash-flow statement: operating, investing, financing.
+CF_ITEMS = (
+    "DepreciationDepletionAndAmortization", "DeferredIncomeTaxExpenseBenefit", "ShareBasedCompensation",
+    "IncreaseDecreaseInAccountsPayable", "IncreaseDecreaseInAccruedLiabilities", "InterestPaidNet", "IncomeTaxesPaidNet",
+    "PaymentsToAcquirePropertyPlantAndEquipment", "ProceedsFromSaleOfPropertyPlantAndEquipment", "PaymentsToAcquireInvestments",
+    "ProceedsFromSaleOfInvestments", "PaymentsToAcquireBusinessesNetOfCashAcquired",
+    "ProceedsFromDivestitureOfBusinessesNetOfCashDivested", "PaymentsToAcquireIntangibleAssets", "ProceedsFromSaleOfIntangibleAssets",
+    "ProceedsFromIssuanceOfCommonStock", "ProceedsFromStockOptionsExercised", "PaymentsForRepurchaseOfCommonStock",
+    "ProceedsFromIssuanceOfDebt", "RepaymentsOfDebt", "PaymentsOfDividends",
 )
+CF_DETAILS = (*CF_ITEMS, fops.CLOSING_CASH_ITEM)
+CF_ITEM_SUMS = (
+    SumFill("CF_DepreciationParts", "DepreciationAndAmortization", (
+        "Depreciation", "AmortizationOfIntangibleAssets", "AmortizationOfDeferredCharges", "AmortizationOfFinancingCosts")),
+    SumFill("CF_DepreciationDepletion", "DepreciationDepletionAndAmortization", ("Depletion", "DepreciationAndAmortization")),
+    SumFill("CF_InvestmentSales", "ProceedsFromSaleOfInvestments", (
+        "ProceedsFromSaleOfAvailableForSaleSecurities", "ProceedsFromSaleOfTradingSecurities", "ProceedsFromSaleOfEquitySecurities",
+        "ProceedsFromSaleOfDebtSecurities", "ProceedsFromSaleAndMaturityOfOtherInvestments",
+        "ProceedsFromMaturitiesPrepaymentsAndCallsOfAvailableForSaleSecurities", "ProceedsFromSaleOfInvestmentsInAffiliates",
+        "ProceedsFromSaleOfHeldToMaturitySecurities")),
+    SumFill("CF_Dividends", "PaymentsOfDividends", (
+        "PaymentsOfDividendsCommonStock", "PaymentsOfDividendsPreferredStockAndPreferenceStock", "PaymentsOfDividendsMinorityInterest")),
+)
+# Landed statements often report long-term debt only; it stands in for all debt.
+CF_DEBT = (
+    Precedence("CF_DebtIssued", "ProceedsFromIssuanceOfDebt", ("ProceedsFromIssuanceOfLongTermDebt",)),
+    Precedence("CF_DebtRepaid", "RepaymentsOfDebt", ("RepaymentsOfLongTermDebt",)),
+)
+
+
+def signed_flow(tag: Column, value: Column) -> Column:
+    """Proceeds and write-downs positive, payments negative, everything else as reported."""
+    return F.when(tag.rlike("^(Proceeds|Depreciation|Depletion|Amortization)"), F.abs(value)).when(
+        tag.rlike("^(Payments|Repayments)"), -F.abs(value)).otherwise(value)
+
+
+def cash_flow_details(num: DataFrame) -> DataFrame:
+    """The detail items per (adsh, ddate, qtrs) from the parent's USD facts, with consistent signs.
+
+    A repeated tag counts once, with its smallest value. Three items are the
+    sum of their parts where they are missing; others stay null.
+    """
+    tags = _tags(CF_ITEM_SUMS + tuple(Zero("_", (c,)) for c in CF_ITEMS))
+    facts = fops.parent_usd(num).where(F.col("qtrs").between(1, 4) & F.col("value").isNotNull() & F.col("tag").isin(tags))
+    wide = facts.groupBy("adsh", "ddate", "qtrs").agg(*[
+        signed_flow(F.lit(t), F.min(F.when(F.col("tag") == t, F.col("value")))).alias(t) for t in tags])
+    filled = apply_rules(wide, list(CF_ITEM_SUMS)).select("adsh", "ddate", "qtrs", *CF_ITEMS)
+    return filled.where(F.coalesce(*CF_ITEMS).isNotNull())
+
 
 CF_CHECKS = {
     "operating": ("NetCashOperating", [("NetCashOperatingCont", 1), ("CashOperatingDisc", 1)]),
@@ -391,13 +437,13 @@ CF_CHECKS = {
 }
 
 SPECS = {
-    "BS": StatementSpec("BS", tuple(BALANCE_MEASURES), tuple(_tags(BS_RULES)), BS_RULES, 2, BS_CHECKS),
-    "IS": StatementSpec("IS", tuple(INCOME_MEASURES), tuple(_tags(IS_RULES)), IS_RULES, 2, IS_CHECKS,
+    "BS": StatementSpec("BS", tuple(BALANCE_MEASURES), tuple(_tags(BS_RULES + BS_FINAL)), BS_RULES, 2, BS_CHECKS, final=BS_FINAL),
+    "IS": StatementSpec("IS", tuple(INCOME_MEASURES), tuple(_tags(IS_RULES + IS_FINAL)), IS_RULES, 2, IS_CHECKS, final=IS_FINAL,
                         positive=("CostOfRevenue", "CostOfGoodsAndServicesSold", "CostOfGoodsSold", "CostOfServices",
                                   "SellingGeneralAndAdministrativeExpense", "GeneralAndAdministrativeExpense",
                                   "SellingAndMarketingExpense", "ResearchAndDevelopmentExpense", "OperatingExpenses")),
-    "CF": StatementSpec("CF", tuple(CASHFLOW_MEASURES), tuple(_tags(CF_RULES)), CF_RULES, 1, CF_CHECKS, max_qtrs=4,
-                        details=CF_DETAILS, positive=tuple(fops.POSITIVE_TAGS), negative=tuple(fops.NEGATIVE_TAGS)),
+    "CF": StatementSpec("CF", tuple(CASHFLOW_MEASURES), tuple(_tags(CF_RULES + CF_ITEM_SUMS + CF_DEBT)), CF_RULES + CF_ITEM_SUMS + CF_DEBT, 1,
+                        CF_CHECKS, max_qtrs=4, details=CF_DETAILS),
 }
 
 
@@ -408,11 +454,10 @@ def standardize(facts: DataFrame, sub: DataFrame, spec: StatementSpec) -> DataFr
     if spec.stmt == "BS":
         f = f.where(F.col("qtrs") == 0)
     f = pick_facts(f, tags + [fops.CLOSING_CASH_TAG], spec.max_qtrs)
-    if spec.positive or spec.negative:
-        v = F.col("value")
-        f = f.withColumn("value", F.when(F.col("tag").isin(list(spec.positive)), F.abs(v))
-                         .when(F.col("tag").isin(list(spec.negative)), -F.abs(v)).otherwise(v))
+    if spec.positive:
+        f = f.withColumn("value", F.when(F.col("tag").isin(list(spec.positive)), F.abs("value")).otherwise(F.col("value")))
     if spec.stmt == "CF":
+        f = f.where(F.col("qtrs") > 0).withColumn("value", signed_flow(F.col("tag"), F.col("value")))
         # Closing cash is a point-in-time fact (qtrs 0) presented on the balance sheet or cash flow.
         cash = pick_facts(facts.where(F.col("qtrs") == 0), [fops.CLOSING_CASH_TAG])
         lengths = f.where(F.col("tag").startswith(fops.FLOW_TOTAL_PREFIX) & (F.col("qtrs") > 0)).select("adsh", "ddate", "qtrs").distinct()
@@ -420,9 +465,9 @@ def standardize(facts: DataFrame, sub: DataFrame, spec: StatementSpec) -> DataFr
         f = f.unionByName(spread.select(*f.columns))
     wide = pivot_statement(f, tags)
     helpers = {m: F.lit(None).cast("double") for m in spec.measures}
-    helpers.update({"_zero": F.lit(0.0), "_sga": F.lit(None).cast("double")})
+    helpers["_zero"] = F.lit(0.0)
     wide = wide.withColumns({k: v for k, v in helpers.items() if k not in wide.columns})
-    ruled = apply_rules(wide, list(spec.rules), spec.passes)
+    ruled = apply_rules(apply_rules(wide, list(spec.rules), spec.passes), list(spec.final))
     out = validate(present(ruled, sub), spec.checks)
     details = [d for d in spec.details]
     meta = ["adsh", "cik", "name", "form", "fye", "fy", "fp", "date", "filed", "report", "ddate", "qtrs"]

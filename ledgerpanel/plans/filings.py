@@ -80,10 +80,11 @@ def store_statement_facts(facts: DataFrame, store: str) -> None:
     partitions present in ``facts``: re-running one quarter rewrites only
     that quarter. Spark stages the files and moves each finished partition
     into place at commit, so a stopped run leaves every partition whole.
+    A rebalance splits large partitions over several tasks.
     """
     (
         facts.withColumn("filed_quarter", ops.filing_quarter("filed"))
-        .repartition("stmt", "filed_quarter")
+        .hint("rebalance", "stmt", "filed_quarter")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("stmt", "filed_quarter")
@@ -98,7 +99,7 @@ def combine_statement_sets(spark: SparkSession, store: str, target: str) -> Data
     committed segment, so readers see either the previous sets or the new ones.
     """
     stored = spark.read.schema(FACT_SCHEMA).parquet(store).drop("filed_quarter")
-    sinks.write_table(stored.repartition("stmt"), target, mode="overwrite", partition_by=["stmt"])
+    sinks.write_table(stored.hint("rebalance", "stmt"), target, mode="overwrite", partition_by=["stmt"])
     return sinks.read_table(spark, target)
 
 

@@ -34,7 +34,7 @@ def label_grid_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-quarters hit by each of twelve growth labels; each label's hits go to its own CSV folder."""
     hits = ops.label_grid(stored_panel(spark, data_dir))
     # A fresh folder per run: each label's hits land in their own label=<name> sub-folder.
-    sinks.write_csv(hits.repartition("label"), sinks.new_version(output_path(spark, data_dir, "label_hits")), by=["label"])
+    sinks.write_csv(hits.hint("rebalance", "label"), sinks.new_version(output_path(spark, data_dir, "label_hits")), by=["label"])
     return hits
 
 

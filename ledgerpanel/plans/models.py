@@ -88,16 +88,21 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, rate 0.01, depth 5) on all labelled rows, scoring them."""
     rows = prepared_labelled(spark, data_dir).persist()
+    if rows.isEmpty():
+        return _unscored(rows)
     model = m.fit_pipeline(m.boosted_trees(), rows)
-    m.save_model(model, m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+    # Where the scorer looks for this key: the preparer beside the model.
+    path = m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir))
+    full_preparer(spark, data_dir).save(spark, path + "/preparer")
+    m.save_model(model, path + "/model")
     return m.scored(model, rows, KEYS + ["target"])
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour vote of each test row among the training rows."""
     rows = prepared_labelled(spark, data_dir).persist()
-    votes = m.knn_classify(rows.where("split = 'train'"), rows.where("split = 'test'"), KEYS, 5)
-    return rows.where("split = 'test'").select(*KEYS, "target").join(votes, KEYS)
+    votes = m.knn_classify(rows.where("split = 'train'"), rows.where("split = 'test'"), [*KEYS, "target"], 5)
+    return votes.select(*KEYS, "target", "probability", "prediction")
 
 
 def train_kernel_svm(spark: SparkSession, data_dir: str, balanced: bool = True) -> DataFrame:
@@ -134,7 +139,7 @@ def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "classifier string, status string, accuracy double, precision double, recall double, f1 double"))
             continue
         if name == "knn":
-            pred = est.fit(train).transform(test, KEYS).join(test.select(*KEYS, "target"), KEYS)
+            pred = est.fit(train).transform(test, [*KEYS, "target"])
         elif name == "svm":
             out = est.fit(train).transform(test.select(*KEYS, "target", "features"))
             pred = out.select("target", (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
@@ -234,6 +239,8 @@ def train_growth_classifier(spark: SparkSession, data_dir: str, horizon: str = "
     rows = labelled_rows(spark, data_dir, key.rows_ahead, key.cut, small_cap).persist()
     train = rows.where("split = 'train'")
     test = rows.where("split = 'test'")
+    if train.isEmpty():
+        return _cv_table(spark, [], {name: None for name in METRIC_NAMES}, {"positive_rate": None})
     positive_rate = train.select(F.avg(F.col("target").cast("double"))).first()[0]
     folded = lab_ops.group_folds(train, "ticker", "target", k).persist()
     with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.functions.scalars import normalize_ticker
 from ledgerpanel.operators import prices as ops
 from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.sources import sinks, vendor
@@ -79,16 +78,13 @@ def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def widen_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily closes of the requested tickers side by side, one column per ticker.
+    """Daily closes of all tickers side by side, one column per ticker.
 
-    The column list is the distinct requested tickers that have bars: the
-    only values that reach the driver, bounded by the request list.
+    Only the column names reach the driver: one per listed ticker.
     """
     t = tables(spark, data_dir)
     rows = ops.price_rows(t.price_bars)
-    requested = t.score_requests.select(normalize_ticker("ticker").alias("ticker")).distinct()
-    listed = rows.select("ticker").distinct().join(requested, "ticker", "left_semi")
-    tickers = sorted(r["ticker"] for r in listed.collect())
+    tickers = sorted(r["ticker"] for r in rows.where("ticker IS NOT NULL").select("ticker").distinct().collect())
     return ops.widen_by_ticker(rows, tickers)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.operators import profiling as ops
-from ledgerpanel.operators.market import build_market_caps
+from ledgerpanel.operators.market import melt_caps
 from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.plans.panel import MARKET_CAPS_SQL
 from ledgerpanel.schemas import BALANCE_MEASURES, CASHFLOW_MEASURES, INCOME_MEASURES
@@ -45,7 +45,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of the quarterly market caps."""
-    return ops.histogram(build_market_caps(tables(spark, data_dir).cap_sheet), "market_cap", bins)
+    return ops.histogram(melt_caps(tables(spark, data_dir).cap_sheet), "market_cap", bins)
 
 
 def form_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

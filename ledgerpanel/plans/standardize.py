@@ -73,12 +73,13 @@ def load_standardized(spark: SparkSession, data_dir: str, stmt: str) -> dict[str
 
 
 # Cash-flow detail items summed into the extended extract's proceeds and payments.
-PROCEEDS_ITEMS = ["ProceedsFromSaleOfPropertyPlantAndEquipment", "ProceedsFromSaleMaturityAndCollectionsOfInvestments",
-                  "ProceedsFromIssuanceOfCommonStock", "ProceedsFromIssuanceOfLongTermDebt",
-                  "ProceedsFromRepaymentsOfShortTermDebt"]
-PAYMENTS_ITEMS = ["PaymentsToAcquirePropertyPlantAndEquipment", "PaymentsToAcquireBusinessesNetOfCashAcquired",
-                  "PaymentsToAcquireInvestments", "PaymentsForRepurchaseOfCommonStock", "PaymentsOfDividends",
-                  "RepaymentsOfLongTermDebt", "PaymentsOfFinancingCosts"]
+PROCEEDS_ITEMS = [c for c in ops.CF_ITEMS if c.startswith("Proceeds")]
+PAYMENTS_ITEMS = [c for c in ops.CF_ITEMS if c.startswith(("Payments", "Repayments"))]
+
+
+def cash_flow_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cash came from and went: the 21 detail items per filing and period."""
+    return ops.cash_flow_details(tables(spark, data_dir).filing_num)
 
 
 def extended_cash_flow(spark: SparkSession, data_dir: str, min_filings: int = 16) -> DataFrame:

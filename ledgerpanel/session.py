@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,8 +36,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    none is configured (local runs and tests) does it create a private one.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local session without one gets a private folder; on a cluster the
+    executors could not read it, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerpanel-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -67,11 +69,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder under the work area, for one run's output."""
     return work_dir(spark, f"{name}/run-{uuid.uuid4().hex[:12]}")
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerpanel.schemas import INPUT_SCHEMAS, cap_sheet_schema
 
@@ -29,16 +28,14 @@ def cap_quarter_columns(names: list[str]) -> list[str]:
     return sorted((n for n in names if CAP_COLUMN.match(n)), key=lambda n: CAP_COLUMN.match(n).groups())
 
 
-def read_cap_sheet(spark: SparkSession, path: str, max_cols: int | None = None) -> DataFrame:
+def read_cap_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The wide market-cap sheet: ``cik``, ``ticker`` and one column per quarter end.
 
     The quarter columns are discovered from the file footer (metadata only)
-    and bound as doubles; ``max_cols`` keeps only the leading ones.
+    and bound as doubles.
     """
     names = spark.read.parquet(path).columns
     quarters = cap_quarter_columns(names)
-    if max_cols is not None:
-        quarters = quarters[:max_cols]
     df = spark.read.schema(cap_sheet_schema(quarters)).parquet(path)
     return df.select("cik", "ticker", *quarters)
 
@@ -59,8 +56,3 @@ class Tables:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row de-duplication (nulls equal nulls)."""
     return df.distinct()
-
-
-def with_default(df: DataFrame, name: str, value) -> DataFrame:
-    """Add a constant column when it is absent."""
-    return df if name in df.columns else df.withColumn(name, F.lit(value))

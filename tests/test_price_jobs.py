@@ -44,10 +44,20 @@ def test_volatility_hand_worked(spark):
     assert abs(out["monthly_volatility"] - 0.200671) < 1e-6
 
 
-def test_widen_by_ticker_has_one_column_per_requested_ticker(spark, test_data_dir):
+def test_widen_by_ticker_has_one_column_for_every_ticker(spark, test_data_dir):
     data_dir = os.path.join(test_data_dir, "sf0.001")
     df = prices.widen_by_ticker(spark, data_dir)
-    assert df.columns[0] == "day" and len(df.columns) >= 2
+    listed = {r[0].strip().upper() for r in spark.read.parquet(f"{data_dir}/price_bars.parquet").select("ticker").distinct().collect() if r[0]}
+    assert df.columns[0] == "day" and set(df.columns[1:]) == listed
+
+
+def test_quarter_end_caps_cover_any_range(spark):
+    from ledgerpanel.operators.prices import quarter_end_caps
+
+    rows = spark.createDataFrame([], "ticker string, ts timestamp, day date, close double, volume long")
+    shares = spark.createDataFrame([("X", 5.0)], "ticker string, shares_outstanding double")
+    ends = sorted(str(r["quarter_end"]) for r in quarter_end_caps(rows, shares, "2000-03-31", "2024-06-30").collect())
+    assert len(ends) == 98 and (ends[0], ends[-1]) == ("2000-03-31", "2024-06-30")
 
 
 def test_volatility_scaled_by_months(spark):

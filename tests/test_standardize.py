@@ -83,3 +83,56 @@ def test_extended_cash_flow_totals(spark, test_data_dir):
         assert abs(r["Payments"] - want) < 1e-6
     small = ext.groupBy("cik").count().agg(F.min("count")).first()[0]
     assert small is None or small >= 16
+
+
+def _standard(spark, stmt, facts, qtrs):
+    """Standard measures of one filing made up for the test, from (tag, value) facts."""
+    spec = st.SPECS[stmt]
+    rows = [("a", 20200331, q, "USD", t, "us-gaap/2020", stmt, 1, i, v) for i, (t, v, q) in enumerate(
+        (*f, qtrs) if len(f) == 2 else f for f in facts)]
+    frame = spark.createDataFrame(rows, "adsh string, ddate int, qtrs int, uom string, tag string, version string, stmt string, "
+                                        "report int, line int, value double")
+    sub = spark.createDataFrame([("a", 1, "A", "10-Q", "1231", 2020, "Q1", 20200501, 20200331)],
+                                "adsh string, cik long, name string, form string, fye string, fy int, fp string, filed int, period int")
+    return st.standardize(frame, sub, spec).collect()
+
+
+def test_missing_equity_is_assets_less_liabilities(spark):
+    r, = _standard(spark, "BS", [("Assets", 100.0), ("Liabilities", 60.0), ("LiabilitiesCurrent", 20.0), ("LongTermDebtNoncurrent", 10.0)], 0)
+    assert (r["Equity"], r["LiabilitiesNoncurrent"], r["TemporaryEquity"]) == (40.0, 40.0, 0.0)
+
+
+def test_lone_noncurrent_assets_are_the_total(spark):
+    r, = _standard(spark, "BS", [("AssetsNoncurrent", 70.0)], 0)
+    assert (r["Assets"], r["AssetsCurrent"]) == (70.0, 0.0)
+
+
+def test_costs_and_expenses_are_not_operating_expenses(spark):
+    r, = _standard(spark, "IS", [("Revenues", 100.0), ("CostOfRevenue", 60.0), ("CostsAndExpenses", 90.0), ("OperatingIncomeLoss", 10.0)], 1)
+    assert (r["GrossProfit"], r["OperatingExpenses"], r["OperatingIncomeLoss"]) == (40.0, 30.0, 10.0)
+
+
+def test_tax_and_minority_signs_are_tested_on_reported_profit(spark):
+    pretax = "IncomeLossFromContinuingOperationsBeforeIncomeTaxesExtraordinaryItemsNoncontrollingInterest"
+    r, = _standard(spark, "IS", [(pretax, 100.0), ("IncomeTaxExpenseBenefit", -20.0), ("ProfitLoss", 80.0), ("NetIncomeLoss", 75.0),
+                                 ("NetIncomeLossAttributableToNoncontrollingInterest", -5.0)], 1)
+    assert (r["IncomeTaxExpense"], r["ContinuingIncomeLoss"], r["DiscontinuedIncomeLoss"], r["NoncontrollingIncome"]) == (20.0, 80.0, 0.0, 5.0)
+
+
+def test_revenue_without_cost_is_gross_profit(spark):
+    r, = _standard(spark, "IS", [("Revenues", 100.0), ("NetIncomeLoss", 7.0)], 1)
+    assert (r["GrossProfit"], r["CostOfRevenue"], r["ProfitLoss"], r["NoncontrollingIncome"]) == (100.0, 0.0, 7.0, 0.0)
+
+
+def test_closing_cash_makes_no_row_of_its_own(spark):
+    r, = _standard(spark, "CF", [("NetCashProvidedByUsedInOperatingActivities", 9.0), ("PaymentsToAcquireInvestments", 4.0),
+                                 ("CashAndCashEquivalentsAtCarryingValue", 30.0, 0)], 1)
+    assert (r["qtrs"], r["PaymentsToAcquireInvestments"], r["CashAndCashEquivalentsEndOfPeriod"]) == (1, -4.0, 30.0)
+
+
+def test_cash_flow_details_sum_parts_and_sign_values(spark):
+    rows = [("a", t, "v", None, 20200331, 1, "USD", v) for t, v in (
+        ("Depreciation", -3.0), ("AmortizationOfIntangibleAssets", 2.0), ("PaymentsOfDividendsCommonStock", 5.0), ("Unrelated", 1.0))]
+    r, = st.cash_flow_details(spark.createDataFrame(
+        rows, "adsh string, tag string, version string, coreg string, ddate int, qtrs int, uom string, value double")).collect()
+    assert (r["DepreciationDepletionAndAmortization"], r["PaymentsOfDividends"], r["RepaymentsOfDebt"]) == (5.0, -5.0, None)
