@@ -29,8 +29,8 @@ END = b"\n"
 STATES = 8
 #: Words that are classes of their own, and classes that all others share.
 OWN_CLASSES, SHARED_CLASSES = 4_000, 1_000
-#: Words whose counts every worker holds, about 35 MB; the counts of all others are joined.
-HELD_WORDS = 200_000
+#: Most words whose counts every worker holds, about 20 MB; the counts of all others are joined.
+HELD_WORDS = 100_000
 #: Training runs over windows of this many tokens.
 WINDOW = 64
 #: The states are first told apart on a sample of this many texts, then refined on all training texts.
@@ -156,6 +156,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = HELD_WORDS) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, most frequent first: as many whole steps of the log count as fit in ``most``."""
+    step = F.floor(F.log2("n") * 8)
+    cut, held = 0, 0
+    for level, words in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # at most 512 steps
+        if held + words > most:
+            cut = level + 1
+            break
+        held += words
+    found = counts.where(step >= cut).select("word", "n").collect()
+    return sorted(((bytes(w), n) for w, n in found), key=lambda x: (-x[1], x[0]))
+
+
 def train(texts: DataFrame, classes: Classes) -> HMM:
     """Fit the states: on a sample first, from a random start, then on all texts of ``doc_id, text``."""
     rng = np.random.default_rng(0)
@@ -205,7 +218,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = rows.where(~held_out(F.col("doc_id"), FOLDS))
     counts = stored(count_words(training), "word_counts")
     n_train, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    held = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()]
+    held = frequent_words(counts)
     classes = Classes([w for w, _ in held[:OWN_CLASSES]])
     model = train(training, classes)
 
