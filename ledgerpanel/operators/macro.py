@@ -7,6 +7,8 @@ rows); broadcasting it into company-level joins is safe at any data size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +107,21 @@ def align_to_calendar(spark, obs: DataFrame, start: str = "2010-01-31", end: str
     return cal.join(F.broadcast(aligned), "date", "left").select("date", *MACRO_COLUMNS)
 
 
+def alignment_report(aligned: DataFrame, cols: list[str] = MACRO_COLUMNS) -> DataFrame:
+    """Per indicator, its missing months and how many a forward fill closes: those after its first value."""
+    rows = []
+    for name in cols:
+        first = aligned.select(F.min(F.when(F.col(name).isNotNull(), F.col("date")))).scalar()
+        missing = F.col(name).isNull()
+        rows.append(aligned.agg(
+            F.lit(name).alias("indicator"),
+            F.count(F.lit(1)).alias("months"),
+            F.count_if(missing).alias("missing"),
+            F.count_if(missing & (F.col("date") > first)).alias("filled"),
+        ))
+    return reduce(DataFrame.unionByName, rows).withColumn("unfilled", F.col("missing") - F.col("filled"))
+
+
 def quarterly_means(macro: DataFrame) -> DataFrame:
     """Quarter-end-labelled mean of each indicator."""
     return macro.groupBy(quarter_end("date").alias("quarter_end")).agg(

@@ -18,6 +18,7 @@ from ledgerpanel.schemas import (
 
 CAP_COLUMNS = ["ticker", "market_cap", *GROWTH_COLUMNS, "small_cap", "micro_cap"]
 PANEL_COLUMNS = FINANCIAL_COLUMNS + MACRO_COLUMNS + CAP_COLUMNS
+PRICE_COLUMNS = ["avg_close", "volume_total", "volatility"]
 
 SERVING_COLUMNS = (
     ["name", "TICKER", "date", "quarter", "afs", "sic_2d", "qtr"]
@@ -38,18 +39,23 @@ def attach_macro(fin: DataFrame, macro: DataFrame) -> DataFrame:
     return fin.join(F.broadcast(macro.select("date", *MACRO_COLUMNS)), "date", "left")
 
 
-def attach_caps(df: DataFrame, caps: DataFrame) -> DataFrame:
-    """Inner join on (cik, quarter); a company with several tickers fans out per ticker."""
-    return df.join(caps.select("cik", "quarter", *CAP_COLUMNS), ["cik", "quarter"], "inner")
+def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+    """Financials with month-end macro values and quarterly caps, on complete histories.
 
-
-def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame) -> DataFrame:
-    """Financials with month-end macro values and quarterly caps, on complete histories."""
+    With ``prices`` (quarterly price features per ticker) only quarters that
+    have them count, and the panel gains their three columns.
+    """
+    columns = PANEL_COLUMNS
+    if prices is not None:
+        caps = caps.join(prices.select("ticker", "quarter", *PRICE_COLUMNS), ["ticker", "quarter"], "inner")
+        columns = PANEL_COLUMNS + PRICE_COLUMNS
     # The completeness windows are keyed by (cik, year) and cik; partitioning the joined
     # rows by cik once serves both.
-    joined = attach_caps(attach_macro(fin, macro), caps).repartition("cik")
+    joined = attach_macro(fin, macro).join(
+        caps.select("cik", "quarter", *[c for c in columns if c in CAP_COLUMNS + PRICE_COLUMNS]), ["cik", "quarter"], "inner"
+    ).repartition("cik")
     kept = min_history(complete_years(joined, "cik", "year", 4), "cik", 12)
-    return kept.select(*PANEL_COLUMNS).distinct()
+    return kept.select(*columns).distinct()
 
 
 def serving_table(panel: DataFrame) -> DataFrame:

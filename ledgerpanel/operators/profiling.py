@@ -162,22 +162,22 @@ BALANCE_CHECKS = {
 }
 
 
-def error_category(lhs, rhs) -> F.Column:
-    """0 exact, 1 under 1%, 5 under 5%, 10 under 10%, 99 otherwise; null if a term is null or lhs is 0."""
+def error_category(lhs, rhs, exact: float = 0.0) -> F.Column:
+    """0 exact (relative error 0 or below ``exact``), 1 under 1%, 5 under 5%, 10 under 10%, 99 otherwise; null if a term is null or lhs is 0."""
     e = F.abs(lhs - rhs) / F.abs(lhs)
     return (
         F.when(lhs.isNull() | rhs.isNull() | (lhs == 0), F.lit(None))
-        .when(e == 0, 0).when(e < 0.01, 1).when(e < 0.05, 5).when(e < 0.10, 10).otherwise(99)
+        .when((e == 0) | (e < exact), 0).when(e < 0.01, 1).when(e < 0.05, 5).when(e < 0.10, 10).otherwise(99)
         .cast("int")
     )
 
 
-def validate_identities(df: DataFrame, checks: dict = BALANCE_CHECKS) -> DataFrame:
+def validate_identities(df: DataFrame, checks: dict = BALANCE_CHECKS, exact: float = 0.0) -> DataFrame:
     """Error category per identity per row, and the count and share per (check, category)."""
     cats = []
     for name, (lhs, terms) in checks.items():
         rhs = reduce(lambda a, b: a + b, [F.col(t) for t in terms])
-        cats.append(F.struct(F.lit(name).alias("check"), error_category(F.col(lhs), rhs).alias("category")))
+        cats.append(F.struct(F.lit(name).alias("check"), error_category(F.col(lhs), rhs, exact).alias("category")))
     long = df.select(F.explode(F.array(*cats)).alias("c")).select("c.check", "c.category")
     counts = long.groupBy("check", "category").agg(F.count(F.lit(1)).alias("rows"))
     totals = long.groupBy("check").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,27 +1,34 @@
 """Exact order statistics, modes and similar summaries without single-task groups.
 
 ``percentile`` buffers every value of a group in one task, which does not
-survive a group holding a large share of the data. Here exact quantiles
-come from a distributed sort instead: values are range-partitioned by
-(group, value), each partition counts its rows, a small table of those
-counts gives every row its rank, and only the rows at the wanted ranks
-are kept. The linear interpolation between order statistics then runs on
-a handful of rows per group.
+survive a group holding a large share of the data. Exact quantiles here
+count each distinct value first, so a value that fills most of a column
+travels as one row, and then sort only the distinct values: they are
+range-partitioned by (group, value), and a small table of row totals per
+partition turns the running counts into ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-MAX_BROADCAST_PIECES = 1_000_000
+def _partition_offsets(pieces: DataFrame) -> DataFrame:
+    """Per (pid, g) with ``cnt`` rows: how many rows of the group lie in earlier partitions, and in all."""
+    w = Window.partitionBy("g").orderBy("pid")
+    return pieces.withColumns({
+        "before": F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "n": F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }).drop("cnt")
 
 
 def ranked_values(df: DataFrame, group: str, value: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-null values with their 0-based rank within the group (ties in any order).
 
     Output: (g, v, *keep, rank, n) where n is the group's non-null count.
+    Use it where every row needs a rank of its own; for quantiles,
+    :func:`value_ranks` sorts far fewer rows.
     """
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"), *keep).where(F.col("v").isNotNull())
     srt = vals.orderBy("g", "v").select(
@@ -31,23 +38,44 @@ def ranked_values(df: DataFrame, group: str, value: str, keep: tuple[str, ...] =
     # differently. A reliable checkpoint (in the cluster's checkpoint folder)
     # fixes them and also survives a lost executor.
     srt = srt.checkpoint(eager=True)
-    # One row per (partition, group): how many rows the partition holds and where its ids start.
-    pieces = srt.groupBy("pid", "g").agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("mid0"))
-    w = Window.partitionBy("g").orderBy("pid")
-    pieces = pieces.select(
-        "pid", "g", "mid0",
-        F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
-    )
-    # partitions x groups rows: bounded by the shuffle width and the group count, not by
-    # the row count. Broadcast it only when that size is checked to be small.
-    if pieces.count() <= MAX_BROADCAST_PIECES:
-        pieces = F.broadcast(pieces)
+    pieces = _partition_offsets(srt.groupBy("pid", "g").agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("mid0")))
     return srt.join(pieces, ["pid", "g"]).select(
         "g", "v", *keep, (F.col("before") + F.col("mid") - F.col("mid0")).alias("rank"), "n"
     )
 
 
+def value_ranks(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct non-null values with the ranks they cover: (g, v, cnt, start, n).
+
+    In the sorted group, ``v`` stands at the 0-based ranks ``start`` to
+    ``start + cnt - 1``; ``n`` is the group's non-null count.
+    """
+    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    # Partition ids must come from one evaluation, as in ranked_values.
+    srt = counts.orderBy("g", "v").withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
+    pieces = _partition_offsets(srt.groupBy("pid", "g").agg(F.sum("cnt").alias("cnt")))
+    inside = F.sum("cnt").over(Window.partitionBy("pid", "g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    return srt.withColumn("upto", inside).join(pieces, ["pid", "g"]).select(
+        "g", "v", "cnt", (F.col("before") + F.col("upto") - F.col("cnt")).alias("start"), "n"
+    )
+
+
+def _quantile(start: Column, total: Column, p: float, gap: Column | None = None) -> Column:
+    """Aggregate over value ranks: the ``p`` quantile, interpolated between its two neighbouring ranks.
+
+    ``gap`` is the value at ranks that no row covers.
+    """
+    pos = (total - 1) * F.lit(float(p))
+
+    def value_at(rank: Column) -> Column:
+        found = F.max(F.when((start <= rank) & (rank < start + F.col("cnt")), F.col("v")))
+        return found if gap is None else F.coalesce(found, F.max(gap))
+
+    low, high = value_at(F.floor(pos)), value_at(F.ceil(pos))
+    return low + (high - low) * F.max(pos - F.floor(pos))
+
+
 def stable_hash(*cols, seed: int = 0):
     """A 52-bit hash of the columns and a seed, exact as a double; the same in any engine with md5."""
     text = F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
@@ -58,21 +86,12 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -
     """Quantiles with linear interpolation between order statistics, per group.
 
     Output: (g, p, q), one row per group with values and requested ``p``.
-    The size of the rank table broadcast above is partitions × groups,
-    independent of the row count.
     """
-    ranked = ranked_values(df, group, value)
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    counts = ranked.select("g", "n").distinct()
-    targets = counts.select("g", "n", F.explode(ps).alias("p")).select(
-        "g", "p", ((F.col("n") - 1) * F.col("p")).alias("pos")
-    ).select("g", "p", "pos", F.floor("pos").cast("long").alias("lo"), F.ceil("pos").cast("long").alias("hi"))
-    ends = targets.select("g", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    picked = ranked.join(ends, ["g", "rank"], "left_semi").groupBy("g", "rank").agg(F.first("v").alias("v"))
-    lo = picked.select("g", F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("g", F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    j = targets.join(lo, ["g", "lo"]).join(hi, ["g", "hi"])
-    return j.select("g", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo"))).alias("q"))
+    wide = value_ranks(df, group, value).groupBy("g").agg(
+        *[_quantile(F.col("start"), F.col("n"), p).alias(f"q{i}") for i, p in enumerate(probs)]
+    )
+    pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("q")) for i, p in enumerate(probs)])
+    return wide.select("g", F.explode(pairs).alias("pq")).select("g", "pq.p", "pq.q")
 
 
 def wide_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
@@ -89,66 +108,19 @@ def modes(df: DataFrame, cols: list[str]) -> DataFrame:
     return best.select(F.col("c").alias("column"), F.col("b.x").alias("value"), (-F.col("b.neg")).alias("freq"))
 
 
-def _values_at(ranked: DataFrame, wanted: dict[str, set[int]]) -> dict[tuple[str, int], float]:
-    """Values at the requested (group, rank) pairs, fetched with one semi join."""
-    pairs = [(g, int(r)) for g, ranks in wanted.items() for r in ranks]
-    if not pairs:
-        return {}
-    spark = ranked.sparkSession
-    keys = spark.createDataFrame(pairs, "g string, rank long")
-    got = ranked.join(F.broadcast(keys), ["g", "rank"], "left_semi").groupBy("g", "rank").agg(F.first("v").alias("v"))
-    return {(r["g"], r["rank"]): r["v"] for r in got.collect()}
-
-
-def _interpolate(lookup, g: str, n: int, p: float) -> float:
-    pos = (n - 1) * p
-    lo, hi = int(pos // 1), int(-(-pos // 1))
-    a, b = lookup(g, lo), lookup(g, hi)
-    return a + (b - a) * (pos - lo)
-
-
 def median_and_imputed_quantiles(long: DataFrame, total: int, probs: list[float]) -> dict[str, dict]:
     """Per column (group ``c`` of a long (c, x) frame): the median of the non-null values, and
     quantiles of the column after its nulls are filled with that median - from one sort.
 
-    With m non-null values, k = total − m filled copies of the median sit
-    after the ``ins`` values below it, so rank r of the filled column is the
-    non-null rank r (r < ins), the median (ins ≤ r < ins + k) or the
-    non-null rank r − k. Only a few values per column reach the driver.
+    Filling adds ``total - n`` copies of the median, which move every larger
+    value up by as many ranks; the ranks left uncovered hold the median. One
+    row per column reaches the driver.
     """
-    ranked = ranked_values(long.select(F.col("c").cast("string").alias("c"), "x"), "c", "x")
-    counts = {r["g"]: r["n"] for r in ranked.select("g", "n").distinct().collect()}
-    med_ranks = {g: {int(((n - 1) * 0.5) // 1), int(-(-((n - 1) * 0.5) // 1))} for g, n in counts.items()}
-    vals = _values_at(ranked, med_ranks)
-    medians = {g: _interpolate(lambda gg, r: vals[(gg, r)], g, n, 0.5) for g, n in counts.items()}
-    spark = long.sparkSession
-    med_df = spark.createDataFrame([(g, float(v)) for g, v in medians.items()], "g string, med double")
-    below = ranked.join(F.broadcast(med_df), "g").where(F.col("v") < F.col("med")).groupBy("g").count().collect()
-    ins = {g: 0 for g in counts}
-    ins.update({r["g"]: r["count"] for r in below})
-    out: dict[str, dict] = {}
-    wanted: dict[str, set[int]] = {}
-    plan = {}
-    for g, m in counts.items():
-        k = total - m
-        plan[g] = (m, k, ins[g])
-        for p in probs:
-            pos = (total - 1) * p
-            for r in (int(pos // 1), int(-(-pos // 1))):
-                if r < ins[g]:
-                    wanted.setdefault(g, set()).add(r)
-                elif r >= ins[g] + k:
-                    wanted.setdefault(g, set()).add(r - k)
-    qvals = _values_at(ranked, wanted)
-
-    def filled(g: str, r: int) -> float:
-        m, k, i = plan[g]
-        if r < i:
-            return qvals[(g, r)]
-        if r < i + k:
-            return medians[g]
-        return qvals[(g, r - k)]
-
-    for g in counts:
-        out[g] = {"median": medians[g], **{p: _interpolate(filled, g, total, p) for p in probs}}
-    return out
+    ranks = value_ranks(long.select(F.col("c").cast("string").alias("c"), "x"), "c", "x")
+    medians = ranks.groupBy("g").agg(_quantile(F.col("start"), F.col("n"), 0.5).alias("median"))
+    start = F.col("start") + F.when(F.col("v") > F.col("median"), F.lit(total) - F.col("n")).otherwise(F.lit(0))
+    rows = ranks.join(medians, "g").groupBy("g").agg(
+        F.max("median").alias("median"),
+        *[_quantile(start, F.lit(total), p, gap=F.col("median")).alias(f"q{i}") for i, p in enumerate(probs)],
+    ).collect()
+    return {r["g"]: {"median": r["median"], **{p: r[f"q{i}"] for i, p in enumerate(probs)}} for r in rows}

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.functions.scalars import parse_yyyymmdd
 from ledgerpanel.operators import filings as ops
 from ledgerpanel.plans.common import output_path, tables
-from ledgerpanel.sources import sinks
-
-FACT_SCHEMA = (
-    "adsh string, cik bigint, form string, fy int, fp string, filed int, report int, line int, tag string, "
-    "version string, ddate int, qtrs int, uom string, value double, negating int, stmt string, filed_quarter string"
-)
+from ledgerpanel.sources import fact_store, sinks
 
 
 def clean_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,32 +68,13 @@ def spread_closing_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.spread_closing_cash(tables(spark, data_dir).filing_num)
 
 
-def store_statement_facts(facts: DataFrame, store: str) -> None:
-    """Write facts partitioned by statement and filing quarter.
-
-    Dynamic partition overwrite replaces exactly the (statement, quarter)
-    partitions present in ``facts``: re-running one quarter rewrites only
-    that quarter. Spark stages the files and moves each finished partition
-    into place at commit, so a stopped run leaves every partition whole.
-    A rebalance splits large partitions over several tasks.
-    """
-    (
-        facts.withColumn("filed_quarter", ops.filing_quarter("filed"))
-        .hint("rebalance", "stmt", "filed_quarter")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stmt", "filed_quarter")
-        .parquet(store)
-    )
-
-
 def combine_statement_sets(spark: SparkSession, store: str, target: str) -> DataFrame:
     """Combine the stored quarters into one fact set per statement.
 
     One write partitioned by statement produces every set; it lands as a new
     committed segment, so readers see either the previous sets or the new ones.
     """
-    stored = spark.read.schema(FACT_SCHEMA).parquet(store).drop("filed_quarter")
+    stored = fact_store.read_facts(spark, store).drop("filed_quarter")
     sinks.write_table(stored.hint("rebalance", "stmt"), target, mode="overwrite", partition_by=["stmt"])
     return sinks.read_table(spark, target)
 
@@ -107,8 +83,7 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
     """Load filing dumps, keep 10-K and 10-Q facts passing the filters, store them per statement.
 
     ``quarters`` (``YYYYQn`` filing quarters) limits a re-run to those
-    quarters; the filter is on the filing date, so it reaches the scan of
-    the submissions table.
+    quarters and replaces all their stored facts.
     """
     t = tables(spark, data_dir)
     sub = t.filing_sub
@@ -116,7 +91,7 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
         sub = sub.where(ops.filing_quarter("filed").isin(quarters))
     facts = ops.statement_facts(sub, t.filing_pre, t.filing_tag, t.filing_num)
     store = output_path(spark, data_dir, "facts/by_quarter")
-    store_statement_facts(facts, store)
+    fact_store.write_facts(facts, store, quarters)
     combined = combine_statement_sets(spark, store, output_path(spark, data_dir, "facts/by_statement"))
     return combined.select(*ops.FACT_COLUMNS)
 
@@ -128,7 +103,7 @@ def load_statement_facts(spark: SparkSession, store: str, stmt: str, quarters: l
     ``stmt`` and ``quarters`` are partition columns of the store, so the
     filters prune whole folders before any file is opened.
     """
-    df = spark.read.schema(FACT_SCHEMA).parquet(store).where(F.col("stmt") == stmt)
+    df = fact_store.read_facts(spark, store).where(F.col("stmt") == stmt)
     if quarters:
         df = df.where(F.col("filed_quarter").isin(quarters))
     if forms:
@@ -142,14 +117,14 @@ def stream_ingest_filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     Produces the same stored statement facts as :func:`ingest_filing_facts`;
     running it again processes only files that arrived since.
     """
-    from ledgerpanel.streaming.ingest import start_ingest, stored_facts
+    from ledgerpanel.streaming.ingest import start_ingest
 
     t = tables(spark, data_dir)
     store = output_path(spark, data_dir, "stream/facts")
     query = start_ingest(spark, f"{data_dir.rstrip('/')}/filing_num*.parquet", t.filing_sub, t.filing_pre, t.filing_tag,
-                         store, output_path(spark, data_dir, "stream/checkpoint"))
+                         store, output_path(spark, data_dir, "stream/landed"), output_path(spark, data_dir, "stream/checkpoint"))
     query.awaitTermination()
-    return stored_facts(spark, store, FACT_SCHEMA)
+    return fact_store.read_facts(spark, store).select(*ops.FACT_COLUMNS)
 
 
 # ---- as-reported wide statements -----------------------------------------------------------------

@@ -11,6 +11,7 @@ from ledgerpanel.operators import macro as macro_ops
 from ledgerpanel.operators import market as market_ops
 from ledgerpanel.operators import panel as panel_ops
 from ledgerpanel.plans.common import output_path, tables
+from ledgerpanel.plans.prices import PRICE_QUARTERLY_ROLLUP_SQL, price_quarterly_rollup
 from ledgerpanel.sources import sinks
 
 
@@ -81,6 +82,15 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_and_read(panel_frame(spark, data_dir), output_path(spark, data_dir, "panel"))
 
 
+def build_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel with quarterly mean close, volume and volatility of each ticker, written and read back."""
+    panel = panel_ops.build_panel(
+        financials_frame(spark, data_dir), macro_frame(spark, data_dir), market_caps_frame(spark, data_dir),
+        price_quarterly_rollup(spark, data_dir),
+    )
+    return sinks.write_and_read(panel, output_path(spark, data_dir, "price_panel"))
+
+
 def build_serving_table(spark: SparkSession, data_dir: str, truncate: bool = True) -> DataFrame:
     """The 52-column scoring table; ``truncate`` chooses overwrite, otherwise append."""
     mode = "overwrite" if truncate else "append"
@@ -93,6 +103,11 @@ def align_macro_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro_ops.align_to_calendar(spark, tables(spark, data_dir).macro_obs)
 
 
+def monthly_macro_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months each macro indicator misses on the calendar, and how many of them a forward fill closes."""
+    return macro_ops.alignment_report(align_macro_calendar(spark, data_dir))
+
+
 def macro_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter-end means of each macro indicator."""
     return macro_ops.quarterly_means(macro_frame(spark, data_dir))
@@ -264,6 +279,19 @@ WITH cal AS (
 SELECT cal.date, a.GDP, a.interest_rate, a.unemployment_rate, a.median_cpi FROM cal LEFT JOIN a USING (date)
 """
 
+MACRO_ALIGNMENT_REPORT_SQL = f"""
+WITH a AS ({ALIGN_MACRO_CALENDAR_SQL}),
+l AS (
+    SELECT 'GDP' AS indicator, date, GDP AS v FROM a
+    UNION ALL SELECT 'interest_rate', date, interest_rate FROM a
+    UNION ALL SELECT 'unemployment_rate', date, unemployment_rate FROM a
+    UNION ALL SELECT 'median_cpi', date, median_cpi FROM a
+), f AS (SELECT *, count(v) OVER (PARTITION BY indicator ORDER BY date) AS seen FROM l)
+SELECT indicator, count(*) AS months, count(*) FILTER (v IS NULL) AS missing,
+       count(*) FILTER (v IS NULL AND seen > 0) AS filled, count(*) FILTER (v IS NULL AND seen = 0) AS unfilled
+FROM f GROUP BY indicator
+"""
+
 MACRO_QUARTERLY_SQL = f"""
 WITH m AS ({MACRO_SQL})
 SELECT last_day(make_date(year(date), quarter(date) * 3, 1)) AS quarter_end,
@@ -284,6 +312,19 @@ h AS (SELECT *, count(*) OVER (PARTITION BY cik) AS n_cik FROM y WHERE n_year =
 SELECT DISTINCT * EXCLUDE (n_year, n_cik) FROM h WHERE n_cik >= 12
 """
 
+PRICE_PANEL_SQL = f"""
+WITH f AS ({FINANCIALS_SQL}), m AS ({MACRO_SQL}), c AS ({MARKET_CAPS_SQL}), p AS ({PRICE_QUARTERLY_ROLLUP_SQL}),
+j AS (
+    SELECT f.*, m.GDP, m.interest_rate, m.unemployment_rate, m.median_cpi,
+           c.ticker, c.market_cap, c.mc_qtr_growth, c.mc_qtr_growth_pct, c.mc_yr_growth, c.mc_yr_growth_pct,
+           c.mc_2yr_growth, c.mc_2yr_growth_pct, c.small_cap, c.micro_cap, p.avg_close, p.volume_total, p.volatility
+    FROM f LEFT JOIN m ON f.date = m.date JOIN c ON f.cik = c.cik AND f.quarter = c.quarter
+    JOIN p ON c.ticker = p.ticker AND c.quarter = p.quarter
+), y AS (SELECT *, count(*) OVER (PARTITION BY cik, year) AS n_year FROM j),
+h AS (SELECT *, count(*) OVER (PARTITION BY cik) AS n_cik FROM y WHERE n_year = 4)
+SELECT DISTINCT * EXCLUDE (n_year, n_cik) FROM h WHERE n_cik >= 12
+"""
+
 CROSS_SECTION_MEAN_SQL = f"""
 WITH p AS ({PANEL_SQL})
 SELECT date, count(*) AS companies, avg(Revenues) AS Revenues, avg(GrossProfit) AS GrossProfit,

@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerpanel.schemas import INPUT_SCHEMAS
 
 DUMP_KINDS = {"sub": "filing_sub", "num": "filing_num", "pre": "filing_pre", "tag": "filing_tag"}
-PRICE_FILE_SCHEMA = "Date string, Open double, High double, Low double, Close double, Volume bigint"
 MACRO_PAYLOAD_SCHEMA = "observations array<struct<date: string, value: string, realtime_start: string, realtime_end: string>>"
 
 
@@ -42,15 +41,38 @@ def read_filing_dumps(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return df.withColumn("batch", folder)
 
 
-def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily bars from one CSV per ticker; the ticker is the file name up to its first dot.
+def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+    """Daily bars from one comma-separated file per ticker, its columns found by the names in its own header.
 
-    Keeps the date, close and volume; empty files contribute no rows.
+    The ticker is the file name up to its first dot. Files differ in which
+    columns they have and in what order; only Date, Close and Volume are
+    read. A missing volume is null; files without a Date or Close column and
+    empty files give no rows. Fields hold plain dates and numbers, unquoted.
     """
-    df = spark.read.schema(PRICE_FILE_SCHEMA).option("header", True).csv(f"{folder.rstrip('/')}/*.csv")
-    ticker = F.substring_index(F.col("_metadata.file_name"), ".", 1)
-    return df.select(ticker.alias("ticker"), F.col("Date").alias("bar_time"), F.col("Close").alias("close"),
-                     F.col("Volume").alias("volume"))
+    lines = spark.read.text(f"{folder.rstrip('/')}/*.{suffix}").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.trim("value").alias("line"),
+    )
+    headers = lines.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    names = F.transform(F.split("header", ","), F.trim)
+    headers = headers.select("file", "header", names.alias("names")).where(
+        F.array_contains("names", "Date") & F.array_contains("names", "Close")
+    )
+    rows = lines.join(headers, "file").where((F.col("line") != F.col("header")) & (F.col("line") != ""))
+    fields = F.split("line", ",")
+
+    def field(name: str):
+        position = F.array_position("names", F.lit(name)).cast("int")
+        return F.when(position > 0, F.trim(F.get(fields, position - 1)))
+
+    name = F.element_at(F.split("file", "/"), -1)
+    return rows.select(
+        F.url_decode(F.substring_index(name, ".", 1)).alias("ticker"),
+        field("Date").alias("bar_time"),
+        field("Close").try_cast("double").alias("close"),
+        field("Volume").try_cast("double").cast("bigint").alias("volume"),
+    )
 
 
 def read_macro_observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whichever file system the path names."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_segments(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """(generation, path) of every finished segment under a table folder."""
     fs, hpath, jvm = _fs(spark, path)

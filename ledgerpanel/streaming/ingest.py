@@ -1,61 +1,62 @@
 """Incremental ingest of newly landed filing-fact files with Structured Streaming.
 
-New ``filing_num`` files are picked up by a file stream. Each micro-batch
-finds the filing quarters its facts belong to and rebuilds exactly those
-quarters' statement partitions from everything landed so far, with dynamic
-partition overwrite. Rebuilding whole quarters makes every batch
-idempotent: a replay after a failure, or a quarter whose facts arrive in
-several files, ends with the same stored partitions as one batch run. The
-stream's checkpoint (under the cluster's checkpoint folder) records which
-files were processed.
+New fact files are picked up by a file stream. Each micro-batch first files
+its raw facts by filing quarter, then rebuilds the statement partitions of
+the quarters it touched from the raw facts of those quarters alone, so a
+batch reads no other history. Both writes replace whole partitions: a replay
+after a failure, or a quarter whose facts arrive in several files, ends with
+the same stored facts as one batch run. The stream's checkpoint (under the
+cluster's checkpoint folder) records which files were processed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerpanel.operators import filings as ops
 from ledgerpanel.schemas import INPUT_SCHEMAS
+from ledgerpanel.sources.fact_store import write_facts
 
+NO_FILING = "unknown"
 
-def rebuild_quarters(batch: DataFrame, landed_num: DataFrame, sub: DataFrame, pre: DataFrame, tag: DataFrame, store: str) -> None:
-    """Recompute and store the statement facts of the filing quarters touched by ``batch``."""
-    touched = batch.select("adsh").distinct().join(sub.select("adsh", "filed"), "adsh").select(
-        ops.filing_quarter("filed").alias("q")
-    ).distinct()
-    subs = sub.withColumn("q", ops.filing_quarter("filed")).join(touched, "q", "left_semi").drop("q")
-    facts = ops.statement_facts(subs, pre, tag, landed_num)
+
+def file_by_quarter(batch: DataFrame, batch_id: int, sub: DataFrame, landed: str) -> None:
+    """Keep a batch's raw facts under their filing quarter; facts whose filing is not known yet go under 'unknown'."""
+    quarters = sub.select("adsh", ops.filing_quarter("filed").alias("landed_quarter"))
     (
-        facts.withColumn("filed_quarter", ops.filing_quarter("filed"))
+        batch.join(quarters, "adsh", "left")
+        .withColumns({"landed_quarter": F.coalesce("landed_quarter", F.lit(NO_FILING)), "batch": F.lit(batch_id)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stmt", "filed_quarter")
-        .parquet(store)
+        .partitionBy("batch", "landed_quarter")
+        .parquet(landed)
     )
 
 
-def start_ingest(spark: SparkSession, num_glob: str, sub: DataFrame, pre: DataFrame, tag: DataFrame, store: str,
-                 checkpoint: str, available_now: bool = True):
+def start_ingest(spark: SparkSession, num_glob: str, sub: DataFrame, pre: DataFrame, tag: DataFrame, store: str, landed: str,
+                 checkpoint: str, available_now: bool = True, interval: str = "1 minute"):
     """Start the stream over ``num_glob``; returns the StreamingQuery.
 
-    With ``available_now`` the stream processes every file present and stops,
-    which suits a scheduled run; otherwise it keeps watching the folder.
+    ``landed`` is the folder for the raw facts by quarter, ``store`` the one
+    for the statement facts. With ``available_now`` the stream processes
+    every file present and stops, which suits a scheduled run; otherwise it
+    looks for new files every ``interval``.
     """
     schema = INPUT_SCHEMAS["filing_num"]
-    stream = spark.readStream.schema(schema).parquet(num_glob)
-    landed = spark.read.schema(schema).parquet(num_glob)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rebuild_quarters(batch, landed, sub, pre, tag, store)
+        file_by_quarter(batch, batch_id, sub, landed)
+        raw = batch.sparkSession.read.option("basePath", landed).parquet(landed)
+        # The calendar bounds this list.
+        touched = [r[0] for r in raw.where(F.col("batch") == batch_id).select("landed_quarter").distinct().collect()]
+        num = raw.where(F.col("landed_quarter").isin([*touched, NO_FILING])).select(*batch.columns)
+        subs = sub.where(ops.filing_quarter("filed").isin(touched))
+        write_facts(ops.statement_facts(subs, pre, tag, num), store, touched)
 
+    stream = spark.readStream.schema(schema).parquet(num_glob)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
-
-
-def stored_facts(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The statement facts stored so far, without the partition helper column."""
-    return spark.read.schema(schema).parquet(store).select(*ops.FACT_COLUMNS)
-

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerpanel.plans import filings
+from ledgerpanel.plans.common import tables
+from ledgerpanel.sources import fact_store
+from ledgerpanel.streaming.ingest import start_ingest
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -47,6 +52,43 @@ def test_ingest_rerun_of_one_quarter_keeps_other_quarters(spark, test_data_dir):
     assert again.count() == before
 
 
+def test_rewriting_a_quarter_removes_statements_it_no_longer_has(spark, test_data_dir, tmp_path):
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    t = tables(spark, data_dir)
+    facts = filings.ops.statement_facts(t.filing_sub, t.filing_pre, t.filing_tag, t.filing_num).persist()
+    store = str(tmp_path / "facts")
+    fact_store.write_facts(facts, store)
+    quarter = facts.select(filings.ops.filing_quarter("filed").alias("q")).first()["q"]
+    in_quarter = filings.ops.filing_quarter("filed") == quarter
+    fact_store.write_facts(facts.where(in_quarter & (F.col("stmt") != "BS")), store, [quarter])
+    kept = fact_store.read_facts(spark, store)
+    assert kept.where((F.col("filed_quarter") == quarter) & (F.col("stmt") == "BS")).count() == 0
+    assert kept.count() == facts.where(~in_quarter | (F.col("stmt") != "BS")).count()
+
+
+def test_running_stream_takes_in_files_that_arrive_later(spark, test_data_dir, tmp_path):
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    t = tables(spark, data_dir)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    num = pq.read_table(os.path.join(data_dir, "filing_num.parquet"))
+    half = num.num_rows // 2
+    pq.write_table(num.slice(0, half), landing / "filing_num_1.parquet")
+    store = str(tmp_path / "facts")
+    query = start_ingest(spark, str(landing / "filing_num*.parquet"), t.filing_sub, t.filing_pre, t.filing_tag, store,
+                         str(tmp_path / "landed"), str(tmp_path / "checkpoint"), available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        first = fact_store.read_facts(spark, store).count()
+        pq.write_table(num.slice(half), landing / "filing_num_2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    whole = fact_store.read_facts(spark, store).select(*filings.ops.FACT_COLUMNS)
+    assert 0 < first < whole.count()
+    assert_same_rows(whole, filings.INGEST_FILING_FACTS_SQL, data_dir)
+
+
 def test_reported_statements_have_rows(spark, test_data_dir):
     data_dir = os.path.join(test_data_dir, "sf0.001")
     out = {r["stmt"]: r for r in filings.build_reported_statements(spark, data_dir).collect()}

@@ -15,6 +15,8 @@ CASES = [
     ("build_financials", panel.build_financials, panel.FINANCIALS_SQL),
     ("build_macro", panel.build_macro, panel.MACRO_SQL),
     ("build_panel", panel.build_panel, panel.PANEL_SQL),
+    ("build_price_panel", panel.build_price_panel, panel.PRICE_PANEL_SQL),
+    ("monthly_macro_alignment_report", panel.monthly_macro_alignment_report, panel.MACRO_ALIGNMENT_REPORT_SQL),
     ("align_macro_calendar", panel.align_macro_calendar, panel.ALIGN_MACRO_CALENDAR_SQL),
     ("macro_quarterly", panel.macro_quarterly, panel.MACRO_QUARTERLY_SQL),
     ("cross_section_mean", panel.cross_section_mean, panel.CROSS_SECTION_MEAN_SQL),
@@ -33,3 +35,31 @@ CASES = [
 def test_job_matches_sql(spark, test_data_dir, scale, name, job, sql):
     data_dir = os.path.join(test_data_dir, scale)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_alignment_report_counts_leading_gaps_apart(spark):
+    from ledgerpanel.operators.macro import alignment_report
+
+    rows = [("2020-01-31", None, None), ("2020-02-29", 2.0, None), ("2020-03-31", None, None), ("2020-04-30", None, None),
+            ("2020-05-31", 3.0, None)]
+    df = spark.createDataFrame(rows, "date string, a double, b double").selectExpr("date(date) AS date", "a", "b")
+    got = {tuple(r) for r in alignment_report(df, ["a", "b"]).collect()}
+    assert got == {("a", 5, 3, 2, 1), ("b", 5, 5, 0, 5)}
+
+
+def test_price_features_narrow_the_panel_to_quarters_that_have_them(spark, test_data_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerpanel.operators.panel import PANEL_COLUMNS, build_panel
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    parts = [panel.financials_frame(spark, data_dir), panel.macro_frame(spark, data_dir), panel.market_caps_frame(spark, data_dir)]
+    plain = build_panel(*parts)
+    # Made-up price features for every ticker and quarter: the panel then keeps its rows and gains the columns.
+    prices = parts[2].select("ticker", "quarter").distinct().withColumns(
+        {"avg_close": F.lit(10.0), "volume_total": F.lit(500.0), "volatility": F.lit(0.2)})
+    priced = build_panel(*parts, prices)
+    assert priced.columns == PANEL_COLUMNS + ["avg_close", "volume_total", "volatility"]
+    assert priced.count() == plain.count() > 0
+    assert priced.where("avg_close = 10 AND volume_total = 500 AND volatility = 0.2").count() == plain.count()
+    assert build_panel(*parts, prices.limit(0)).count() == 0

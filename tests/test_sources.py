@@ -61,6 +61,17 @@ def test_price_files_take_ticker_from_file_name(spark, test_data_dir):
     _same(back, bars, ["ticker", "bar_time", "close", "volume"])
 
 
+def test_price_files_with_differing_headers(spark, tmp_path):
+    # Made-up price files.
+    (tmp_path / "AAA.0.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,5.5,100\n2024-01-03,1,1,1,,7\n")
+    (tmp_path / "BBB.csv").write_text("Volume,Close,Date\n20,3.0,2024-01-02\n")
+    (tmp_path / "CCC.csv").write_text("Date,Adj Close,Close\n2024-01-02,9.0,4.0\n2024-01-02,9.0,4.0\n")
+    (tmp_path / "DDD.csv").write_text("Date,Adj Close,Volume\n2024-01-02,9.0,4\n")
+    got = sorted((tuple(r) for r in files.read_price_files(spark, str(tmp_path)).collect()), key=str)
+    assert got == [("AAA", "2024-01-02", 5.5, 100), ("AAA", "2024-01-03", None, 7), ("BBB", "2024-01-02", 3.0, 20),
+                   ("CCC", "2024-01-02", 4.0, None), ("CCC", "2024-01-02", 4.0, None)]
+
+
 def test_macro_payloads_flatten(spark, test_data_dir):
     data_dir = os.path.join(test_data_dir, "sf0.001")
     obs = read_table(spark, data_dir, "macro_obs")
