@@ -85,6 +85,25 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.scored(model, rows.where("split = 'test'"), KEYS + ["target"])
 
 
+def train_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perceptron with two hidden layers on training tickers; scores the test tickers' rows.
+
+    Training rows that all carry one label give that label as the probability.
+    """
+    rows = prepared_labelled(spark, data_dir).persist()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    labels = [r[0] for r in train.select("target").distinct().collect()]
+    if not labels:
+        return _unscored(test)
+    if len(labels) == 1:
+        return test.select(*KEYS, "target", F.lit(float(labels[0])).alias("probability"),
+                           F.lit(int(labels[0])).alias("prediction"))
+    width = len(train.select("features").first()["features"])
+    model = m.fit_pipeline(m.make_classifier("mlp", width=width, n=train.count()), train)
+    m.save_model(model, m.ModelKey("mlp", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+    return m.scored(model, test, KEYS + ["target"])
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, rate 0.01, depth 5) on all labelled rows, scoring them."""
     rows = prepared_labelled(spark, data_dir).persist()

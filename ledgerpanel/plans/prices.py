@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators import prices as ops
 from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.sources import sinks, vendor
+from ledgerpanel.streaming.caps import daily_caps, start_cap_stream
 
 
 def read_price_history(spark: SparkSession, data_dir: str, start: str = "2020-01-01", end: str = "2024-06-30") -> DataFrame:
@@ -45,6 +46,13 @@ def read_cap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.cap_history(tables(spark, data_dir).vendor_payloads).select("payload_id", "ticker", "date", "market_cap")
 
 
+def stream_cap_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current daily market caps, kept by a stream that takes in payload files landed since its last run."""
+    root = output_path(spark, data_dir, "stream/caps")
+    start_cap_stream(spark, f"{data_dir.rstrip('/')}/vendor_payloads*.parquet", root).awaitTermination()
+    return daily_caps(spark, root)
+
+
 def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_shares(vendor.company_profiles(tables(spark, data_dir).vendor_payloads))
 
@@ -153,6 +161,15 @@ FROM ok, json_each(ok.arr) e
 WHERE ok.arr IS NOT NULL AND json_type(ok.arr) = 'ARRAY'
 """
 
+DAILY_CAPS_SQL = f"""
+WITH h AS ({READ_CAP_HISTORY_SQL})
+SELECT upper(trim(h.ticker)) AS ticker, h.date, h.market_cap, p.fetched_at
+FROM h JOIN vendor_payloads p USING (payload_id)
+WHERE h.date IS NOT NULL AND h.market_cap IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY upper(trim(h.ticker)), h.date
+                           ORDER BY p.fetched_at DESC, payload_id DESC, h.market_cap DESC) = 1
+"""
+
 SHARES_SQL = f"""
 SELECT ticker, shares_outstanding FROM (
     SELECT upper(trim(ticker)) AS ticker, shares_outstanding,

@@ -165,3 +165,14 @@ def test_knn_matches_brute_force_sql(spark, test_data_dir, scale):
 
     data_dir = os.path.join(test_data_dir, scale)
     assert_same_rows(models.knn_classify(spark, data_dir), models.KNN_CLASSIFY_SQL, data_dir, rel=1e-6)
+
+
+def test_perceptron_scores_every_test_row(spark, test_data_dir):
+    from ledgerpanel.plans import models
+
+    data_dir = os.path.join(test_data_dir, "sf0.01")
+    out = models.train_mlp_classifier(spark, data_dir).toPandas()
+    expected = models.prepared_labelled(spark, data_dir).where("split = 'test'").count()
+    assert len(out) == expected > 0
+    assert out["probability"].between(0, 1).all()
+    assert ((out["probability"] > 0.5).astype(int) == out["prediction"]).all()

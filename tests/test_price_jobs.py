@@ -76,3 +76,26 @@ def test_volatility_scaled_by_months(spark):
     # January has two returns and the ticker two months, so both scalings agree there.
     assert abs(months["2020-01"] - days["2020-01"]) < 1e-12 and abs(days["2020-01"] - 0.200671) < 1e-6
     assert months["2020-02"] == 0.0 and days["2020-02"] == 0.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_daily_caps_match_sql_and_survive_a_second_run(spark, test_data_dir, scale):
+    data_dir = os.path.join(test_data_dir, scale)
+    for _ in range(2):
+        assert_same_rows(prices.stream_cap_history(spark, data_dir), prices.DAILY_CAPS_SQL, data_dir)
+
+
+def test_daily_caps_do_not_depend_on_the_order_of_payload_files(spark, test_data_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from ledgerpanel.streaming.caps import daily_caps, start_cap_stream
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    payloads = pq.read_table(os.path.join(data_dir, "vendor_payloads.parquet"))
+    half = payloads.num_rows // 2
+    (tmp_path / "in").mkdir()
+    # The later half lands first; part of it is delivered again with the rest.
+    for i, part in enumerate([payloads.slice(half), payloads.slice(0, half + 20)]):
+        pq.write_table(part, tmp_path / "in" / f"vendor_payloads_{i}.parquet")
+        start_cap_stream(spark, str(tmp_path / "in" / "*.parquet"), str(tmp_path / "caps")).awaitTermination()
+    assert_same_rows(daily_caps(spark, str(tmp_path / "caps")), prices.DAILY_CAPS_SQL, data_dir)
