@@ -73,10 +73,13 @@ def build_market_caps(wide: DataFrame) -> DataFrame:
     return caps.withColumn("quarter", quarter_label("date"))
 
 
-def complete_years(df: DataFrame, entity: str = "cik", year: str = "year", n: int = 4) -> DataFrame:
-    """Keep entity-years with exactly ``n`` rows (rows, not distinct quarters)."""
+def complete_years(df: DataFrame, entity: str = "cik", year: str = "year", n: int = 4, exempt: Column | None = None) -> DataFrame:
+    """Keep entity-years with exactly ``n`` rows (rows, not distinct quarters), and rows for which ``exempt`` holds."""
     w = Window.partitionBy(entity, year)
-    return df.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == n).drop("_n")
+    keep = F.col("_n") == n
+    if exempt is not None:
+        keep = keep | exempt
+    return df.withColumn("_n", F.count(F.lit(1)).over(w)).where(keep).drop("_n")
 
 
 def min_history(df: DataFrame, entity: str = "cik", n: int = 12) -> DataFrame:

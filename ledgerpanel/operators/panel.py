@@ -39,11 +39,13 @@ def attach_macro(fin: DataFrame, macro: DataFrame) -> DataFrame:
     return fin.join(F.broadcast(macro.select("date", *MACRO_COLUMNS)), "date", "left")
 
 
-def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame, prices: DataFrame | None = None,
+                open_quarters: tuple[str, ...] = ()) -> DataFrame:
     """Financials with month-end macro values and quarterly caps, on complete histories.
 
     With ``prices`` (quarterly price features per ticker) only quarters that
-    have them count, and the panel gains their three columns.
+    have them count, and the panel gains their three columns. Rows of
+    ``open_quarters`` also stay when their year is not complete.
     """
     columns = PANEL_COLUMNS
     if prices is not None:
@@ -54,7 +56,7 @@ def build_panel(fin: DataFrame, macro: DataFrame, caps: DataFrame, prices: DataF
     joined = attach_macro(fin, macro).join(
         caps.select("cik", "quarter", *[c for c in columns if c in CAP_COLUMNS + PRICE_COLUMNS]), ["cik", "quarter"], "inner"
     ).repartition("cik")
-    kept = min_history(complete_years(joined, "cik", "year", 4), "cik", 12)
+    kept = min_history(complete_years(joined, "cik", "year", 4, F.col("quarter").isin(*open_quarters)), "cik", 12)
     return kept.select(*columns).distinct()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.operators import prices as ops
 from ledgerpanel.plans.common import output_path, tables
-from ledgerpanel.sources import sinks, vendor
+from ledgerpanel.sources import files, sinks, vendor
 from ledgerpanel.streaming.caps import daily_caps, start_cap_stream
 
 
@@ -16,6 +16,19 @@ def read_price_history(spark: SparkSession, data_dir: str, start: str = "2020-01
     return ops.price_history(tables(spark, data_dir).price_bars, start, end)
 
 
+def ingest_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+    """Load a folder of per-ticker daily price files whose headers differ.
+
+    The bars are written as the table ``price_files/bars``, and
+    ``price_files/skipped`` lists each file without a date or close with the
+    column that it lacks. Returns the bars.
+    """
+    sinks.write_table(files.skipped_price_files(spark, folder, suffix), output_path(spark, folder, "price_files/skipped"), "overwrite")
+    bars = files.read_price_files(spark, folder, suffix).select(
+        "ticker", F.substring("bar_time", 1, 10).try_cast("date").alias("day"), "close", "volume")
+    return sinks.write_and_read(bars, output_path(spark, folder, "price_files/bars"))
+
+
 def _monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = ops.normalized_bars(tables(spark, data_dir).price_bars)
     return ops.monthly_price_stats(raw.distinct(), raw)

@@ -7,7 +7,7 @@ come from Spark's ``_metadata`` column, so one scan reads any number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -41,6 +41,25 @@ def read_filing_dumps(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return df.withColumn("batch", folder)
 
 
+PRICE_FIELDS = ("Date", "Close")
+
+
+def _price_lines(spark: SparkSession, folder: str, suffix: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of all price files, and each file's header with its column ``names``."""
+    lines = spark.read.option("pathGlobFilter", f"*.{suffix}").text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.trim("value").alias("line"),
+    )
+    headers = lines.where("place.file_block_start = 0").groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    return lines, headers.withColumn("names", F.transform(F.split("header", ","), F.trim))
+
+
+def _file_name(path: Column) -> Column:
+    """The name at the end of a file's address, in which special characters are percent-encoded."""
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
     """Daily bars from one comma-separated file per ticker, its columns found by the names in its own header.
 
@@ -49,32 +68,30 @@ def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> D
     read. A missing volume is null; files without a Date or Close column and
     empty files give no rows. Fields hold plain dates and numbers, unquoted.
     """
-    lines = spark.read.text(f"{folder.rstrip('/')}/*.{suffix}").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
-        F.trim("value").alias("line"),
-    )
-    headers = lines.groupBy("file").agg(F.min_by("line", "place").alias("header"))
-    names = F.transform(F.split("header", ","), F.trim)
-    headers = headers.select("file", "header", names.alias("names")).where(
-        F.array_contains("names", "Date") & F.array_contains("names", "Close")
-    )
-    rows = lines.join(headers, "file").where((F.col("line") != F.col("header")) & (F.col("line") != ""))
+    lines, headers = _price_lines(spark, folder, suffix)
+    complete = headers.where(F.forall(F.array(*map(F.lit, PRICE_FIELDS)), lambda f: F.array_contains("names", f)))
+    rows = lines.join(complete, "file").where((F.col("line") != F.col("header")) & (F.col("line") != ""))
     fields = F.split("line", ",")
 
     def field(name: str):
         position = F.array_position("names", F.lit(name)).cast("int")
         return F.when(position > 0, F.trim(F.get(fields, position - 1)))
 
-    name = F.element_at(F.split("file", "/"), -1)
     return rows.select(
-        F.url_decode(F.substring_index(name, ".", 1)).alias("ticker"),
+        F.substring_index(_file_name(F.col("file")), ".", 1).alias("ticker"),
         field("Date").alias("bar_time"),
         field("Close").try_cast("double").alias("close"),
         field("Volume").try_cast("double").cast("bigint").alias("volume"),
     )
 
 
+def skipped_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+    """``file, missing``: the files that :func:`read_price_files` skips, once for each column that they lack."""
+    _, headers = _price_lines(spark, folder, suffix)
+    missing = F.array_except(F.array(*map(F.lit, PRICE_FIELDS)), "names")
+    return headers.select(_file_name(F.col("file")).alias("file"), F.explode(missing).alias("missing"))
+
+
 def read_macro_observations(spark: SparkSession, folder: str) -> DataFrame:
     """(series_id, obs_date, value, vintage) rows from one JSON payload per series, named ``<series>.json``."""
     raw = spark.read.schema(MACRO_PAYLOAD_SCHEMA).option("multiLine", True).json(f"{folder.rstrip('/')}/*.json")

@@ -70,6 +70,9 @@ def test_price_files_with_differing_headers(spark, tmp_path):
     got = sorted((tuple(r) for r in files.read_price_files(spark, str(tmp_path)).collect()), key=str)
     assert got == [("AAA", "2024-01-02", 5.5, 100), ("AAA", "2024-01-03", None, 7), ("BBB", "2024-01-02", 3.0, 20),
                    ("CCC", "2024-01-02", 4.0, None), ("CCC", "2024-01-02", 4.0, None)]
+    (tmp_path / "E+E 1.csv").write_text("Day,Volume\n")
+    skipped = {tuple(r) for r in files.skipped_price_files(spark, str(tmp_path)).collect()}
+    assert skipped == {("DDD.csv", "Close"), ("E+E 1.csv", "Date"), ("E+E 1.csv", "Close")}
 
 
 def test_macro_payloads_flatten(spark, test_data_dir):
