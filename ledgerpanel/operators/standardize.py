@@ -472,8 +472,3 @@ def standardize(facts: DataFrame, sub: DataFrame, spec: StatementSpec) -> DataFr
     details = [d for d in spec.details]
     meta = ["adsh", "cik", "name", "form", "fye", "fy", "fp", "date", "filed", "report", "ddate", "qtrs"]
     return out.select(*meta, *spec.measures, *details, "rules", *[f"val_{c}" for c in spec.checks])
-
-
-def raw_statement_facts(sub: DataFrame, pre: DataFrame, tag: DataFrame, num: DataFrame) -> DataFrame:
-    """10-K and 10-Q facts of the filing's own period that pass the filing filters, with their statement line."""
-    return fops.statement_facts(sub, pre, tag, num)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ledgerpanel.operators import filings as ops
 from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.sources import fact_store, sinks
 
+_FACTS_LOCK = threading.Lock()
+
 
 def clean_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main-statement presentation lines, de-duplicated, without layout columns."""
@@ -96,6 +100,23 @@ def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str]
     return combined.select(*ops.FACT_COLUMNS)
 
 
+def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement facts as a written table by statement: built once, then read by every job that reuses them.
+
+    Filters on ``stmt`` skip the other statements' folders. The copy belongs
+    to the running application, so a new run rebuilds it.
+    """
+    path = output_path(spark, data_dir, f"facts-{spark.sparkContext.applicationId}")
+    with _FACTS_LOCK:  # jobs may run in parallel threads
+        try:
+            return sinks.read_table(spark, path)
+        except FileNotFoundError:
+            t = tables(spark, data_dir)
+            facts = ops.statement_facts(t.filing_sub, t.filing_pre, t.filing_tag, t.filing_num)
+            sinks.write_table(facts.hint("rebalance", "stmt"), path, partition_by=["stmt"])
+            return sinks.read_table(spark, path, schema=facts.schema)
+
+
 def load_statement_facts(spark: SparkSession, store: str, stmt: str, quarters: list[str] | None = None,
                          forms: list[str] | None = None) -> DataFrame:
     """One statement's stored facts, optionally for some filing quarters and forms.

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.operators import standardize as ops
 from ledgerpanel.plans.common import output_path, tables
+from ledgerpanel.plans.filings import stored_facts
 from ledgerpanel.sources import sinks
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    return ops.raw_statement_facts(t.filing_sub, t.filing_pre, t.filing_tag, t.filing_num)
-
-
 def standardize_statement(spark: SparkSession, data_dir: str, stmt: str) -> DataFrame:
     """Standardize one statement and store its result, rule counts and validation overview."""
     spec = ops.SPECS[stmt]
     t = tables(spark, data_dir)
-    result = ops.standardize(_facts(spark, data_dir), t.filing_sub, spec)
+    result = ops.standardize(stored_facts(spark, data_dir), t.filing_sub, spec)
     base = output_path(spark, data_dir, f"standardized/{stmt}")
     stored = sinks.write_and_read(result, base + "/result")
     counts = stored.select(F.explode("rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("firings"))
@@ -52,7 +48,7 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     t = tables(spark, data_dir)
-    facts = _facts(spark, data_dir).persist()
+    facts = stored_facts(spark, data_dir)
     for stmt, spec in ops.SPECS.items():
         res = ops.standardize(facts, t.filing_sub, spec).select("adsh", "qtrs", "rules").persist()
         n = res.select(F.count(F.lit(1))).scalar()
