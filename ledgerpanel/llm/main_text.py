@@ -25,6 +25,8 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template",
 #: Elements that are never part of the main text.
 DROPPED = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "canvas",
            "audio", "video", "head", *RAW}
+#: Elements that can stand in a head; any other element, or text, ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head", "html"}
 #: Elements that run inside a line; all others start and end blocks of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -95,13 +97,22 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         pieces.clear()
         in_link = False
 
+    def leave_head() -> None:
+        nonlocal here
+        end_block()
+        here = here.parent or here
+
     while match := TOKEN.search(html, at):
         if match.start() > at:
+            if here.tag == "head" and not html[at:match.start()].isspace():
+                leave_head()
             pieces.append((unescape(html[at:match.start()]), in_link))
         at = match.end()
         if not match[2]:
             continue
         tag, closing = match[2].lower(), bool(match[1])
+        if here.tag == "head" and not closing and tag not in IN_HEAD:
+            leave_head()
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing
@@ -130,6 +141,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
             at = end.end() if end else len(html)
         elif child.depth < MAX_DEPTH:
             here = child
+    if here.tag == "head" and html[at:].strip():
+        leave_head()
     pieces.append((unescape(html[at:]), in_link))
     end_block()
     return root, blocks

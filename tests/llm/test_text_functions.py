@@ -106,6 +106,12 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><div>", "<div>", "<b>", ""])
+def test_main_text_does_not_need_the_end_tag_of_the_head(start):
+    page = f"<html><head><meta charset=utf-8><title>x</title>\n<style>p {{}}</style>{start}Some text, long enough to count as a paragraph."
+    assert main_text.main_text(page) == "Some text, long enough to count as a paragraph."
+
+
 def test_toxicity_model_separates_texts_it_has_not_seen():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
