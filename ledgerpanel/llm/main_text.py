@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpanel.llm.common import arrow_schema
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A quote opens a quoted value only after the equals sign; one that never closes belongs to an unquoted value.
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
+ATTRIBUTE = re.compile(_ATTRIBUTE)
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|{_ATTRIBUTE})*+)(?:>|\Z)", re.S)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
@@ -41,7 +44,6 @@ FURNITURE = re.compile(
     r"disqus|footer|gdpr|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promos?|"
     r"promoted|related|recommended|replies|respond|share|sharing|sidebar|signup|social|sponsors?|sponsored|subscribe|toolbar|"
     r"widgets?|alert|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
-ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=\s|/|$)""", re.I)
 SPACE = re.compile(r"\s+")
 
 SHORT_BLOCK = 25
@@ -103,6 +105,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         here = here.parent or here
 
     while match := TOKEN.search(html, at):
+        if match[2] and html[match.end() - 1] != ">":  # never ends, so it is text
+            break
         if match.start() > at:
             if here.tag == "head" and not html[at:match.start()].isspace():
                 leave_head()

@@ -112,6 +112,14 @@ def test_main_text_does_not_need_the_end_tag_of_the_head(start):
     assert main_text.main_text(page) == "Some text, long enough to count as a paragraph."
 
 
+@pytest.mark.parametrize("tag", ["<a title=Bob's>", "<a title=5\">", "<a ' href=x>", "<a href=/it's/>", "<a title = 'a > b' \">",
+                                 "<a title=\"a > 'b\">"])
+def test_main_text_reads_stray_quotes_in_tags_as_browsers_do(tag):
+    page = f"<p>See {tag}the page</a>, it's > all others, isn't it?</p><p>Yes.</p>"
+    assert main_text.main_text(page) == "See the page, it's > all others, isn't it?\nYes."
+    assert main_text.main_text("<p>See <a title='x>this</a> page.") == "See this page."
+
+
 def test_toxicity_model_separates_texts_it_has_not_seen():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
