@@ -4,6 +4,10 @@ Every paragraph gives points for its length and its commas to the elements
 around it, less the further up they are. An element's points are discounted
 by the share of its text that is links. The best element is the main
 container; siblings that look like it are kept with it.
+
+Words such as "sidebar" in a class or id are a hint only: they lower an
+element's score and leave it out of the main container, unless it holds the
+page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -38,12 +42,16 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table", "tbody"}
-#: Words in class, id or role that mark page furniture.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words in class, id or role that mark page furniture. After "has-" and the like they tell what stands beside the element.
+_START, _END = r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:", r")(?=$|[\s_-])"
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|comment-?list|consent|cookies?|"
+    _START + r"ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|comment-?list|consent|cookies?|"
     r"disqus|footer|gdpr|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promos?|"
     r"promoted|related|recommended|replies|respond|share|sharing|sidebar|signup|social|sponsors?|sponsored|subscribe|toolbar|"
-    r"widgets?|alert|complementary|contentinfo|search)(?=$|[\s_-])", re.I)
+    r"widgets?|alert|complementary|contentinfo|search" + _END, re.I)
+#: Those of them that mark what readers wrote, which can be longer than the article.
+COMMENTS = re.compile(_START + r"comments?|comment-?list|disqus|replies|respond" + _END, re.I)
 SPACE = re.compile(r"\s+")
 
 SHORT_BLOCK = 25
@@ -51,6 +59,10 @@ SHORT_BLOCK = 25
 MAX_DEPTH = 512
 SIBLING_SHARE = 0.2
 SEMANTIC_BONUS = 25.0
+#: Weight of furniture beside other elements, and of comments in the page's text.
+LOWERED = 0.1
+#: Furniture in an article with this lowered score, that of several paragraphs, is part of the text.
+LEAST_SCORE = 1.0
 
 
 @dataclass
@@ -59,6 +71,14 @@ class Element:
     parent: Element | None
     dropped: bool
     depth: int = 0
+    furniture: bool = False
+    comments: bool = False
+    #: A heading, or a section that only its id marks: part of the article if it lies there.
+    outline: bool = False
+    in_article: bool = False
+    in_furniture: bool = False
+    holds_article: bool = False
+    held: float = 0.0
     points: float = 0.0
     text: int = 0
     links: int = 0
@@ -66,25 +86,46 @@ class Element:
     children: list[Element] = field(default_factory=list)
 
     def score(self) -> float:
-        return (self.points + (SEMANTIC_BONUS if self.tag in ("article", "main") and self.text else 0)) * (1 - self.link_density())
+        points = self.points + (SEMANTIC_BONUS if self.tag in ("article", "main") and self.text else 0)
+        return points * (1 - self.link_density()) * (LOWERED if self.in_furniture else 1)
 
     def link_density(self) -> float:
         return self.links / self.text if self.text else 0.0
 
 
-def _is_furniture(attributes: str) -> bool:
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name in (
-                "class", "id", "role") and FURNITURE.search(value):
-            return True
-    return False
+@dataclass
+class Block:
+    holder: Element
+    text: str
+    linked: int
+    links: int
 
+    def points(self) -> float:
+        size = len(self.text)
+        return 1 + self.text.count(",") + min(size / 100, 3) if size >= SHORT_BLOCK else size / SHORT_BLOCK
 
-def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The root element and the blocks of text in page order, each with the element that holds it."""
-    root = here = Element("html", None, False)
-    blocks: list[tuple[Element, str]] = []
+
+def _read_attributes(element: Element, attributes: str) -> None:
+    """Drop a hidden element, and note the words that mark furniture."""
+    by_id_only, is_section = True, element.tag == "section"
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
+            element.dropped = True
+        elif name in ("class", "id", "role"):
+            is_section = is_section or name == "class" and "section" in value.split()
+            if FURNITURE.search(value):
+                element.furniture = True
+                element.comments = element.comments or COMMENTS.search(value) is not None
+                by_id_only = by_id_only and name == "id"
+    element.outline = element.tag in HEADINGS or is_section and by_id_only
+
+
+def _parse(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements, the root first and each before those in it, and the blocks of text in page order."""
+    here = Element("html", None, False)
+    elements = [here]
+    blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
     in_link = False
     at = 0
@@ -93,9 +134,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         nonlocal in_link
         text = SPACE.sub(" ", "".join(p for p, _ in pieces)).strip()
         if text and not here.dropped:
-            blocks.append((here, text))
             linked = min(len(text), len(SPACE.sub(" ", "".join(p for p, link in pieces if link)).strip()))
-            _give_points(here, text, linked, sum(1 for p, link in pieces if link and p.strip()))
+            blocks.append(Block(here, text, linked, sum(1 for p, link in pieces if link and p.strip())))
         pieces.clear()
         in_link = False
 
@@ -138,8 +178,12 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                 here = here.parent
         if tag in VOID or tag in ("html", "body"):
             continue
-        child = Element(tag, here, here.dropped or tag in DROPPED or _is_furniture(match[3]), here.depth + 1)
+        child = Element(tag, here, here.dropped or tag in DROPPED, here.depth + 1,
+                        in_article=here.in_article or here.tag == "article")
+        if match[3] and not child.dropped:
+            _read_attributes(child, match[3])
         here.children.append(child)
+        elements.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -149,22 +193,65 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         leave_head()
     pieces.append((unescape(html[at:]), in_link))
     end_block()
-    return root, blocks
+    return elements, blocks
 
 
-def _give_points(holder: Element, text: str, linked: int, links: int) -> None:
-    """Pass a paragraph's points up: all to the element around it, half to the next, and less further up."""
-    points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= SHORT_BLOCK else len(text) / SHORT_BLOCK
-    level, element = 0, holder if holder.tag not in ("p", "pre", "blockquote") else holder.parent or holder
-    while element is not None:
-        element.points += points / (1, 2, 6, 9)[min(level, 3)]
-        level, element = level + 1, element.parent
-    element = holder
-    while element is not None:
-        element.text += len(text)
-        element.links += linked
-        element.link_count += links
-        element = element.parent
+def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Clear the mark of elements around the page's article or most of its text.
+
+    Articles under more marks than others are comments or teasers.
+    """
+    for block in blocks:
+        block.holder.held += block.points()
+    for element in reversed(elements[1:]):
+        element.held *= LOWERED if element.comments else 1
+        element.parent.held += element.held
+        if element.tag in ("article", "main") and element.held or element.holds_article:
+            element.parent.holds_article = True
+    for element in elements:
+        if element.furniture and 2 * element.held > elements[0].held:
+            element.furniture = False
+    for tag in ("article", "main"):
+        marked: list[list[Element]] = []
+        for element in elements:
+            if element.tag == tag and element.held:
+                around: Element | None = element
+                marks = []
+                while around is not None:
+                    if around.furniture:
+                        marks.append(around)
+                    around = around.parent
+                marked.append(marks)
+        least = min(map(len, marked), default=0)
+        for marks in marked:
+            if len(marks) == least and not any(e.comments for e in marks):
+                for element in marks:
+                    element.furniture = False
+    for element in elements:
+        element.in_furniture = element.furniture or element.parent is not None and element.parent.in_furniture
+
+
+def _give_points(elements: list[Element], blocks: list[Block]) -> None:
+    """Pass a paragraph's points up: all to the element around it, half to the next, and less further up.
+
+    Furniture gives nothing to the elements around it.
+    """
+    for block in blocks:
+        holder, points = block.holder, block.points()
+        holder.text += len(block.text)
+        holder.links += block.linked
+        holder.link_count += block.links
+        level, element = 0, holder
+        if holder.tag in ("p", "pre", "blockquote") and not holder.furniture:
+            element = holder.parent or holder
+        while element is not None:
+            element.points += points / (1, 2, 6, 9)[min(level, 3)]
+            level, element = level + 1, None if element.furniture else element.parent
+    for element in reversed(elements[1:]):
+        if not element.furniture:
+            element.parent.text += element.text
+            element.parent.links += element.links
+            element.parent.link_count += element.link_count
 
 
 def main_text(html: str) -> str:
@@ -173,8 +260,12 @@ def main_text(html: str) -> str:
     White space within a block becomes one space. Lists that are mostly
     links count as menus.
     """
-    root, blocks = _parse(html)
-    best, waiting = root, [root]
+    elements, blocks = _parse(html)
+    if any(e.furniture for e in elements):
+        _settle_furniture(elements, blocks)
+    _give_points(elements, blocks)
+    has_article = any(e.tag == "article" and e.text and not e.in_furniture for e in elements)
+    best, waiting = elements[0], [elements[0]]
     while waiting:
         element = waiting.pop()
         if not element.dropped:
@@ -189,7 +280,13 @@ def main_text(html: str) -> str:
     kept = {id(best)}
     if best.parent is not None:
         least = max(10.0, SIBLING_SHARE * best.score())
-        kept |= {id(e) for e in best.parent.children if not e.dropped and e.score() >= least}
+        kept |= {id(e) for e in best.parent.children if not e.dropped and not e.furniture and e.score() >= least}
+
+    def is_part(element: Element) -> bool:
+        """Whether an element marked as furniture is part of the article around it: its outline, or much text."""
+        if element.holds_article or has_article and not element.in_article:
+            return False
+        return element.outline or element.in_article and not element.comments and element.score() >= LEAST_SCORE
 
     def belongs(element: Element) -> bool:
         inside = False
@@ -197,10 +294,12 @@ def main_text(html: str) -> str:
             if element.tag in LISTS and element.link_count >= 3 and element.link_density() > 0.6:
                 return False
             inside = inside or id(element) in kept
+            if not inside and element.furniture and not is_part(element):
+                return False
             element = element.parent
         return inside
 
-    return "\n".join(text for element, text in blocks if belongs(element))
+    return "\n".join(block.text for block in blocks if belongs(block.holder))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

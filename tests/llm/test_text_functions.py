@@ -120,6 +120,26 @@ def test_main_text_reads_stray_quotes_in_tags_as_browsers_do(tag):
     assert main_text.main_text("<p>See <a title='x>this</a> page.") == "See this page."
 
 
+LONG = "A paragraph, with commas, that is long enough to count as text of the article."
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>{0}</article><div class=sidebar>Latest news</div></div>", "{0}"),
+    ("<div class='sidebar-left page'><div><p>{0}<p>{0}</div><div class=sidebar>Latest news</div></div><div>Imprint</div>", "{0}\n{0}"),
+    ("<div class='widget page'><article class='header post'><p>{0}</article></div><div class=comments><article><p>{0} No!</article></div>",
+     "{0}"),
+    ("<article><p>{0}<section id=related-work><h2 id=search-and-replies>Search</h2><p>{0}</section><div class=share>Share</div></article>",
+     "{0}\nSearch\n{0}"),
+    ("<article><p>{0}<section id=comments><article><p>{0} No!</article></section></article>", "{0}"),
+    ("<div id=text><p>{0}</div><div id=comments><div class=comment><p>" + "{0}<p>" * 8 + "</div></div>", "{0}"),
+    ("<main><p>{0}<p>{0}<div id=comments class=comments-area>" + "<p>{0}" * 8 + "</div></main>", "{0}\n{0}"),
+    ("<article><p>{0}<div class=related-work><p>{0}<p>{0}<p>{0}</div><div class=newsletter><p>{0}</div></article>", "{0}\n{0}\n{0}\n{0}"),
+    ("<p>{0}<div hidden><p>{0}</div>", "{0}"),
+])
+def test_main_text_takes_furniture_words_as_hints(page, text):
+    assert main_text.main_text(page.format(LONG)) == text.format(LONG)
+
+
 def test_toxicity_model_separates_texts_it_has_not_seen():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
