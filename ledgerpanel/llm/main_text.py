@@ -3,7 +3,8 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, less the further up they are. An element's points are discounted
 by the share of its text that is links. The best element is the main
-container; siblings that look like it are kept with it.
+container; siblings that look like it are kept with it. On pages without an
+article or main element, so is the text beside it that is not mostly links.
 
 Words such as "sidebar" in a class or id are a hint only: they lower an
 element's score and leave it out of the main container, unless it holds the
@@ -58,6 +59,8 @@ SHORT_BLOCK = 25
 #: Elements nested deeper than this stay beside each other, as in browsers; broken pages can open thousands.
 MAX_DEPTH = 512
 SIBLING_SHARE = 0.2
+#: Text beside the main container can have links in this share of it.
+SIBLING_LINKS = 1 / 3
 SEMANTIC_BONUS = 25.0
 #: Weight of furniture beside other elements, and of comments in the page's text.
 LOWERED = 0.1
@@ -73,6 +76,8 @@ class Element:
     depth: int = 0
     furniture: bool = False
     comments: bool = False
+    #: Only the id marks it as furniture.
+    by_id: bool = False
     #: A heading, or a section that only its id marks: part of the article if it lies there.
     outline: bool = False
     in_article: bool = False
@@ -118,6 +123,7 @@ def _read_attributes(element: Element, attributes: str) -> None:
                 element.furniture = True
                 element.comments = element.comments or COMMENTS.search(value) is not None
                 by_id_only = by_id_only and name == "id"
+    element.by_id = by_id_only
     element.outline = element.tag in HEADINGS or is_section and by_id_only
 
 
@@ -254,6 +260,23 @@ def _give_points(elements: list[Element], blocks: list[Block]) -> None:
             element.parent.link_count += element.link_count
 
 
+def _text_beside(container: Element) -> list[Element]:
+    """Siblings with few links, from the first to the last that has more than a label."""
+    siblings, last = [], 0
+    for e in container.parent.children:
+        if e is not container:
+            named = e.by_id and e.outline and (e.tag in HEADINGS or e.tag == container.tag and not e.comments)
+            if e.dropped or not e.text or e.furniture and not named or e.link_density() > SIBLING_LINKS:
+                continue
+        if e is container or e.text >= SHORT_BLOCK or e.tag == "p" or e.tag in HEADINGS or any(
+                c.text and (c.tag == "p" or c.tag in HEADINGS) for c in e.children):
+            siblings.append(e)
+            last = len(siblings)
+        elif siblings:
+            siblings.append(e)
+    return siblings[:last]
+
+
 def main_text(html: str) -> str:
     """The blocks of the main container and of its like siblings, one per line; empty if the page has no text.
 
@@ -277,11 +300,19 @@ def main_text(html: str) -> str:
         if around.tag in ("article", "main"):
             best = around
         around = around.parent
+    is_marked_up = best.tag in ("article", "main")
     kept = {id(best)}
     if best.parent is not None:
         least = max(10.0, SIBLING_SHARE * best.score())
         kept |= {id(e) for e in best.parent.children if not e.dropped and not e.furniture and e.score() >= least}
 
+    frame = best
+    while not is_marked_up and frame.parent is not None:
+        kept |= {id(e) for e in _text_beside(frame) if e is not frame}
+        if frame.parent.text > frame.text:
+            break
+        frame = frame.parent  # it only wraps the container
+
     def is_part(element: Element) -> bool:
         """Whether an element marked as furniture is part of the article around it: its outline, or much text."""
         if element.holds_article or has_article and not element.in_article:
@@ -299,7 +330,12 @@ def main_text(html: str) -> str:
             element = element.parent
         return inside
 
-    return "\n".join(block.text for block in blocks if belongs(block.holder))
+    def is_beside(block: Block) -> bool:
+        """Whether a block stands beside the main container with no element of its own, and is no label or menu."""
+        return (not is_marked_up and block.holder is frame.parent and len(block.text) >= SHORT_BLOCK
+                and block.linked <= SIBLING_LINKS * len(block.text))
+
+    return "\n".join(block.text for block in blocks if belongs(block.holder) or is_beside(block))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

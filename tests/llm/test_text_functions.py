@@ -140,6 +140,20 @@ def test_main_text_takes_furniture_words_as_hints(page, text):
     assert main_text.main_text(page.format(LONG)) == text.format(LONG)
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<h1>Title</h1><p>A lead.</p><div class=text><p>{0}<p>{0}<p>{0}</div><p>The end.</p>", "Title\nA lead.\n{0}\n{0}\n{0}\nThe end."),
+    ("<div><a href=1>Home</a> <a href=2>News</a></div><p>A lead.</p><div><div class=text><p>{0}<p>{0}</div></div><p><a href=3>Next page</a></p>",
+     "A lead.\n{0}\n{0}"),
+    ("<div class=text><p>{0}<p>{0}</div><div><h2 id=search>Search</h2><p>It is short.</div><div class=comments><p>{0}</div>",
+     "{0}\n{0}\nSearch\nIt is short."),
+    ("Text with no element of its own.<div class=text><p>{0}<p>{0}</div><h2 id=related-work>Related work</h2><p>None.",
+     "Text with no element of its own.\n{0}\n{0}\nRelated work\nNone."),
+    ("<section><p>{0}<p>{0}</section><section id=related-work><p>{0}</section><section id=comments><p>No!</section>", "{0}\n{0}\n{0}"),
+])
+def test_main_text_keeps_the_text_beside_the_main_container(page, text):
+    assert main_text.main_text(page.format(LONG)) == text.format(LONG)
+
+
 def test_toxicity_model_separates_texts_it_has_not_seen():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
