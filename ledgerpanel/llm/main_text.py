@@ -68,7 +68,7 @@ LOWERED = 0.1
 LEAST_SCORE = 1.0
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Element:
     tag: str
     parent: Element | None
@@ -98,7 +98,7 @@ class Element:
         return self.links / self.text if self.text else 0.0
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
 class Block:
     holder: Element
     text: str
@@ -261,27 +261,51 @@ def _give_points(elements: list[Element], blocks: list[Block]) -> None:
 
 
 def _text_beside(container: Element) -> list[Element]:
-    """Siblings with few links, from the first to the last that has more than a label."""
-    siblings, last = [], 0
+    """Siblings with few links, from the first to the last that has more than a label.
+
+    A list of links after the container counts if a heading or paragraph leads to it.
+    """
+    siblings: list[Element] = []
+    last, passed, leads = 0, False, False
     for e in container.parent.children:
-        if e is not container:
-            named = e.by_id and e.outline and (e.tag in HEADINGS or e.tag == container.tag and not e.comments)
-            if e.dropped or not e.text or e.furniture and not named or e.link_density() > SIBLING_LINKS:
-                continue
-        if e is container or e.text >= SHORT_BLOCK or e.tag == "p" or e.tag in HEADINGS or any(
-                c.text and (c.tag == "p" or c.tag in HEADINGS) for c in e.children):
-            siblings.append(e)
-            last = len(siblings)
-        elif siblings:
+        if e.dropped or not e.text:
+            continue
+        named = e.by_id and e.outline and (e.tag in HEADINGS or e.tag == container.tag and not e.comments)
+        passed = passed or e is container
+        few_links = e.link_density() <= SIBLING_LINKS or passed and leads and e.tag in LISTS
+        if e is not container and (e.furniture and not named or not few_links):
+            leads = False
+            continue
+        leads = e.tag == "p" or e.tag in HEADINGS
+        is_text = leads or e is container or e.text >= SHORT_BLOCK or e.tag in LISTS or any(
+            c.text and (c.tag == "p" or c.tag in HEADINGS) for c in e.children)
+        if siblings or is_text:
             siblings.append(e)
+            last = len(siblings) if is_text else last
     return siblings[:last]
 
 
+def _without_menus(found: list[tuple[Block, Element | None]]) -> list[tuple[Block, Element | None]]:
+    """Leave out lists of links that are neither between paragraphs nor right after a heading or paragraph."""
+    paragraphs = [links is None and block.linked <= SIBLING_LINKS * len(block.text) and (
+        block.holder.tag == "p" or len(block.text) >= SHORT_BLOCK) for block, links in found]
+    first = paragraphs.index(True) if any(paragraphs) else len(found)
+    last = len(found) - 1 - paragraphs[::-1].index(True) if any(paragraphs) else -1
+    stays: dict[int, bool] = {}
+    for at, (block, links) in enumerate(found):
+        if links is not None and id(links) not in stays:
+            before, in_list = found[at - 1] if at else (None, None)
+            stays[id(links)] = first < at < last or before is not None and in_list is None and (
+                paragraphs[at - 1] or before.holder.tag in HEADINGS)
+    return [(block, links) for block, links in found if links is None or stays[id(links)]]
+
+
 def main_text(html: str) -> str:
     """The blocks of the main container and of its like siblings, one per line; empty if the page has no text.
 
     White space within a block becomes one space. Lists that are mostly
-    links count as menus.
+    links count as menus, unless they stand between the paragraphs or follow
+    a heading or paragraph.
     """
     elements, blocks = _parse(html)
     if any(e.furniture for e in elements):
@@ -319,23 +343,28 @@ def main_text(html: str) -> str:
             return False
         return element.outline or element.in_article and not element.comments and element.score() >= LEAST_SCORE
 
-    def belongs(element: Element) -> bool:
-        inside = False
+    def place(element: Element | None) -> tuple[bool, Element | None]:
+        """Whether an element is in the text, and the outermost list around it that is mostly links."""
+        links = None
         while element is not None:
             if element.tag in LISTS and element.link_count >= 3 and element.link_density() > 0.6:
-                return False
-            inside = inside or id(element) in kept
-            if not inside and element.furniture and not is_part(element):
-                return False
+                links = element
+            if id(element) in kept:
+                return True, links
+            if element.furniture and not is_part(element):
+                break
             element = element.parent
-        return inside
+        return False, None
 
     def is_beside(block: Block) -> bool:
         """Whether a block stands beside the main container with no element of its own, and is no label or menu."""
         return (not is_marked_up and block.holder is frame.parent and len(block.text) >= SHORT_BLOCK
                 and block.linked <= SIBLING_LINKS * len(block.text))
 
-    return "\n".join(block.text for block in blocks if belongs(block.holder) or is_beside(block))
+    found = [(block, links) for block in blocks for inside, links in [place(block.holder)] if inside or is_beside(block)]
+    if any(links for _, links in found):
+        found = _without_menus(found)
+    return "\n".join(block.text for block, _ in found)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

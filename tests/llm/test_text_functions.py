@@ -154,6 +154,22 @@ def test_main_text_keeps_the_text_beside_the_main_container(page, text):
     assert main_text.main_text(page.format(LONG)) == text.format(LONG)
 
 
+LINKS = "<li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a>"
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><ul>{1}</ul><p>{0}<h2>Sources</h2><ul>{1}</ul></article>", "{0}\nSources\nOne\nTwo\nThree"),
+    ("<article><p>{0}<table><tr><td><a href=1>One</a><td><a href=2>Two</a><td><a href=3>Three</a></table><p>{0}</article>",
+     "{0}\nOne\nTwo\nThree\n{0}"),
+    ("<article><p>{0}<ul>{1}</ul><ul>{1}</ul></article>", "{0}\nOne\nTwo\nThree"),
+    ("<ul>{1}</ul><div class=text><p>{0}<p>{0}</div><h2>Sources</h2><ol>{1}</ol><div><ul>{1}</ul></div>",
+     "{0}\n{0}\nSources\nOne\nTwo\nThree"),
+    ("<ul>{1}</ul>", ""),
+])
+def test_main_text_tells_lists_of_links_from_menus(page, text):
+    assert main_text.main_text(page.format(LONG, LINKS)) == text.format(LONG)
+
+
 def test_toxicity_model_separates_texts_it_has_not_seen():
     rng = np.random.default_rng(2)
     words = [f"w{i}" for i in range(300)]
