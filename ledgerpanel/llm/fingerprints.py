@@ -3,11 +3,14 @@
 A rolling hash over the last eight bytes ends a piece wherever its low bits
 are all ones, so the pieces depend on the text near their ends only and an
 edit changes the pieces it touches. Each piece becomes one of 64 letters.
+Pieces shorter than half the block size are joined to the next, so that the
+letters of repetitive texts, which can have far more ends, cover all of them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +21,8 @@ from pyspark.sql import functions as F
 from ledgerpanel.llm.common import arrow_schema, id_and_text, read_documents, record_batches, stored
 
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-#: The block size is the power of two that gives a text about half this many pieces, up to all of them.
+#: The block size is the power of two that gives a text half this many blocks up to all of them.
 PIECES = 64
-#: Repetitive texts can have more; the last piece then takes the rest of the text.
-MAX_PIECES = 128
 #: Signatures without a common run of this many letters are unrelated.
 COMMON_RUN = 3
 _STEP = 0x01000193
@@ -45,7 +46,8 @@ def fingerprint(text: str) -> str:
     rolling ^= rolling >> np.uint32(13)
     level = (max(0, len(data) - 1) // PIECES).bit_length()
     ends = _ends(rolling, level)
-    return f"{level}:{_signature(rolling, ends)}:{_signature(rolling, ends[(rolling[ends] & _mask(level + 1)) == _mask(level + 1)])}"
+    coarser = ends[(rolling[ends] & _mask(level + 1)) == _mask(level + 1)]
+    return f"{level}:{_signature(rolling, ends, level)}:{_signature(rolling, coarser, level + 1)}"
 
 
 def _mask(level: int) -> np.uint32:
@@ -56,10 +58,14 @@ def _ends(rolling: np.ndarray, level: int) -> np.ndarray:
     return np.flatnonzero((rolling & _mask(level)) == _mask(level))
 
 
-def _signature(rolling: np.ndarray, ends: np.ndarray) -> str:
+def _signature(rolling: np.ndarray, ends: np.ndarray, level: int) -> str:
     """One letter for each piece, from the sum of its window hashes."""
-    starts = np.concatenate(([0], ends[:MAX_PIECES - 1] + 1))
-    sums = np.add.reduceat(rolling, starts[starts < len(rolling)], dtype=np.uint32)
+    least, after = max(1, (1 << level) // 2), (ends + 1).tolist()
+    starts, at = [0], bisect_left(after, least)
+    while at < len(after) and after[at] < len(rolling):
+        starts.append(after[at])
+        at = bisect_left(after, after[at] + least, at + 1)
+    sums = np.add.reduceat(rolling, starts, dtype=np.uint32)
     return ALPHABET[(sums * np.uint32(0x9E3779B1)) >> np.uint32(26)].tobytes().decode()
 
 

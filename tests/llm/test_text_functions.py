@@ -78,6 +78,18 @@ def test_fingerprints_follow_edits_and_tell_other_texts_apart():
     assert fingerprints.fingerprint("") == "0::" and fingerprints.likeness("0::", prints[0]) == 0.0
 
 
+def test_fingerprints_cover_all_of_a_repetitive_text():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        words = ["".join(rng.choice(list("abcdefgh"), 4)) for _ in range(4)]
+        text = " ".join(rng.choice(words[:3], 1500))
+        edited = text[:5000] + (words[3] + " ") * 500
+        own, after = fingerprints.fingerprint(text), fingerprints.fingerprint(edited)
+        if len(own) > fingerprints.PIECES:  # texts without ends have a single letter, which can agree by chance
+            assert fingerprints.likeness(own, after) < 0.95
+        assert all(len(s) <= 2 * fingerprints.PIECES + 1 for s in own.split(":")[1:])
+
+
 def test_simhash_counts_repeats_and_has_zero_for_no_words():
     assert near_dedup.simhash(b" \t\n") == 0
     assert near_dedup.simhash(b"One  two") == near_dedup.simhash(b"one two")
