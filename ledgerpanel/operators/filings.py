@@ -189,6 +189,11 @@ def filing_quarter(filed: Column | str = "filed") -> Column:
     return F.concat(F.year(d).cast("string"), F.lit("Q"), F.quarter(d).cast("string"))
 
 
+def usable_numbers(num: DataFrame) -> DataFrame:
+    """Values of the main registrant in US dollars, the only ones that can become statement facts."""
+    return parent_usd(num).where(F.col("value").isNotNull())
+
+
 def statement_facts(sub: DataFrame, pre: DataFrame, tag: DataFrame, num: DataFrame, forms: list[str] = MAIN_FORMS) -> DataFrame:
     """Facts of 10-K and 10-Q filings that pass the filing filters, one row per statement line.
 
@@ -200,8 +205,7 @@ def statement_facts(sub: DataFrame, pre: DataFrame, tag: DataFrame, num: DataFra
     subs = sub.where(F.col("form").isin(forms)).select("adsh", "cik", "form", "fy", "fp", "filed", "period")
     lines = pre.where(F.col("inpth") == 0).select("adsh", "tag", "version", "stmt", "report", "line", "negating")
     official = tag.where(F.col("custom") == 0).select("tag", "version").distinct()
-    facts = num.where(F.col("coreg").isNull() & (F.col("uom") == "USD") & F.col("value").isNotNull())
-    facts = facts.join(official, ["tag", "version"], "left_semi")
+    facts = usable_numbers(num).join(official, ["tag", "version"], "left_semi")
     facts = facts.join(subs, "adsh", "inner").where(F.col("ddate") == F.col("period"))
     facts = facts.join(lines, ["adsh", "tag", "version"], "inner")
     return facts.select(*FACT_COLUMNS).distinct()

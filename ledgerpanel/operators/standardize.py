@@ -252,6 +252,11 @@ class StatementSpec:
     details: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
 
+    @property
+    def reads(self) -> list[str]:
+        """The statements whose facts it needs: closing cash may stand on the balance sheet."""
+        return ["BS", "CF"] if self.stmt == "CF" else [self.stmt]
+
 
 def _tags(rules) -> list[str]:
     """Every column a rule set reads or writes; the pivot creates one column per name."""

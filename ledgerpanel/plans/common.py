@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpanel.session import work_dir
-from ledgerpanel.sources.tables import Tables
+from ledgerpanel.sources.sinks import file_system
+from ledgerpanel.sources.tables import Tables, table_path
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -25,6 +26,17 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, f"{digest}/{name}")
 
 
+def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short digest of the files of some landed tables: their names, sizes and times of change."""
+    digest = hashlib.sha1()
+    for name in names:
+        fs, path, _ = file_system(spark, table_path(data_dir, name))
+        statuses = fs.listStatus(path) if fs.exists(path) else []
+        for line in sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in statuses):
+            digest.update(f"{name} {line}\n".encode())
+    return digest.hexdigest()[:12]
+
+
 def cached(df: DataFrame) -> DataFrame:
     """Persist a frame that several later steps reuse (memory, spilling to disk)."""
     from pyspark import StorageLevel

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.functions.scalars import parse_yyyymmdd
 from ledgerpanel.operators import filings as ops
-from ledgerpanel.plans.common import output_path, tables
+from ledgerpanel.plans.common import input_version, output_path, tables
 from ledgerpanel.sources import fact_store, sinks
+from ledgerpanel.sources.files import DUMP_KINDS
+from ledgerpanel.sources.sinks import path_exists
+from ledgerpanel.streaming import ingest
 
 _FACTS_LOCK = threading.Lock()
 
@@ -72,80 +75,75 @@ def spread_closing_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.spread_closing_cash(tables(spark, data_dir).filing_num)
 
 
-def combine_statement_sets(spark: SparkSession, store: str, target: str) -> DataFrame:
-    """Combine the stored quarters into one fact set per statement.
+def load_statement_facts(spark: SparkSession, store: str, stmts: list[str], quarters: list[str] | None = None) -> DataFrame:
+    """The stored facts of some statements, all quarters as one set or only some filing quarters.
 
-    One write partitioned by statement produces every set; it lands as a new
-    committed segment, so readers see either the previous sets or the new ones.
+    ``stmt`` and the filing quarter are partition columns of the store, so
+    the filters skip whole folders before any file is opened.
     """
-    stored = fact_store.read_facts(spark, store).drop("filed_quarter")
-    sinks.write_table(stored.hint("rebalance", "stmt"), target, mode="overwrite", partition_by=["stmt"])
-    return sinks.read_table(spark, target)
+    facts = fact_store.read_facts(spark, store).where(F.col("stmt").isin(stmts))
+    if quarters:
+        facts = facts.where(F.col("filed_quarter").isin(quarters))
+    return facts.select(*ops.FACT_COLUMNS)
 
 
 def ingest_filing_facts(spark: SparkSession, data_dir: str, quarters: list[str] | None = None) -> DataFrame:
-    """Load filing dumps, keep 10-K and 10-Q facts passing the filters, store them per statement.
+    """Load filing tables, keep 10-K and 10-Q facts passing the filters, store them by statement and filing quarter.
 
     ``quarters`` (``YYYYQn`` filing quarters) limits a re-run to those
-    quarters and replaces all their stored facts.
+    quarters: it writes and replaces their stored facts and no others.
     """
     t = tables(spark, data_dir)
     sub = t.filing_sub
     if quarters:
         sub = sub.where(ops.filing_quarter("filed").isin(quarters))
     facts = ops.statement_facts(sub, t.filing_pre, t.filing_tag, t.filing_num)
-    store = output_path(spark, data_dir, "facts/by_quarter")
+    store = output_path(spark, data_dir, "facts/versioned")
     fact_store.write_facts(facts, store, quarters)
-    combined = combine_statement_sets(spark, store, output_path(spark, data_dir, "facts/by_statement"))
-    return combined.select(*ops.FACT_COLUMNS)
+    return fact_store.read_facts(spark, store).select(*ops.FACT_COLUMNS)
 
 
-def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement facts as a written table by statement: built once, then read by every job that reuses them.
+def stored_facts(spark: SparkSession, data_dir: str, stmts: list[str]) -> DataFrame:
+    """The facts of some statements from a store that is built once and then read by every job that reuses it.
 
-    Filters on ``stmt`` skip the other statements' folders. The copy belongs
-    to the running application, so a new run rebuilds it.
+    New input files, or files with new contents, lead to a new store.
     """
-    path = output_path(spark, data_dir, f"facts-{spark.sparkContext.applicationId}")
+    version = input_version(spark, data_dir, ["filing_sub", "filing_pre", "filing_tag", "filing_num"])
+    path = output_path(spark, data_dir, f"facts/of-{version}")
     with _FACTS_LOCK:  # jobs may run in parallel threads
-        try:
-            return sinks.read_table(spark, path)
-        except FileNotFoundError:
+        if not path_exists(spark, f"{path}/manifests"):
             t = tables(spark, data_dir)
-            facts = ops.statement_facts(t.filing_sub, t.filing_pre, t.filing_tag, t.filing_num)
-            sinks.write_table(facts.hint("rebalance", "stmt"), path, partition_by=["stmt"])
-            return sinks.read_table(spark, path, schema=facts.schema)
+            fact_store.write_facts(ops.statement_facts(t.filing_sub, t.filing_pre, t.filing_tag, t.filing_num), path)
+    return load_statement_facts(spark, path, stmts)
 
 
-def load_statement_facts(spark: SparkSession, store: str, stmt: str, quarters: list[str] | None = None,
-                         forms: list[str] | None = None) -> DataFrame:
-    """One statement's stored facts, optionally for some filing quarters and forms.
+def stream_ingest_filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest as file streams over all four landed tables, in whatever order their files arrive.
 
-    ``stmt`` and ``quarters`` are partition columns of the store, so the
-    filters prune whole folders before any file is opened.
+    Produces the same stored statement facts as :func:`ingest_filing_facts`;
+    running it again processes only files that arrived since, and the facts
+    that waited for them.
     """
-    df = fact_store.read_facts(spark, store).where(F.col("stmt") == stmt)
-    if quarters:
-        df = df.where(F.col("filed_quarter").isin(quarters))
-    if forms:
-        df = df.where(F.col("form").isin(forms))
-    return df.select(*ops.FACT_COLUMNS)
+    sources = {table: f"{data_dir.rstrip('/')}/{table}*.parquet" for table in DUMP_KINDS.values()}
+    return _streamed(spark, sources, output_path(spark, data_dir, "streamed"), dumps=False)
 
 
-def stream_ingest_filing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest as a file stream: landed fact files are processed once, quarter by quarter.
+def ingest_dump_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts of quarterly folders with tab-separated sub, num, pre and tag files, new files included.
 
-    Produces the same stored statement facts as :func:`ingest_filing_facts`;
-    running it again processes only files that arrived since.
+    Lines that cannot be read are set aside with their file and the reason,
+    see :func:`damaged_dump_lines`.
     """
-    from ledgerpanel.streaming.ingest import start_ingest
+    return _streamed(spark, ingest.dump_sources(folder), output_path(spark, folder, "dumps"), dumps=True)
 
-    t = tables(spark, data_dir)
-    store = output_path(spark, data_dir, "stream/facts")
-    query = start_ingest(spark, f"{data_dir.rstrip('/')}/filing_num*.parquet", t.filing_sub, t.filing_pre, t.filing_tag,
-                         store, output_path(spark, data_dir, "stream/landed"), output_path(spark, data_dir, "stream/checkpoint"))
-    query.awaitTermination()
-    return fact_store.read_facts(spark, store).select(*ops.FACT_COLUMNS)
+
+def damaged_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, line, reason, kind`` of the lines that :func:`ingest_dump_folders` set aside."""
+    return ingest.open_store(spark, output_path(spark, folder, "dumps") + "/store").read("damaged")
+
+
+def _streamed(spark: SparkSession, sources: dict[str, str], path: str, dumps: bool) -> DataFrame:
+    return ingest.ingest(spark, sources, f"{path}/store", f"{path}/checkpoints", dumps).read("facts").select(*ops.FACT_COLUMNS)
 
 
 # ---- as-reported wide statements -----------------------------------------------------------------

@@ -15,7 +15,7 @@ def standardize_statement(spark: SparkSession, data_dir: str, stmt: str) -> Data
     """Standardize one statement and store its result, rule counts and validation overview."""
     spec = ops.SPECS[stmt]
     t = tables(spark, data_dir)
-    result = ops.standardize(stored_facts(spark, data_dir), t.filing_sub, spec)
+    result = ops.standardize(stored_facts(spark, data_dir, spec.reads), t.filing_sub, spec)
     base = output_path(spark, data_dir, f"standardized/{stmt}")
     stored = sinks.write_and_read(result, base + "/result")
     counts = stored.select(F.explode("rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("firings"))
@@ -48,9 +48,8 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     t = tables(spark, data_dir)
-    facts = stored_facts(spark, data_dir)
     for stmt, spec in ops.SPECS.items():
-        res = ops.standardize(facts, t.filing_sub, spec).select("adsh", "qtrs", "rules").persist()
+        res = ops.standardize(stored_facts(spark, data_dir, spec.reads), t.filing_sub, spec).select("adsh", "qtrs", "rules").persist()
         n = res.select(F.count(F.lit(1))).scalar()
         per_rule = res.select(F.explode("rules").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(per_rule.select(F.lit(stmt).alias("stmt"), F.lit("rule").alias("view"), "key", "rows", (F.col("rows") / n).alias("share")))

@@ -1,49 +1,38 @@
-"""The stored statement facts: one folder per statement and filing quarter."""
+"""The stored statement facts: one partition for each statement and filing quarter."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerpanel.operators.filings import FACT_COLUMNS, filing_quarter
-from ledgerpanel.sources.sinks import path_exists
+from ledgerpanel.sources.versioned import VersionedStore
 
 FACT_SCHEMA = (
     "adsh string, cik bigint, form string, fy int, fp string, filed int, report int, line int, tag string, "
     "version string, ddate int, qtrs int, uom string, value double, negating int, stmt string, filed_quarter string"
 )
+FACT_KEYS = ["stmt", "filed_quarter"]
 
 
-def write_facts(facts: DataFrame, store: str, quarters: list[str] | None = None) -> None:
-    """Replace the stored facts of ``quarters`` (all quarters if None) with ``facts``.
+def _store(spark: SparkSession, path: str) -> VersionedStore:
+    return VersionedStore(spark, path, {"facts": FACT_SCHEMA}, {"facts": FACT_KEYS})
 
-    Dynamic partition overwrite replaces exactly the (statement, quarter)
-    partitions that receive rows, each moved into place whole at commit. A
-    partition that the new facts leave empty must lose its old rows too, so
-    every stored partition in range also receives one marker row without a
-    filing number, which :func:`read_facts` leaves out. A rebalance splits
-    large partitions over several tasks.
+
+def fact_partitions(store: VersionedStore, quarters: list[str] | None) -> list[str]:
+    """The names of the stored partitions of these filing quarters, of all if None."""
+    names = store.partitions("facts")
+    return [n for n in names if quarters is None or n.rpartition("=")[2] in quarters]
+
+
+def write_facts(facts: DataFrame, path: str, quarters: list[str] | None = None) -> None:
+    """Replace the stored facts of ``quarters`` (all quarters if None) with ``facts``, in one step.
+
+    Only these quarters are written. A statement that a quarter no longer has goes.
     """
-    spark = facts.sparkSession
-    rows = facts.withColumn("filed_quarter", filing_quarter("filed"))
-    if path_exists(spark, store):
-        # At most statements x calendar quarters rows, read from the partition folders.
-        stored = spark.read.schema(FACT_SCHEMA).parquet(store).select("stmt", "filed_quarter").distinct()
-        if quarters is not None:
-            stored = stored.where(F.col("filed_quarter").isin(quarters))
-        markers = spark.createDataFrame(stored.collect(), stored.schema)
-        rows = rows.unionByName(markers, allowMissingColumns=True)
-    (
-        rows.hint("rebalance", "stmt", "filed_quarter")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("stmt", "filed_quarter")
-        .parquet(store)
-    )
-
-
-def read_facts(spark: SparkSession, store: str) -> DataFrame:
+    store = _store(facts.sparkSession, path)
+    store.replace("facts", facts.withColumn("filed_quarter", filing_quarter("filed")), fact_partitions(store, quarters))
+
+
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The stored facts; filters on ``stmt`` and ``filed_quarter`` skip whole folders."""
-    return spark.read.schema(FACT_SCHEMA).parquet(store).where(F.col("adsh").isNotNull()).select(
-        *FACT_COLUMNS, "filed_quarter"
-    )
+    return _store(spark, path).read("facts").select(*FACT_COLUMNS, "filed_quarter")

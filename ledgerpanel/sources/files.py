@@ -7,8 +7,9 @@ come from Spark's ``_metadata`` column, so one scan reads any number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerpanel.schemas import INPUT_SCHEMAS
@@ -30,15 +31,73 @@ def read_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",
     return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes])
 
 
+#: Columns without which a row of a dump cannot be used.
+DUMP_REQUIRED = {"filing_sub": ["adsh", "filed"], "filing_num": ["adsh", "tag", "version", "ddate", "qtrs", "uom"],
+                 "filing_pre": ["adsh", "tag", "version", "stmt"], "filing_tag": ["tag", "version", "custom"]}
+
+
+def dump_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """``file, value``: the lines of text files, read as a table or as a stream."""
+    return reader.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def _unescaped(field: Column) -> Column:
+    """A text field as it was before writing: ``\\t``, ``\\n``, ``\\r``, ``\\\\`` stand for one character, ``\\e`` for an empty text."""
+    def plain(part: Column) -> Column:
+        for mark, char in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"), ("\\e", "")):
+            part = F.replace(part, F.lit(mark), F.lit(char))
+        return part
+
+    parts = F.transform(F.split(field, r"\\\\", -1), plain)
+    return F.when(F.contains(field, F.lit("\\")), F.array_join(parts, "\\")).otherwise(field)
+
+
+def parse_dump_lines(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of tab-separated dump lines, and the damaged lines as ``file, line, reason``.
+
+    Columns are found by the names in each file's own header line; the header
+    lines, one for each file, are broadcast. An empty field is null. A line
+    is damaged if its number of fields differs from the header's, a number
+    cannot be read or a required value is missing; in a file without a usable
+    header, all lines are. No damaged line affects another one.
+    """
+    schema = INPUT_SCHEMAS[table]
+    required = DUMP_REQUIRED[table]
+    fields = F.split("value", "\t", -1)
+    lines = lines.withColumn("value", F.regexp_replace("value", "\r$", "")).where("value <> ''").withColumn("fields", fields)
+    is_header = F.forall(F.array(*map(F.lit, required)), lambda name: F.array_contains("fields", name))
+    headers = lines.where(is_header).groupBy("file").agg(F.min("fields").alias("names"))
+    rows = lines.where(~is_header).join(F.broadcast(headers), "file", "left")
+
+    def field(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int")
+        return F.nullif(F.when(place > 0, F.get("fields", place - 1)), F.lit(""))
+
+    typed, faults = [], [F.when(F.col("names").isNull(), F.lit("no header line")),
+                         F.when(F.size("fields") != F.size("names"), F.lit("wrong number of fields"))]
+    for column in schema:
+        raw = field(column.name)
+        if column.dataType == StringType():
+            value = _unescaped(raw)
+        else:
+            value = raw.try_cast(column.dataType)
+            faults.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"{column.name} is not a number")))
+        if column.name in required:
+            faults.append(F.when(raw.isNull(), F.lit(f"{column.name} is missing")))
+        typed.append(value.alias(column.name))
+    checked = rows.withColumn("reason", F.coalesce(*faults))
+    return (checked.where(F.col("reason").isNull()).select(*typed, "file"),
+            checked.where(F.col("reason").isNotNull()).select("file", F.col("value").alias("line"), "reason"))
+
+
 def read_filing_dumps(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Stack one kind of tab-separated dump (sub, num, pre or tag) from every quarterly folder under ``root``.
 
-    Adds ``batch``, the quarterly folder name each row came from.
+    Adds ``batch``, the quarterly folder name each row came from. Damaged
+    lines are left out; :func:`parse_dump_lines` also returns these.
     """
-    schema = INPUT_SCHEMAS[DUMP_KINDS[kind]]
-    df = spark.read.schema(schema).option("header", True).option("sep", "\t").csv(f"{root.rstrip('/')}/*/{kind}.txt")
-    folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    return df.withColumn("batch", folder)
+    rows, _ = parse_dump_lines(dump_lines(spark.read, f"{root.rstrip('/')}/*/{kind}.txt"), DUMP_KINDS[kind])
+    return rows.withColumn("batch", F.element_at(F.split("file", "/"), -2)).drop("file")
 
 
 PRICE_FIELDS = ("Date", "Close")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 SEGMENT = re.compile(r"^g(\d{8})-(\d{13})-([0-9a-f]{12})$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that a path names, the path as an object of it, and the JVM's classes."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,13 +29,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whichever file system the path names."""
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def committed_segments(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """(generation, path) of every finished segment under a table folder."""
-    fs, hpath, jvm = _fs(spark, path)
+    fs, hpath, jvm = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
@@ -111,7 +112,7 @@ def new_version(path: str) -> str:
 
 def latest_version(spark: SparkSession, path: str, marker: str) -> str | None:
     """The newest version folder under ``path`` whose ``marker`` file exists (a finished save)."""
-    fs, hpath, jvm = _fs(spark, path)
+    fs, hpath, jvm = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     done = []

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,8 +50,25 @@ def test_ingest_rerun_of_one_quarter_keeps_other_quarters(spark, test_data_dir):
     full = filings.ingest_filing_facts(spark, data_dir)
     before = full.count()
     quarter = full.select(filings.ops.filing_quarter("filed").alias("q")).first()["q"]
+    path = filings.output_path(spark, data_dir, "facts/versioned")
+    files = set(glob.glob(f"{path}/facts/**/*.parquet", recursive=True))
     again = filings.ingest_filing_facts(spark, data_dir, quarters=[quarter])
     assert again.count() == before
+    written = set(glob.glob(f"{path}/facts/**/*.parquet", recursive=True)) - files
+    assert written and all(f"filed_quarter={quarter}/" in f for f in written)
+    only = filings.load_statement_facts(spark, path, ["BS"], [quarter])
+    assert 0 < only.count() == again.where((F.col("stmt") == "BS") & (filings.ops.filing_quarter("filed") == quarter)).count()
+
+
+def test_changed_input_files_lead_to_new_stored_facts(spark, test_data_dir, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(os.path.join(test_data_dir, "sf0.001"), folder)
+    before = filings.stored_facts(spark, folder, ["BS", "IS", "CF"]).count()
+    num = pq.read_table(os.path.join(folder, "filing_num.parquet"))
+    os.chmod(folder, 0o755)
+    os.chmod(os.path.join(folder, "filing_num.parquet"), 0o644)
+    pq.write_table(num.slice(0, num.num_rows // 2), os.path.join(folder, "filing_num.parquet"))
+    assert 0 < filings.stored_facts(spark, folder, ["BS", "IS", "CF"]).count() < before
 
 
 def test_rewriting_a_quarter_removes_statements_it_no_longer_has(spark, test_data_dir, tmp_path):
@@ -68,22 +87,25 @@ def test_rewriting_a_quarter_removes_statements_it_no_longer_has(spark, test_dat
 
 def test_running_stream_takes_in_files_that_arrive_later(spark, test_data_dir, tmp_path):
     data_dir = os.path.join(test_data_dir, "sf0.001")
-    t = tables(spark, data_dir)
     landing = tmp_path / "landing"
     landing.mkdir()
     num = pq.read_table(os.path.join(data_dir, "filing_num.parquet"))
     half = num.num_rows // 2
     pq.write_table(num.slice(0, half), landing / "filing_num_1.parquet")
+    sources = {k: os.path.join(data_dir, f"{k}*.parquet") for k in ("filing_sub", "filing_pre", "filing_tag")}
     store = str(tmp_path / "facts")
-    query = start_ingest(spark, str(landing / "filing_num*.parquet"), t.filing_sub, t.filing_pre, t.filing_tag, store,
-                         str(tmp_path / "landed"), str(tmp_path / "checkpoint"), available_now=False, interval="1 second")
+    queries = start_ingest(spark, sources | {"filing_num": str(landing / "filing_num*.parquet")}, store, str(tmp_path / "checkpoint"),
+                           interval="1 second")
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
         first = fact_store.read_facts(spark, store).count()
         pq.write_table(num.slice(half), landing / "filing_num_2.parquet")
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     whole = fact_store.read_facts(spark, store).select(*filings.ops.FACT_COLUMNS)
     assert 0 < first < whole.count()
     assert_same_rows(whole, filings.INGEST_FILING_FACTS_SQL, data_dir)
