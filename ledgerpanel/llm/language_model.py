@@ -31,8 +31,8 @@ STATES = 8
 OWN_CLASSES, SHARED_CLASSES = 4_000, 1_000
 #: Most words whose counts every worker holds, about 20 MB; the counts of all others are joined.
 HELD_WORDS = 100_000
-#: Training runs over windows of this many tokens.
-WINDOW = 64
+#: Training holds the states of this many steps, and of about this many tokens, at once.
+STEPS_HELD, TOKENS_HELD = 4_096, 400_000
 #: The states are first told apart on a sample of this many texts, then refined on all training texts.
 SAMPLE, SAMPLE_ROUNDS, FULL_ROUNDS = 1_000, 25, 2
 #: Words counted or remembered in one worker before they are handed on.
@@ -68,44 +68,66 @@ class Classes(dict):
 
 @dataclass
 class HMM:
-    """``start`` and ``inside`` are the state shares at a text's first token and at any token."""
+    """``start`` has the state shares at a text's first token."""
 
     start: np.ndarray
-    inside: np.ndarray
     moves: np.ndarray
     emits: np.ndarray  # one row per class, one column per state
 
     @staticmethod
     def from_counts(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> HMM:
         """Normalise expected counts, with a small count for all that was never seen."""
-        share = emits.sum(0) + 1
         emits = emits + 0.01 + 10 * (emits.sum(1, keepdims=True) + PSEUDO) / (emits.sum() + PSEUDO * len(emits))
-        return HMM((start + 1) / (start + 1).sum(), share / share.sum(), (moves + 1) / (moves + 1).sum(1, keepdims=True),
-                   emits / emits.sum(0))
-
-    def expect(self, windows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts (starts, moves, emissions) of windows of classes, padded with -1."""
-        steps, states = windows.shape[1], len(self.start)
-        emits = np.vstack([self.emits, np.ones(states)])  # the last row serves the padding
-        ahead = np.empty((steps, len(windows), states))
-        scale = np.empty((steps, len(windows), 1))
-        for t in range(steps):
-            now = np.where(first[:, None], self.start, self.inside) if t == 0 else ahead[t - 1] @ self.moves
-            now = now * emits[windows[:, t]]
-            scale[t] = now.sum(1, keepdims=True)
-            ahead[t] = now / scale[t]
-        back = np.ones((len(windows), states))
-        moves = np.zeros((states, states))
-        share = np.empty_like(ahead)
-        share[-1] = ahead[-1]
-        for t in range(steps - 1, 0, -1):
-            seen = emits[windows[:, t]] * back / scale[t]
-            moves += ahead[t - 1].T @ (seen * (windows[:, t, None] >= 0))
-            back = seen @ self.moves.T
-            share[t - 1] = ahead[t - 1] * back
-        at = np.where(windows.T < 0, len(self.emits), windows.T).ravel()
-        emitted = np.stack([np.bincount(at, share[:, :, s].ravel(), len(self.emits) + 1)[:-1] for s in range(states)], 1)
-        return share[0][first].sum(0), moves * self.moves, emitted
+        return HMM((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(1, keepdims=True), emits / emits.sum(0))
+
+    def expect(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts (starts, moves, emissions) of whole texts, given as classes.
+
+        All texts move forward and back together, step by step. Of very long
+        texts the forward states are kept only now and then and made anew
+        for the steps between, so memory does not grow with the length.
+        """
+        texts = sorted(texts, key=len, reverse=True)
+        states, lengths = len(self.start), np.array(list(map(len, texts)))
+        flat, first = np.concatenate(texts), np.cumsum(lengths) - lengths
+        active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
+
+        def ahead(t: int, now: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            n = active[t]
+            emitted = self.emits[flat[first[:n] + t]]
+            now = (np.broadcast_to(self.start, (n, states)) if now is None else now[:n] @ self.moves) * emitted
+            scale = now.sum(1, keepdims=True)
+            return now / scale, emitted, scale
+
+        kept: dict[int, np.ndarray | None] = {0: None}
+        now = None
+        for t in range((len(active) - 1) // STEPS_HELD * STEPS_HELD):
+            now, _, _ = ahead(t, now)
+            if (t + 1) % STEPS_HELD == 0:
+                kept[t + 1] = now
+        moves, counts = np.zeros((states, states)), np.zeros((len(self.emits), states))
+        back = np.ones((0, states))
+        for start in sorted(kept, reverse=True):
+            held, now = [], kept[start]
+            for t in range(start, min(start + STEPS_HELD, len(active))):
+                held.append(ahead(t, now))
+                now = held[-1][0]
+            shares, places = [], []
+            for t in range(start + len(held) - 1, start - 1, -1):
+                now, emitted, scale = held[t - start]
+                if len(now) > len(back):  # texts that end here
+                    back = np.concatenate([back, np.ones((len(now) - len(back), states))])
+                shares.append(now * back)
+                places.append(first[:len(now)] + t)
+                if t:
+                    seen = emitted * back / scale
+                    before = held[t - start - 1][0] if t > start else kept[start]
+                    moves += before[:len(now)].T @ seen
+                    back = seen @ self.moves.T
+            share, classes = np.concatenate(shares), flat[np.concatenate(places)]
+            for state in range(states):
+                counts[:, state] += np.bincount(classes, share[:, state], len(counts))
+        return shares[-1].sum(0), moves * self.moves, counts
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """The exact log10 probability of each text's classes, by the scaled forward recursion."""
@@ -126,17 +148,18 @@ class HMM:
         return out
 
 
-def windows_of(texts: Iterable[bytes], classes: Classes) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of the texts' classes, padded with -1, and which of them start a text."""
-    rows, first = [], []
-    for text in texts:
-        found = np.array(list(map(classes.__getitem__, tokens(text))), np.int32)
-        count = -(-len(found) // WINDOW)
-        padded = np.full(count * WINDOW, -1, np.int32)
-        padded[:len(found)] = found
-        rows.append(padded.reshape(count, WINDOW))
-        first += [True] + [False] * (count - 1)
-    return np.concatenate(rows), np.array(first)
+def classes_of(texts: Iterable[bytes], classes: Classes) -> Iterator[list[np.ndarray]]:
+    """The texts as classes, similar lengths together, in groups that fit the memory."""
+    found = sorted((np.array(list(map(classes.__getitem__, tokens(text))), np.int32) for text in texts), key=len)
+    group, size = [], 0
+    for text in found:
+        group.append(text)
+        size += len(text)
+        if size > TOKENS_HELD:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -176,9 +199,9 @@ def train(texts: DataFrame, classes: Classes) -> HMM:
     sample = sampled_texts(texts, texts, SAMPLE)
     if not sample:
         return model
-    windows, first = windows_of(map(bytes, sample), classes)
+    groups = list(classes_of(map(bytes, sample), classes))
     for _ in range(SAMPLE_ROUNDS):
-        model = HMM.from_counts(*model.expect(windows, first))
+        model = HMM.from_counts(*map(sum, zip(*map(model.expect, groups))))
     spark = texts.sparkSession
     arrow = pa.schema([("part", pa.int32()), ("i", pa.int32()), ("n", pa.list_(pa.float64()))])
     for _ in range(FULL_ROUNDS):
@@ -188,9 +211,8 @@ def train(texts: DataFrame, classes: Classes) -> HMM:
             now, known = shared.value
             sums = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros((known.size, STATES))]
             for batch in batches:
-                windows, first = windows_of(batch["text"].to_pylist(), known)
-                for start in range(0, len(windows), 4096):
-                    for total, more in zip(sums, now.expect(windows[start:start + 4096], first[start:start + 4096])):
+                for group in classes_of(batch["text"].to_pylist(), known):
+                    for total, more in zip(sums, now.expect(group)):
                         total += more
             yield from record_batches(((part, i, row.tolist()) for part, counts in enumerate(sums)
                                        for i, row in enumerate(counts) if row.any()), arrow)
