@@ -13,7 +13,7 @@ import base64
 import hashlib
 import re
 import struct
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
@@ -53,19 +53,32 @@ class _PackedIds(dict):
 
 
 class ByteBPE:
-    """Encodes texts to packed little-endian 32-bit ids and decodes them to bytes."""
+    """Encodes texts to packed little-endian 32-bit ids and decodes them to bytes.
 
-    def __init__(self, ranks: bytes):
+    ``added`` maps texts that are one token wherever they stand to their ids;
+    they part the text before the pattern is used.
+    """
+
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
+        added = added or {}
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._tokens = {rank: token for token, rank in table.items()}
+        self._tokens = {rank: token for token, rank in table.items()} | {i: token.encode() for token, i in added.items()}
+        self._added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self._longest = max(map(len, added), default=0)
         merge = tiktoken.Encoding("ranks", pat_str=PATTERN.replace(r"\p{White_Space}", r"\s").replace(
             r"\P{White_Space}", r"\S"), mergeable_ranks=table, special_tokens={})._encode_single_piece
         self._latin = re.compile(LATIN_PATTERN)
         self._general = regex.compile(PATTERN)
-        self._known = _PackedIds(merge)
+        self._known = _PackedIds(lambda piece: [added[piece]] if piece in added else merge(piece))
 
     def pre_tokens(self, text: str) -> list[str]:
-        """The pattern's matches, which cover the whole text."""
+        """The added tokens and the pattern's matches between them, which cover the whole text."""
+        if self._added and self._added.search(text):
+            parts = self._added.split(text)
+            return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self._matches(part))]
+        return self._matches(text)
+
+    def _matches(self, text: str) -> list[str]:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
@@ -89,14 +102,16 @@ class ByteBPE:
 
         A chunk is (its first character's position, its text, the positions
         where its own scan's pre-tokens start). A scan is trusted up to its
-        last pre-token but one, which the chunk's end cannot have changed.
+        last pre-token but one, which the chunk's end cannot have changed,
+        before the length of an added token that the end may have cut.
         Where two scans share no boundary in the overlap, the scan goes on
         through the next chunk from the last trusted boundary.
         """
         start, text, bounds = chunks[0]
         out: list[str] = []
         for next_start, next_text, next_bounds in chunks[1:]:
-            trusted = bounds[:-1]
+            sure = bisect_right(bounds, start + len(text) - self._longest)
+            trusted = bounds[:max(0, sure - 1)]
             shared = set(next_bounds)
             meet = next((b for b in trusted[bisect_left(trusted, next_start):] if b in shared), None)
             if meet is None:
@@ -121,7 +136,8 @@ def _between(text: str, start: int, bounds: list[int]) -> list[str]:
 
 def encode_documents(docs: DataFrame, ranks: bytes, summarise: Callable[[object, bytes, ByteBPE], Iterable[tuple]],
                      schema: str, id_col: str = "doc_id", text_col: str = "text",
-                     chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+                     chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS,
+                     added: dict[str, int] | None = None) -> DataFrame:
     """Encode every row's whole text and return what ``summarise`` makes of (id, packed ids, the codec).
 
     Texts of at most ``chunk_chars`` characters are encoded where they are
@@ -129,12 +145,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, summarise: Callable[[object,
     cluster, stitched per document and then encoded. The ids themselves
     never leave the task. Null texts are empty; repeated rows each count.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, added))
     rows = id_and_text(docs, id_col, text_col)
     out_schema = arrow_schema(schema)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBPE(vocabulary.value)
+        codec = ByteBPE(*vocabulary.value)
         yield from record_batches(
             (row for batch in batches for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
              for row in summarise(key, codec.encode(text), codec)), out_schema)
@@ -152,7 +168,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, summarise: Callable[[object,
     scan_schema = arrow_schema(chunk_schema + ", bounds array<long>")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBPE(vocabulary.value)
+        codec = ByteBPE(*vocabulary.value)
         for batch in batches:
             starts, texts = batch["start"].to_pylist(), batch["chunk"].to_pylist()
             bounds = [_starts(a, codec.pre_tokens(t)) for a, t in zip(starts, texts)]
@@ -162,7 +178,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, summarise: Callable[[object,
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         if not codecs:
-            codecs.append(ByteBPE(vocabulary.value))
+            codecs.append(ByteBPE(*vocabulary.value))
         group = group.sort_values("start")
         chunks = [(a, t, list(b)) for a, t, b in zip(group["start"], group["chunk"], group["bounds"])]
         ids = codecs[0].ids(codecs[0].stitch(chunks))

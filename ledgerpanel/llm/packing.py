@@ -10,6 +10,7 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -147,8 +148,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         *pieces.columns, (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"), "offset")
 
 
+def added_tokens(tokenizer: bytes) -> dict[str, int]:
+    """The texts that a tokenizer file takes for one token wherever they stand, with their ids."""
+    return {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", added: dict[str, int] | None = None) -> DataFrame:
     """Each document's ids and an end id, cut into pieces of at most ``capacity`` tokens.
 
     A document that is too long has full pieces, except that its first piece
@@ -166,12 +172,14 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS,
 
     kind = docs.schema[id_col].dataType.simpleString()
     return encode_documents(docs, ranks, cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long",
-                            id_col, text_col)
+                            id_col, text_col, added=added)
 
 
 def pack_corpus(docs: DataFrame) -> DataFrame:
     """Tokenise ``docs`` and pack all of their pieces into sequences of 2048 tokens."""
-    return pack(stored(token_pieces(docs, tokenizer_file(None, "byte_bpe_50k.tiktoken")), "pieces"))
+    pieces = token_pieces(docs, tokenizer_file(None, "byte_bpe_50k.tiktoken"),
+                          added=added_tokens(tokenizer_file(None, "byte_bpe_50k.json")))
+    return pack(stored(pieces, "pieces"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
