@@ -6,8 +6,8 @@ by the share of its text that is links. The best element is the main
 container; siblings that look like it are kept with it. On pages without an
 article or main element, so is the text beside it that is not mostly links.
 
-Words such as "sidebar" in a class or id are a hint only: they lower an
-element's score and leave it out of the main container, unless it holds the
+Words such as "sidebar" in a class or id are a hint only, and so is a form:
+they lower an element's score and leave it out of the main container, unless it holds the
 page's article or most of its text.
 """
 
@@ -26,12 +26,12 @@ from ledgerpanel.llm.common import arrow_schema
 #: A quote opens a quoted value only after the equals sign; one that never closes belongs to an unquoted value.
 _ATTRIBUTE = r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
 ATTRIBUTE = re.compile(_ATTRIBUTE)
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|{_ATTRIBUTE})*+)(?:>|\Z)", re.S)
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]+|{_ATTRIBUTE})*+)(?:>|\Z)", re.S)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 #: Elements that are never part of the main text.
-DROPPED = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "canvas",
+DROPPED = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "svg", "object", "canvas",
            "audio", "video", "head", *RAW}
 #: Elements that can stand in a head; any other element, or text, ends it.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head", "html"}
@@ -81,6 +81,8 @@ class Element:
     #: A heading, or a section that only its id marks: part of the article if it lies there.
     outline: bool = False
     in_article: bool = False
+    #: An article's own header, dropped but for its headings.
+    titles: bool = False
     in_furniture: bool = False
     holds_article: bool = False
     held: float = 0.0
@@ -184,8 +186,10 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
                 here = here.parent
         if tag in VOID or tag in ("html", "body"):
             continue
-        child = Element(tag, here, here.dropped or tag in DROPPED, here.depth + 1,
-                        in_article=here.in_article or here.tag == "article")
+        in_article = here.in_article or here.tag == "article"
+        titles = not here.dropped and in_article and tag == "header" or here.titles and tag not in DROPPED
+        child = Element(tag, here, tag in DROPPED or here.dropped and not (here.titles and tag in HEADINGS), here.depth + 1,
+                        in_article=in_article, titles=titles, furniture=tag == "form")
         if match[3] and not child.dropped:
             _read_attributes(child, match[3])
         here.children.append(child)
@@ -341,7 +345,7 @@ def main_text(html: str) -> str:
         """Whether an element marked as furniture is part of the article around it: its outline, or much text."""
         if element.holds_article or has_article and not element.in_article:
             return False
-        return element.outline or element.in_article and not element.comments and element.score() >= LEAST_SCORE
+        return element.outline or element.tag != "form" and element.in_article and not element.comments and element.score() >= LEAST_SCORE
 
     def place(element: Element | None) -> tuple[bool, Element | None]:
         """Whether an element is in the text, and the outermost list around it that is mostly links."""
