@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,26 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def plain_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named c0, c1 and so on: in expressions Spark takes a dot in a name for a field."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+
+def any_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator that returns the columns it gets take any column names.
+
+    Inside it only the id and the text keep a name of their own, so names
+    with dots and names that the operator uses itself do no harm.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
+        inner = {id_col: "doc_id", text_col: "text"}
+        renamed = docs.toDF(*[inner.get(name, f"c{i}") for i, name in enumerate(docs.columns)])
+        return operator(renamed, "doc_id", "text", **options).toDF(*docs.columns)
+
+    return run
+
+
 def row_key(*cols: Column) -> Column:
     """A 128-bit key of a row's values, as two longs that are never null."""
     return F.struct(F.xxhash64(*cols).alias("a"), F.xxhash64(F.lit(1), *cols).alias("b"))

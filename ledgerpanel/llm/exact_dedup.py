@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import arrow_schema, id_and_text, read_documents, record_batches
+from ledgerpanel.llm.common import arrow_schema, id_and_text, read_documents, record_batches, stored
 
 WINDOW = 8
 #: A chunk ends where the hash of the last eight bytes is below 2**-BOUNDARY_BITS of its range.
@@ -85,8 +85,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
     while not _chunks(texts, identifier_bytes).distinct().groupBy("identifier").count().where("count > 1").isEmpty():
         identifier_bytes *= 2
-    rows = _recipes(texts, identifier_bytes).groupBy("recipe", "doc_id", "text_sha256").agg(F.count("*").alias("_rows"))
-    groups = rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("_rows").alias("group_size"))
+    # Both sides are stored, so the join can split the rows of a very frequent text.
+    rows = stored(_recipes(texts, identifier_bytes).groupBy("recipe", "doc_id", "text_sha256").agg(F.count("*").alias("_rows")), "recipes")
+    groups = stored(rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.sum("_rows").alias("group_size")), "recipe_groups")
     return rows.join(groups, "recipe").withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int")))).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("_row") == 1)).alias("kept"),
         "text_sha256")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import ascii_lower, read_documents, row_key, stored
+from ledgerpanel.llm.common import any_names, ascii_lower, read_documents, row_key, stored
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -22,7 +22,9 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_do
     """``_row`` with all columns of ``docs``, and ``_kept, _n_lines, _n_dropped`` of its text.
 
     Only hashes and positions of lines are counted and joined. The texts
-    move once, to meet the positions that they lose.
+    move once, to meet the positions that they lose. The shared lines are
+    stored, so Spark knows their size before the join: it sends a short list
+    to all tasks and splits the rows of very frequent lines otherwise.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = row_key(F.col(id_col), text)
@@ -31,8 +33,8 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_do
         .where(F.length("line") >= min_chars).withColumn("line", line_key(F.col("line")))
         .where(F.length("line") >= min_chars).select("doc_id", "row.a", "row.b", "pos", row_key(F.col("line")).alias("line"))
         .select("doc_id", "a", "b", "pos", F.col("line.a").alias("line_a"), F.col("line.b").alias("line_b")), "lines")
-    shared = lines.select("line_a", "line_b", "doc_id").distinct().groupBy("line_a", "line_b").agg(
-        F.count("*").alias("documents"), F.max("doc_id").alias("holder")).where(F.col("documents") >= min_documents)
+    shared = stored(lines.select("line_a", "line_b", "doc_id").distinct().groupBy("line_a", "line_b").agg(
+        F.count("*").alias("documents"), F.max("doc_id").alias("holder")).where(F.col("documents") >= min_documents), "shared_lines")
     dropped = lines.join(shared, ["line_a", "line_b"]).where(~F.col("doc_id").eqNullSafe(F.col("holder"))).groupBy("a", "b").agg(
         F.collect_set("pos").alias("_dropped"))
     split = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("_row"), F.split(text, "\n").alias("_lines"),
@@ -44,6 +46,7 @@ def _cleaned(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_do
         F.size("_lines").cast("long").alias("_n_lines"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("_n_dropped"))
 
 
+@any_names
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,
                       min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with the shared lines of its texts gone; all columns and all rows stay.

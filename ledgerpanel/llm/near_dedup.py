@@ -2,8 +2,9 @@
 
 Cut two 64-bit fingerprints into m segments in a ring. If they differ in at
 most d bits, then from some segment on, every chain of l segments differs in
-at most l*d/m bits. The first segment of that chain is therefore equal, and
-one half of the second is too; these bits are the join key. The longer
+at most l*d/m bits. With enough segments the first two of that chain are
+therefore equal, and so are two of the next three; these four segments, half
+of all bits for up to three differing ones, are the join key. The longer
 chains prune candidates before the full distance is taken.
 """
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import arrow_schema, id_and_text, read_documents, row_key, stored
+from ledgerpanel.llm.common import any_names, arrow_schema, id_and_text, read_documents, row_key, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -69,20 +70,22 @@ def _rotated(bits: Column, by: Column | int) -> Column:
 
 def links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """All pairs ``u > v`` of the distinct fingerprints in ``bits`` that differ in at most ``max_bits`` bits."""
-    segments = 1 << max_bits.bit_length()
+    segments = 8
+    while 5 * max_bits >= 2 * segments:  # until five segments hold at most one differing bit
+        segments *= 2
     width = 64 // segments
-    half = width // 2
     keys = []
     for i in range(segments):
         ring = _rotated(F.col("bits"), i * width)
-        first = F.shiftrightunsigned(ring, 64 - width)
-        second = F.shiftrightunsigned(ring, 64 - 2 * width).bitwiseAND(F.lit((1 << width) - 1))
-        for part, value in enumerate((F.shiftrightunsigned(second, half), second.bitwiseAND(F.lit((1 << half) - 1)))):
-            # the key's lowest bits tell the first segment and which half of the second is equal
-            keys.append(F.shiftleft(F.shiftleft(first, width).bitwiseOR(value), 8).bitwiseOR(F.lit(2 * i + part)))
+        part = [F.shiftrightunsigned(ring, 64 - n * width).bitwiseAND(F.lit((1 << width) - 1)) for n in range(1, 6)]
+        for n, (x, y) in enumerate(((2, 3), (2, 4), (3, 4))):
+            key = F.lit(3 * i + n).cast("long")  # the lowest bits tell the first segment and which others are equal
+            for place, value in enumerate((part[0], part[1], part[x], part[y])):
+                key = key.bitwiseOR(F.shiftleft(value, 8 + place * width))
+            keys.append(key)
     dealt = bits.select("bits", F.explode(F.array(*keys)).alias("key"))
     a, b = dealt.select("key", F.col("bits").alias("u")), dealt.select("key", F.col("bits").alias("v"))
-    start = F.shiftright(F.col("key").bitwiseAND(F.lit(255)), 1).cast("int") * width
+    start = F.floor(F.col("key").bitwiseAND(F.lit(255)) / 3).cast("int") * width
     ring = _rotated(F.col("u").bitwiseXOR(F.col("v")), start)
     chain = F.col("u") > F.col("v")
     for length in range(2, segments + 1):
@@ -131,6 +134,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "root", "key")
 
 
+@any_names
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each component: that with the smallest id.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import held_out, id_and_text, read_documents
+from ledgerpanel.llm.common import held_out, id_and_text, plain_names, read_documents
 
 #: Bytes that a filter sees, windows in a chunk, and the chunk's length in bytes.
 WIDTH = 8
@@ -184,9 +184,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def with_quality(docs: DataFrame, model: Network, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Every row with its quality score, 0 to 1, in place of a column of that name; null texts score as empty ones."""
     fitted = docs.sparkSession.sparkContext.broadcast(model)
-    place = docs.columns.index(text_col)
+    rows, place = plain_names(docs), docs.columns.index(text_col)
     held = [i for i, c in enumerate(docs.columns) if c != score_col]
-    schema = docs.drop(score_col).withColumn(score_col, F.lit(0.0)).schema
+    schema = rows.withColumn("score", F.lit(0.0)).select(*[rows.columns[i] for i in held], "score").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +203,7 @@ def with_quality(docs: DataFrame, model: Network, text_col: str = "text", score_
                 scores += fitted.value.score(texts).tolist()
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in held), pa.array(scores, pa.float64())], names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).toDF(*[docs.columns[i] for i in held], score_col)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

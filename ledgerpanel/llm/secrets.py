@@ -16,7 +16,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import read_documents, row_key
+from ledgerpanel.llm.common import any_names, read_documents, row_key
 
 
 @dataclass(frozen=True)
@@ -159,6 +159,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.sha2(F.coalesce(listed(base), F.lit("")), 256).alias("base_sha256"), F.coalesce(listed(F.col("found")), F.lit("")).alias("spans"))
 
 
+@any_names
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``mask``; overlapping secrets become one mask.
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.llm.common import arrow_schema, held_out, id_and_text, read_documents, sampled_texts
+from ledgerpanel.llm.common import arrow_schema, held_out, id_and_text, plain_names, read_documents, sampled_texts
 
 WORD = re.compile(r"\w+")
 #: Words share the feature of their first letters, which catches inflected and compound forms.
@@ -125,22 +125,21 @@ def with_scores(docs: DataFrame, model: Model, text_col: str = "text", score_col
     columns alone.
     """
     fitted = docs.sparkSession.sparkContext.broadcast(model)
-    columns = docs.columns
-    schema = docs.schema if not keep else docs.drop(score_col).withColumn(score_col, F.lit(0.0)).schema
-    place = columns.index(text_col)
+    rows, place = plain_names(docs), docs.columns.index(text_col)
+    held = [i for i, c in enumerate(docs.columns) if not keep or c != score_col]
+    columns = [rows.columns[i] for i in held] + ["score"] * keep
+    schema = rows.withColumn("score", F.lit(0.0)).select(*columns).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = fitted.value.score
         for batch in batches:
             scores = pa.array([score(t or "") for t in batch.column(place).to_pylist()], pa.float64())
             if keep:
-                held = [i for i, c in enumerate(columns) if c != score_col]
-                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in held), scores], names=[
-                    *(columns[i] for i in held), score_col])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in held), scores], names=columns)
             else:
                 yield batch.filter(pc.less(scores, 0.5))
 
-    return docs.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).toDF(*[docs.columns[i] for i in held], *[score_col] * keep)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,6 +18,11 @@ RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken
 ODD = st.text(st.sampled_from("ab dtrs'\n\t\x1c\x85\xa0　ÀéßŒ中12²½!?.—😀́"), max_size=60)
 
 
+TOKENIZER = tokenizers.Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json"))
+with open(RANKS, "rb") as _file, open(RANKS.replace(".tiktoken", ".json"), "rb") as _json:
+    ADDED = byte_bpe.ByteBPE(_file.read(), packing.added_tokens(_json.read()))
+
+
 @pytest.fixture(scope="module")
 def codec():
     with open(RANKS, "rb") as f:
@@ -195,7 +201,7 @@ def test_toxicity_model_separates_texts_it_has_not_seen():
 
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(3)
-    model = language_model.HMM(np.array([0.7, 0.3]), np.array([0.5, 0.5]), np.array([[0.9, 0.1], [0.4, 0.6]]),
+    model = language_model.HMM(np.array([0.7, 0.3]), np.array([[0.9, 0.1], [0.4, 0.6]]),
                                rng.dirichlet(np.ones(4), 2).T)
     texts = [np.array([0, 3, 1, 2]), np.array([2]), np.array([1, 1])]
     for text, got in zip(texts, model.log10_likelihood(texts)):
@@ -206,3 +212,52 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
                 p *= (model.moves[path[i - 1], state] if i else 1) * model.emits[seen, state]
             total += p
         assert got == pytest.approx(np.log10(total))
+
+
+def test_training_counts_equal_the_sum_over_all_paths(monkeypatch):
+    rng = np.random.default_rng(6)
+    model = language_model.HMM(np.array([0.6, 0.4]), np.array([[0.8, 0.2], [0.3, 0.7]]), rng.dirichlet(np.ones(3), 2).T)
+    texts = [rng.integers(0, 3, n) for n in (7, 1, 4, 8)]
+    starts, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for text in texts:
+        paths = list(np.ndindex(*[2] * len(text)))
+        shares = np.array([model.start[p[0]] * np.prod([model.moves[a, b] for a, b in zip(p, p[1:])])
+                           * np.prod([model.emits[seen, state] for seen, state in zip(text, p)]) for p in paths])
+        for path, share in zip(paths, shares / shares.sum()):
+            starts[path[0]] += share
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += share
+            for seen, state in zip(text, path):
+                emits[seen, state] += share
+    for held in (4_096, 3, 1):  # also with states kept only now and then
+        monkeypatch.setattr(language_model, "STEPS_HELD", held)
+        for got, want in zip(model.expect(texts), (starts, moves, emits)):
+            assert np.allclose(got, want)
+
+
+@settings(max_examples=200, deadline=None)
+@given(parts=st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "\n\n", "é", "a b", "<|", "?"]), max_size=12),
+       chunk=st.integers(1, 30))
+def test_added_tokens_are_one_token_as_in_the_tokenizer_file(parts, chunk):
+    text = "".join(parts)
+    assert ADDED.encode(text) == np.array(TOKENIZER.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    if text:
+        chunks = [(a, text[a:a + chunk + 15], byte_bpe._starts(a, ADDED.pre_tokens(text[a:a + chunk + 15]))) for a in range(0, len(text), chunk)]
+        assert ADDED.stitch(chunks) == ADDED.pre_tokens(text)
+    assert ADDED.decode(ADDED.encode(text)) == text.encode()
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<body><form id=aspnetForm><div><p>{0}<p>{0}</div><input type=submit></form></body>", "{0}\n{0}"),
+    ("<form action=x><article><h1>Title</h1><p>{0}</article></form>", "Title\n{0}"),
+    ("<article><p>{0}<form class=signup><p>Your name, please: {0}</form><p>{0}</article>", "{0}\n{0}"),
+    ("<div><p>{0}<p>{0}<form><label>Search this site, or all others</label></form></div>", "{0}\n{0}"),
+    ("<article><header><div><h1>Title</h1></div><p>By a writer, who lives in a house.</p></header><p>{0}</article>", "Title\n{0}"),
+    ("<header><h1>Site</h1></header><article><header><nav><h2>Menu</h2></nav><h1>Title</h1></header><p>{0}</article>", "Title\n{0}"),
+])
+def test_main_text_keeps_an_article_in_a_form_and_its_title(page, text):
+    assert main_text.main_text(page.format(LONG)) == text.format(LONG)
+
+
+def test_main_text_reads_unclosed_declarations_once():
+    assert main_text.main_text("<p>" + LONG + "<!" * 200_000) == LONG

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -153,3 +154,29 @@ def test_pipeline_stages_keep_the_columns(spark, test_data_dir):
         docs = common.stored(stage(spark, docs, folder), "test")
         assert docs.columns == columns and 0 < docs.count() <= rows
         rows = docs.count()
+
+
+def test_pipeline_stages_take_any_column_names(spark, test_data_dir):
+    docs = spark.createDataFrame([(i, t, "x", 1, 2.0, "y", "z") for i, t in TEXTS],
+                                 "doc_id long, text string, `meta.url` string, _key int, _row double, a string, `c1` string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, os.path.join(test_data_dir, "sf0.001"))
+        assert kept.columns == docs.columns and kept.where("`meta.url` = 'x' AND _key = 1").count() == kept.count() > 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
+def test_near_duplicate_rows_match_a_plain_version(docs, spark):
+    texts = TEXTS + [(20 + i, " ".join(f"w{j}" for j in range(400) if j != 7 * i)) for i in range(4)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    prints = []
+    for i, t in texts:
+        words = (t or "").encode().lower().split()
+        shingles = [b" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        prints.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    group = list(range(len(texts)))
+    for _ in texts:  # labels spread until nothing changes
+        group = [min(group[b] for b in range(len(texts)) if (prints[a] ^ prints[b]).bit_count() <= 3) for a in range(len(texts))]
+    least = {g: min((texts[k][0] for k in range(len(texts)) if group[k] == g and texts[k][0] is not None), default=None) for g in set(group)}
+    want = Counter((texts[k][0], f"{prints[k]:016x}", least[group[k]]) for k in range(len(texts)))
+    assert Counter((r.doc_id, r.fingerprint, r.component_id) for r in near_dedup.near_duplicates(rows).collect()) == want
