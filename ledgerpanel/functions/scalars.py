@@ -70,15 +70,9 @@ def industry_group(sic) -> Column:
     )
 
 
-def fiscal_period_key(fy, fp) -> Column:
-    """``fy-fp`` text key."""
-    return F.concat_ws("-", _c(fy).cast("string"), _c(fp))
-
-
-def fiscal_period_ordinal(fy, fp) -> Column:
-    """Numeric order of fiscal periods: Q1 < Q2 < Q3 < FY within a year."""
-    order = F.when(_c(fp) == "Q1", 1).when(_c(fp) == "Q2", 2).when(_c(fp) == "Q3", 3).when(_c(fp) == "FY", 4)
-    return _c(fy) * 10 + order
+def fiscal_quarter(fp) -> Column:
+    """The number of quarters that a fiscal period's year-to-date figures cover: Q1 1, Q2 2, Q3 3, FY 4; else null."""
+    return F.when(_c(fp) == "Q1", 1).when(_c(fp) == "Q2", 2).when(_c(fp) == "Q3", 3).when(_c(fp) == "FY", 4)
 
 
 def normalize_ticker(col) -> Column:

@@ -12,6 +12,7 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerpanel.functions.scalars import parse_yyyymmdd
+from ledgerpanel.operators import comparable
 from ledgerpanel.operators import filings as fops
 from ledgerpanel.operators.profiling import error_category
 from ledgerpanel.schemas import BALANCE_MEASURES, CASHFLOW_MEASURES, INCOME_MEASURES
@@ -34,6 +36,15 @@ class Precedence:
     sources: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class FirstOf:
+    """Fill an empty target from the first of several expressions that has a value; ``tags`` are the columns they read."""
+    name: str
+    target: str
+    tags: tuple[str, ...]
+    sources: Callable[[], list[Column]]
+
+
 @dataclass(frozen=True)
 class SumFill:
     """Fill an empty total from the sum of its present parts; stays null with no parts."""
@@ -87,8 +98,8 @@ class Swap:
 
 @dataclass(frozen=True)
 class ContinuingMixup:
-    """A total reported in the continuing-operations line: when total = continuing and a
-    discontinued part exists, continuing becomes total − discontinued."""
+    """Continuing operations reported as the total: when both are equal and a discontinued part
+    exists, the total becomes the sum of the parts."""
     name: str
     total: str
     cont: str
@@ -99,6 +110,8 @@ def _rule_exprs(rule, c) -> dict[str, Column]:
     """New values of the columns a rule touches, from the current columns ``c``."""
     if isinstance(rule, Precedence):
         return {rule.target: F.coalesce(c(rule.target), *[c(s) for s in rule.sources])}
+    if isinstance(rule, FirstOf):
+        return {rule.target: F.coalesce(c(rule.target), *rule.sources())}
     if isinstance(rule, SumFill):
         parts = [c(p) for p in rule.parts]
         any_present = reduce(lambda x, y: x | y, [p.isNotNull() for p in parts])
@@ -130,10 +143,32 @@ def _rule_exprs(rule, c) -> dict[str, Column]:
     if isinstance(rule, ContinuingMixup):
         t, k, d = c(rule.total), c(rule.cont), c(rule.disc)
         mixed = t.isNotNull() & k.isNotNull() & d.isNotNull() & (d != 0) & (t == k)
-        return {rule.cont: F.when(mixed, t - d).otherwise(k)}
+        return {rule.total: F.when(mixed, k + d).otherwise(t)}
     raise TypeError(f"unknown rule {rule!r}")
 
 
+def describe_rule(rule) -> str:
+    """What a rule does, in words."""
+    if isinstance(rule, Precedence):
+        return f"{rule.target}, if empty, is the first present of {', '.join(rule.sources)}"
+    if isinstance(rule, FirstOf):
+        return f"{rule.target}, if empty, is taken from other tags or the sum of its parts: {', '.join(rule.tags)}"
+    if isinstance(rule, SumFill):
+        return f"{rule.target}, if empty, is the sum of {', '.join(rule.parts)}, as present"
+    if isinstance(rule, Identity):
+        terms = [t for t in (rule.a, rule.b) if not t.startswith("_")]
+        return f"a single missing term follows from {rule.total} = {(' + ' if rule.sign > 0 else ' - ').join(terms)}"
+    if isinstance(rule, Defaults):
+        return f"a lone part, {rule.first} or {rule.second}, is {rule.total}; a lone {rule.total} is {rule.first}; the other part is 0"
+    if isinstance(rule, Zero):
+        return f"0 where still empty: {', '.join(rule.cols)}"
+    if isinstance(rule, SignRepair):
+        return f"{rule.term} changes sign if {rule.base} plus it, and not minus it, equals {rule.result}"
+    if isinstance(rule, Swap):
+        return f"{rule.total} and {rule.part} trade places if the part exceeds the total"
+    return f"{rule.total} is {rule.cont} plus {rule.disc} if only the continuing part was reported as the total"
+
+
 def _reads(rule) -> set[str]:
     names = set()
     for k, v in rule.__dict__.items():
@@ -221,9 +256,15 @@ def present(wide: DataFrame, sub: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame, checks: dict[str, tuple[str, list[tuple[str, int]]]]) -> DataFrame:
-    """Add ``val_<check>`` error categories: 0 exact, 1 under 1%, 5, 10, 99; null if not computable."""
+    """Add ``val_<check>`` error categories: 0 exact, 1 under 1%, 5, 10, 99; null if not computable.
+
+    A check without terms asks whether the figure is there: 0 if it is, else 99.
+    """
     cols = {}
     for name, (lhs, terms) in checks.items():
+        if not terms:
+            cols[f"val_{name}"] = F.when(F.col(lhs).isNull(), 99).otherwise(0)
+            continue
         rhs = reduce(lambda x, y: x + y, [F.col(t) * float(s) for t, s in terms])
         cols[f"val_{name}"] = error_category(F.col(lhs), rhs)
     return df.withColumns(cols)
@@ -303,13 +344,8 @@ BS_CHECKS = {
 }
 
 IS_RULES = (
-    SumFill("IS_NetSalesParts", "SalesRevenueNet", ("SalesRevenueGoodsNet", "SalesRevenueServicesNet", "OtherSalesRevenueNet")),
-    Precedence("IS_Revenues", "Revenues", (
-        "SalesRevenueNet", "RevenueFromContractWithCustomerExcludingAssessedTax",
-        "RevenueFromContractWithCustomerIncludingAssessedTax", "RevenuesExcludingInterestAndDividends")),
-    SumFill("IS_CostParts", "CostOfGoodsAndServicesSold", ("CostOfGoodsSold", "CostOfServices")),
-    Precedence("IS_CostOfRevenue", "CostOfRevenue", ("CostOfGoodsAndServicesSold",)),
-    SumFill("IS_SGAParts", "SellingGeneralAndAdministrativeExpense", ("GeneralAndAdministrativeExpense", "SellingAndMarketingExpense")),
+    FirstOf("IS_Revenues", "Revenues", tuple(t for t in comparable.REVENUE_TAGS if t not in ("Revenues", "GrossProfit")), comparable.revenue_sources),
+    FirstOf("IS_CostOfRevenue", "CostOfRevenue", tuple(comparable.COST_TREE_TAGS[1:]), comparable.cost_sources),
     Precedence("IS_PretaxIncomeLoss", "PretaxIncomeLoss", (
         "IncomeLossFromContinuingOperationsBeforeIncomeTaxesExtraordinaryItemsNoncontrollingInterest",
         "IncomeLossFromContinuingOperationsBeforeIncomeTaxesMinorityInterestAndIncomeLossFromEquityMethodInvestments")),
@@ -327,13 +363,14 @@ IS_RULES = (
     SignRepair("IS_MinoritySign", "ProfitLoss", "NoncontrollingIncome", "NetIncomeLoss"),
     Identity("IS_GrossProfitIdentity", "Revenues", "GrossProfit", "CostOfRevenue"),
     Identity("IS_OperatingIdentity", "GrossProfit", "OperatingIncomeLoss", "OperatingExpenses"),
-    SumFill("IS_OperatingExpensesParts", "OperatingExpenses", ("SellingGeneralAndAdministrativeExpense", "ResearchAndDevelopmentExpense")),
+    FirstOf("IS_OperatingExpensesParts", "OperatingExpenses", tuple(comparable.EXPENSE_TAGS), comparable.expense_sources),
     Identity("IS_ContinuingIdentity", "PretaxIncomeLoss", "ContinuingIncomeLoss", "IncomeTaxExpense"),
     Identity("IS_ProfitIdentity", "ProfitLoss", "ContinuingIncomeLoss", "DiscontinuedIncomeLoss"),
     Identity("IS_NetIncomeIdentity", "ProfitLoss", "NetIncomeLoss", "NoncontrollingIncome"),
 )
 # What is still open: no cost means that gross profit is revenue; results carry over between the lower lines.
 IS_FINAL = (
+    Precedence("IS_GrossFromInvestments", "GrossProfit", ("GrossInvestmentIncomeOperating", "InterestAndDividendIncomeOperating")),
     Precedence("IS_RevenuesFromGross", "Revenues", ("GrossProfit",)),
     Precedence("IS_GrossFromRevenues", "GrossProfit", ("Revenues",)),
     Identity("IS_GrossProfitFinal", "Revenues", "GrossProfit", "CostOfRevenue"),
@@ -357,21 +394,15 @@ IS_CHECKS = {
     "net_income": ("NetIncomeLoss", [("ProfitLoss", 1), ("NoncontrollingIncome", -1)]),
 }
 
-_ACTS = ("Operating", "Financing", "Investing")
+_ACTS = tuple(comparable.ACTIVITIES)
+_FLOWS_BY_ACTIVITY = tuple(n for x in _ACTS for n in (f"NetCash{x}", f"NetCash{x}Cont", f"Cash{x}Disc"))
 
 CF_RULES = tuple(
-    r for x in _ACTS for r in (
-        Precedence(f"CF_NetCash{x}", f"NetCash{x}", (f"NetCashProvidedByUsedIn{x}Activities",)),
-        Precedence(f"CF_NetCash{x}Cont", f"NetCash{x}Cont", (f"NetCashProvidedByUsedIn{x}ActivitiesContinuingOperations",)),
-        Precedence(f"CF_Cash{x}Disc", f"Cash{x}Disc", (f"CashProvidedByUsedIn{x}ActivitiesDiscontinuedOperations",)),
-    )
+    Precedence(f"CF_{target}", target, tuple(comparable.ACTIVITY_TAGS[x][kind]))
+    for x in _ACTS for target, kind in ((f"NetCash{x}", "total"), (f"NetCash{x}Cont", "continuing"), (f"Cash{x}Disc", "discontinued"))
 ) + (
-    Precedence("CF_ExchangeRateEffect", "ExchangeRateEffect", (
-        "EffectOfExchangeRateOnCashAndCashEquivalents",
-        "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents")),
-    Precedence("CF_CashPeriodChange", "CashPeriodChange", (
-        "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsPeriodIncreaseDecreaseIncludingExchangeRateEffect",
-        "CashAndCashEquivalentsPeriodIncreaseDecrease")),
+    FirstOf("CF_ExchangeRateEffect", "ExchangeRateEffect", tuple(comparable.RATE_EFFECT_TAGS), comparable.rate_effect_sources),
+    Precedence("CF_CashPeriodChange", "CashPeriodChange", tuple(comparable.CASH_CHANGE_TAGS)),
 ) + tuple(
     r for x in _ACTS for r in (
         ContinuingMixup(f"CF_{x}ContinuingMixup", f"NetCash{x}", f"NetCash{x}Cont", f"Cash{x}Disc"),
@@ -380,8 +411,9 @@ CF_RULES = tuple(
     )
 ) + (
     SumFill("CF_ChangeFromActivities", "CashPeriodChange", ("NetCashOperating", "NetCashFinancing", "NetCashInvesting", "ExchangeRateEffect")),
-    Zero("CF_ExchangeDefault", ("ExchangeRateEffect",)),
 )
+# Activities that are not reported did not take place.
+CF_FINAL = (Zero("CF_NotReported", (*_FLOWS_BY_ACTIVITY, "ExchangeRateEffect")),)
 
 # The detail items of the cash-flow statement: operating, investing, financing.
 CF_ITEMS = (
@@ -438,17 +470,15 @@ CF_CHECKS = {
     "financing": ("NetCashFinancing", [("NetCashFinancingCont", 1), ("CashFinancingDisc", 1)]),
     "investing": ("NetCashInvesting", [("NetCashInvestingCont", 1), ("CashInvestingDisc", 1)]),
     "period_change": ("CashPeriodChange", [("NetCashOperating", 1), ("NetCashFinancing", 1), ("NetCashInvesting", 1), ("ExchangeRateEffect", 1)]),
-    "activities": ("CashPeriodChange", [("NetCashOperating", 1), ("NetCashFinancing", 1), ("NetCashInvesting", 1)]),
+    "closing_cash": (fops.CLOSING_CASH_ITEM, []),
 }
 
 SPECS = {
     "BS": StatementSpec("BS", tuple(BALANCE_MEASURES), tuple(_tags(BS_RULES + BS_FINAL)), BS_RULES, 2, BS_CHECKS, final=BS_FINAL),
     "IS": StatementSpec("IS", tuple(INCOME_MEASURES), tuple(_tags(IS_RULES + IS_FINAL)), IS_RULES, 2, IS_CHECKS, final=IS_FINAL,
-                        positive=("CostOfRevenue", "CostOfGoodsAndServicesSold", "CostOfGoodsSold", "CostOfServices",
-                                  "SellingGeneralAndAdministrativeExpense", "GeneralAndAdministrativeExpense",
-                                  "SellingAndMarketingExpense", "ResearchAndDevelopmentExpense", "OperatingExpenses")),
+                        positive=(*comparable.COST_TREE_TAGS, *comparable.EXPENSE_TAGS, "OperatingExpenses")),
     "CF": StatementSpec("CF", tuple(CASHFLOW_MEASURES), tuple(_tags(CF_RULES + CF_ITEM_SUMS + CF_DEBT)), CF_RULES + CF_ITEM_SUMS + CF_DEBT, 1,
-                        CF_CHECKS, max_qtrs=4, details=CF_DETAILS),
+                        CF_CHECKS, max_qtrs=4, final=CF_FINAL, details=CF_DETAILS),
 }
 
 
@@ -458,15 +488,18 @@ def standardize(facts: DataFrame, sub: DataFrame, spec: StatementSpec) -> DataFr
     f = facts.where(F.col("stmt") == spec.stmt)
     if spec.stmt == "BS":
         f = f.where(F.col("qtrs") == 0)
-    f = pick_facts(f, tags + [fops.CLOSING_CASH_TAG], spec.max_qtrs)
+    f = pick_facts(f, tags, spec.max_qtrs)
     if spec.positive:
         f = f.withColumn("value", F.when(F.col("tag").isin(list(spec.positive)), F.abs("value")).otherwise(F.col("value")))
     if spec.stmt == "CF":
         f = f.where(F.col("qtrs") > 0).withColumn("value", signed_flow(F.col("tag"), F.col("value")))
         # Closing cash is a point-in-time fact (qtrs 0) presented on the balance sheet or cash flow.
-        cash = pick_facts(facts.where(F.col("qtrs") == 0), [fops.CLOSING_CASH_TAG])
+        order = F.array_position(F.array(*map(F.lit, comparable.CLOSING_CASH_TAGS)), F.col("tag"))
+        cash = pick_facts(facts.where((F.col("qtrs") == 0) & F.col("value").isNotNull()), comparable.CLOSING_CASH_TAGS)
+        cash = cash.groupBy("adsh", "ddate").agg(F.min(F.struct(order.alias("order"), "report", "value")).alias("b")).select(
+            "adsh", "ddate", "b.report", "b.value")
         lengths = f.where(F.col("tag").startswith(fops.FLOW_TOTAL_PREFIX) & (F.col("qtrs") > 0)).select("adsh", "ddate", "qtrs").distinct()
-        spread = cash.drop("qtrs").join(lengths, ["adsh", "ddate"]).withColumn("tag", F.lit(fops.CLOSING_CASH_ITEM))
+        spread = cash.join(lengths, ["adsh", "ddate"]).withColumn("tag", F.lit(fops.CLOSING_CASH_ITEM))
         f = f.unionByName(spread.select(*f.columns))
     wide = pivot_statement(f, tags)
     helpers = {m: F.lit(None).cast("double") for m in spec.measures}

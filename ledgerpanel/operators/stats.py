@@ -124,3 +124,35 @@ def median_and_imputed_quantiles(long: DataFrame, total: int, probs: list[float]
         *[_quantile(start, F.lit(total), p, gap=F.col("median")).alias(f"q{i}") for i, p in enumerate(probs)],
     ).collect()
     return {r["g"]: {"median": r["median"], **{p: r[f"q{i}"] for i, p in enumerate(probs)}} for r in rows}
+
+
+#: Size of a quantile sketch: ranks are off by about 0.3% of the count.
+SKETCH_SIZE = 1_000
+
+
+def summarise_values(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
+    """Per group and column: ``measure, n, sketch`` of its values that are neither null nor NaN; always all columns.
+
+    A sketch has a bounded size and can be merged with others, so a summary
+    stands for its rows for good.
+    """
+    def usable(c: str) -> Column:
+        return F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+
+    wide = df.groupBy(group).agg(*[e for c in cols for e in (
+        F.count(usable(c)).alias(f"n_{c}"), F.kll_sketch_agg_double(usable(c), SKETCH_SIZE).alias(f"s_{c}"))])
+    return wide.select(group, F.explode(F.array(*[F.struct(
+        F.lit(c).alias("measure"), F.col(f"n_{c}").alias("n"), F.col(f"s_{c}").alias("sketch")) for c in cols])).alias("x")).select("x.*", group)
+
+
+def known_quantiles(summaries: DataFrame, group: str, probs: list[float]) -> DataFrame:
+    """Per group and measure: ``n`` and approximate quantiles ``q`` of all values of this and earlier groups; null without any.
+
+    Groups are ordered by name. Every group meets the summaries up to its
+    own, so there must be few of them, as there are quarters.
+    """
+    at = summaries.select(F.col(group).alias("until")).distinct()
+    merged = summaries.join(at, F.col(group) <= F.col("until")).groupBy("until", "measure").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    q = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(p) for p in probs])))
+    return merged.select(F.col("until").alias(group), "measure", "n", q.alias("q"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerpanel.operators import comparable as ops
 from ledgerpanel.operators.profiling import validate_identities
@@ -34,6 +35,24 @@ def comparable_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.comparable_net_income(tables(spark, data_dir).filing_num)
 
 
+def comparable_operating_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, gross profit, operating expenses and operating income per filing and period, from totals or overlapping parts."""
+    return ops.comparable_operating_results(tables(spark, data_dir).filing_num)
+
+
+def comparable_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net cash by activity, exchange effect, change in cash and closing cash per filing and period."""
+    return ops.comparable_cash_flows(tables(spark, data_dir).filing_num)
+
+
+def explain_balance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and tag behind every figure of the completed balance sheets, written with a count of each rule's uses."""
+    path = output_path(spark, data_dir, "explained_balance")
+    rows = sinks.write_and_read(ops.explain_balance_sheets(tables(spark, data_dir).filing_num), path)
+    sinks.write_table(rows.groupBy("rule", "description").agg(F.count("*").alias("figures")), path + "_rules")
+    return rows
+
+
 def complete_balance_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance-sheet totals and parts per filing and date, with derivable figures filled."""
     return ops.complete_balance_sheets(tables(spark, data_dir).filing_num)
@@ -90,6 +109,27 @@ WITH s AS (
 SELECT * FROM filled WHERE coalesce(Revenues, CostOfRevenue, GrossProfit) IS NOT NULL
 """
 
+def _tree(tag: str) -> str:
+    parts = ops.TAG_PARTS.get(tag)
+    own = f"abs({_tag(tag)})" if tag.startswith("CostOf") else _tag(tag)
+    return f"coalesce({own}, {_sum(*map(_tree, parts))})" if parts else own
+
+
+COMPARABLE_OPERATING_RESULTS_SQL = f"""
+WITH plain AS ({COMPARABLE_REVENUES_SQL}), s AS (
+    SELECT adsh, ddate, qtrs, {_tag('OperatingExpenses')} AS e, {_tag('OperatingIncomeLoss')} AS o,
+        coalesce(abs({_tag('CostOfRevenue')}), {_tree('CostOfGoodsAndServicesSold')},
+                 {_sum(_tree('CostOfGoodsSold'), _tree('CostOfServices'))}) AS k,
+        {_sum(_tree('SellingGeneralAndAdministrativeExpense'), _tag('ResearchAndDevelopmentExpense'))} AS parts
+    {_FLOWS}
+), a AS (
+    SELECT adsh, ddate, qtrs, e, o, parts, coalesce(k, CostOfRevenue) AS k, coalesce(GrossProfit, Revenues - coalesce(k, CostOfRevenue)) AS g
+    FROM s LEFT JOIN plain USING (adsh, ddate, qtrs)
+), b AS (SELECT *, coalesce(e, g - o, parts) AS x FROM a)
+SELECT adsh, ddate, qtrs, k AS CostOfRevenue, g AS GrossProfit, x AS OperatingExpenses, coalesce(o, g - x) AS OperatingIncomeLoss
+FROM b WHERE coalesce(k, g, x, o) IS NOT NULL
+"""
+
 VALIDATE_FLOW_STATEMENTS_SQL = "WITH i AS (SELECT DISTINCT * FROM std_income), c AS (SELECT DISTINCT * FROM std_cashflow), e AS (" + \
     " UNION ALL ".join(
         f"SELECT '{name}' AS \"check\", {left} AS l, {' + '.join(right)} AS r FROM {table}"

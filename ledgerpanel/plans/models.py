@@ -15,10 +15,10 @@ from ledgerpanel.operators import models as m
 from ledgerpanel.operators.features import NUMERIC_FEATURES, FeaturePreparer, PreparedFeatures
 from ledgerpanel.operators.stats import exact_quantiles
 from ledgerpanel.plans.common import output_path
-from ledgerpanel.plans.panel import stored_panel
+from ledgerpanel.plans.panel import panel_version, stored_panel
 
 KEYS = ["cik", "ticker", "date", "filed"]
-_PREPARERS: dict[tuple[str, str], PreparedFeatures] = {}
+_PREPARERS: dict[tuple[str, str, str], PreparedFeatures] = {}
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
@@ -27,7 +27,7 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
 
 def full_preparer(spark: SparkSession, data_dir: str) -> PreparedFeatures:
     """The preparer fitted on every panel row (full-data mode), fitted once per application and saved."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, panel_version(spark, data_dir))
     if key not in _PREPARERS:
         prep = FeaturePreparer().fit(stored_panel(spark, data_dir))
         prep.save(spark, output_path(spark, data_dir, "preparer/full"))

@@ -10,7 +10,7 @@ from ledgerpanel.operators import financials as fin_ops
 from ledgerpanel.operators import macro as macro_ops
 from ledgerpanel.operators import market as market_ops
 from ledgerpanel.operators import panel as panel_ops
-from ledgerpanel.plans.common import output_path, tables
+from ledgerpanel.plans.common import input_version, output_path, tables
 from ledgerpanel.plans.prices import PRICE_QUARTERLY_ROLLUP_SQL, price_quarterly_rollup
 from ledgerpanel.sources import sinks
 
@@ -39,14 +39,19 @@ def panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes with the input files of the panel."""
+    return input_version(spark, data_dir, ["std_balance", "std_income", "std_cashflow", "filing_sub", "cap_sheet", "macro_obs"])
+
+
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as a written table: built once, then read by every job that reuses it.
 
     Reading the stored files cuts the lineage of the statement joins and
     windows, so model jobs that scan the panel many times do not recompute it.
-    The copy belongs to the running application, so a new run rebuilds it.
+    New input files, or files with new contents, lead to a new copy.
     """
-    path = output_path(spark, data_dir, f"panel-{spark.sparkContext.applicationId}")
+    path = output_path(spark, data_dir, f"panel-{panel_version(spark, data_dir)}")
     # Jobs fit models in parallel threads; one lock keeps the panel written exactly once.
     with _PANEL_LOCK:
         try:

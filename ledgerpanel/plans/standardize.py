@@ -42,8 +42,8 @@ def standardize_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firings per rule and the distribution of firings per filing, for all three statements.
 
-    Rows with ``view`` 'rule' give a rule's firings and the share of rows it
-    fired on; rows with ``view`` 'per_row' give how many statement rows had
+    Rows with ``view`` 'rule' give a rule's firings, the share of rows it
+    fired on and what the rule does; rows with ``view`` 'per_row' give how many statement rows had
     ``key`` rules fire.
     """
     parts = []
@@ -58,7 +58,9 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    texts = {rule.name: ops.describe_rule(rule) for spec in ops.SPECS.values() for rule in (*spec.rules, *spec.final)}
+    described = F.create_map(*[F.lit(x) for pair in texts.items() for x in pair])
+    return out.withColumn("description", F.when(F.col("view") == "rule", described[F.col("key")]))
 
 
 def load_standardized(spark: SparkSession, data_dir: str, stmt: str) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 
-def _struct(spec: str) -> StructType:
+def struct_of(spec: str) -> StructType:
     """Build a StructType from 'name type, name type, ...' text."""
     kinds = {
         "string": StringType(),
@@ -84,46 +84,46 @@ STATEMENT_META = (
 
 def _statement_schema(measures: list[str]) -> StructType:
     spec = STATEMENT_META + "".join(f", {m} double" for m in measures)
-    return _struct(spec)
+    return struct_of(spec)
 
 
 def cap_sheet_schema(quarter_ends: list[str]) -> StructType:
     """The wide cap sheet: cik, ticker, then one double per quarter-end column."""
     spec = "cik bigint, ticker string" + "".join(f", {c} double" for c in quarter_ends)
-    return _struct(spec)
+    return struct_of(spec)
 
 
 INPUT_SCHEMAS: dict[str, StructType] = {
-    "filing_sub": _struct(
+    "filing_sub": struct_of(
         "adsh string, cik bigint, name string, sic int, countryba string, stprba string, "
         "zipba string, countryinc string, former string, changed int, afs string, fye string, "
         "form string, period int, fy int, fp string, filed int, nciks int"
     ),
-    "filing_num": _struct(
+    "filing_num": struct_of(
         "adsh string, tag string, version string, coreg string, ddate int, qtrs int, "
         "uom string, value double"
     ),
-    "filing_pre": _struct(
+    "filing_pre": struct_of(
         "adsh string, report int, line int, stmt string, inpth int, rfile string, tag string, "
         "version string, plabel string, negating int"
     ),
-    "filing_tag": _struct(
+    "filing_tag": struct_of(
         "tag string, version string, custom int, abstract int, datatype string, iord string, "
         "crdr string, tlabel string, doc string"
     ),
     "std_balance": _statement_schema(BALANCE_MEASURES),
     "std_income": _statement_schema(INCOME_MEASURES),
     "std_cashflow": _statement_schema(CASHFLOW_MEASURES),
-    "price_bars": _struct("ticker string, bar_time string, close double, volume bigint"),
-    "vendor_payloads": _struct(
+    "price_bars": struct_of("ticker string, bar_time string, close double, volume bigint"),
+    "vendor_payloads": struct_of(
         "payload_id bigint, ticker string, endpoint string, fetched_at timestamp_ntz, "
         "status int, body string"
     ),
-    "score_requests": _struct(
+    "score_requests": struct_of(
         "request_id bigint, received_at timestamp_ntz, ticker string, model_type string, "
         "quarter string, sequence int, horizon string, threshold string, small_cap boolean"
     ),
-    "macro_obs": _struct(
+    "macro_obs": struct_of(
         "series_id string, obs_date string, value string, realtime_start string, realtime_end string"
     ),
 }

@@ -50,6 +50,12 @@ def committed_segments(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     return sorted(out, key=lambda g: (g[0], g[1]))
 
 
+def current_segments(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's visible rows."""
+    segments = committed_segments(spark, path)
+    return [p for g, p in segments if g == segments[-1][0]]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new segment of the table at ``path``; returns the segment path.
 
@@ -73,11 +79,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "p
 
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """The visible rows of a table written by :func:`write_table`."""
-    segments = committed_segments(spark, path)
-    if not segments:
+    paths = current_segments(spark, path)
+    if not paths:
         raise FileNotFoundError(f"no committed table at {path}")
-    newest = segments[-1][0]
-    paths = [p for g, p in segments if g == newest]
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
 import pytest
 
@@ -21,7 +22,7 @@ def _facts(spark, cases: dict[str, dict[str, float]], qtrs: int):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["comparable_revenues", "validate_flow_statements"])
+@pytest.mark.parametrize("name", ["comparable_revenues", "comparable_operating_results", "validate_flow_statements"])
 def test_job_matches_sql(spark, test_data_dir, scale, name):
     data_dir = os.path.join(test_data_dir, scale)
     assert_same_rows(getattr(comparable, name)(spark, data_dir), getattr(comparable, f"{name.upper()}_SQL"), data_dir)
@@ -38,6 +39,95 @@ def test_revenue_sources(spark):
     assert got == {"parts": (100.0, 50.0, 50.0), "taxed": (100.0, 75.0, 25.0), "investor": (None, None, 5.0)}
 
 
+def test_parts_count_only_without_a_reported_total(spark):
+    sold = "CostOfGoodsAndServicesSold"
+    facts = _facts(spark, {
+        "general": {"GeneralAndAdministrativeExpense": 3, "SellingAndMarketingExpense": 2},
+        "total": {"SellingGeneralAndAdministrativeExpense": 4, "GeneralAndAdministrativeExpense": 3, "ResearchAndDevelopmentExpense": 1},
+        "subtotal": {"Revenues": 100, f"{sold}DepreciationAndAmortization": 10, f"{sold}Depreciation": 7, f"{sold}Amortization": 3,
+                     f"{sold}Overhead": -20, "OperatingIncomeLoss": 30},
+        "deep": {"CostOfGoodsSoldDepletion": 1, "CostOfGoodsSoldDepreciation": 2, "CostOfServicesCatering": 4},
+        "derived": {"Revenues": 50, "GrossProfit": 20, "OperatingExpenses": 5},
+        "none": {"Assets": 5},
+    }, qtrs=2)
+    got = {r["adsh"]: tuple(r[3:]) for r in ops.comparable_operating_results(facts).collect()}
+    assert got == {
+        "general": (None, None, 5.0, None), "total": (None, None, 5.0, None), "subtotal": (30.0, 70.0, 40.0, 30.0),
+        "deep": (7.0, None, None, None), "derived": (30.0, 20.0, 5.0, 15.0),
+    }
+
+
+def _plain_cash_flow(tags: dict[str, float], closing: dict[str, float]) -> tuple:
+    """The cash-flow figures of one period, step by step."""
+    def first(*names):
+        return next((tags[n] for n in names if n in tags), None)
+
+    def added(*terms):
+        return sum(t for t in terms if t is not None) if any(t is not None for t in terms) else None
+
+    out = []
+    for x in ("Operating", "Financing", "Investing"):
+        total = first(f"NetCashProvidedByUsedIn{x}Activities")
+        cont = first(f"NetCashProvidedByUsedIn{x}ActivitiesContinuingOperations")
+        disc = first(f"CashProvidedByUsedIn{x}ActivitiesDiscontinuedOperations", f"CashProvidedByUsedInDiscontinuedOperations{x}Activities")
+        total = total if total is not None else added(cont, disc)
+        if total is not None:
+            if cont is None and disc is None:
+                cont = total
+            elif cont is None:
+                cont = total - disc
+            elif disc is None:
+                disc = total - cont
+        total, cont, disc = total or 0.0, cont or 0.0, disc or 0.0
+        out += [cont + disc if total == cont and disc else total, cont, disc]
+    e, r = "EffectOfExchangeRateOnCash", "CashEquivalentsRestrictedCashAndRestrictedCashEquivalents"
+    for effect in (first(f"{e}{r}IncludingDisposalGroupAndDiscontinuedOperations"),
+                   added(first(e + r, e + "AndCashEquivalents", e), first(f"{e}{r}DisposalGroupIncludingDiscontinuedOperations")),
+                   added(first(f"{e}AndCashEquivalentsContinuingOperations", f"{e}ContinuingOperations"),
+                         first(f"{e}AndCashEquivalentsDiscontinuedOperations", f"{e}DiscontinuedOperations")), 0.0):
+        if effect is not None:
+            break
+    change = first(f"Cash{r}PeriodIncreaseDecreaseIncludingExchangeRateEffect", "CashAndCashEquivalentsPeriodIncreaseDecrease",
+                   "CashPeriodIncreaseDecrease")
+    end = next((closing[n] for n in ops.CLOSING_CASH_TAGS if n in closing), None)
+    return (*out, effect, change if change is not None else out[0] + out[3] + out[6] + effect, end)
+
+
+def test_cash_flows_match_a_plain_version_for_random_sets_of_tags(spark):
+    rng = random.Random(1)
+    flows = [t for kinds in ops.ACTIVITY_TAGS.values() for tags in kinds.values() for t in tags] + ops.RATE_EFFECT_TAGS + ops.CASH_CHANGE_TAGS
+    cases, ends = {}, {}
+    for i in range(400):
+        cases[f"f{i}"] = {t: float(rng.choice([0, 1, 2, 5])) for t in rng.sample(flows, rng.randint(1, 6))}
+        ends[f"f{i}"] = {t: float(rng.randint(1, 9)) for t in rng.sample(ops.CLOSING_CASH_TAGS, rng.randint(0, 3))}
+    facts = _facts(spark, cases, 2).union(_facts(spark, ends | {"no flows": {"Cash": 1}}, 0)).union(_facts(spark, {"long": cases["f1"]}, 5))
+    got = {r["adsh"]: tuple(r[3:]) for r in ops.comparable_cash_flows(facts).collect()}
+    assert got == {k: _plain_cash_flow(cases[k], ends[k]) for k in cases}
+
+
+def test_every_balance_sheet_figure_is_explained(spark):
+    facts = _facts(spark, {
+        "two": {"Assets": 100, "Liabilities": 60}, "net": {"AssetsNet": 9, "PartnersCapital": 4},
+        "debt": {"LiabilitiesCurrent": 5, "LongTermDebtNoncurrent": 7}, "part": {"AssetsNoncurrent": 3},
+    }, qtrs=0)
+    rows = ops.explain_balance_sheets(facts).collect()
+    got = {(r.adsh, r.measure): (r.value, r.rule, r.source) for r in rows}
+    assert {k[1]: v for k, v in got.items() if k[0] == "two"} == {
+        "Assets": (100.0, 0, "Assets"), "Liabilities": (60.0, 0, "Liabilities"), "Equity": (40.0, 3, None), "AssetsCurrent": (100.0, 6, None),
+        "LiabilitiesCurrent": (60.0, 6, None), "AssetsNoncurrent": (0.0, 1, None), "LiabilitiesNoncurrent": (0.0, 2, None)}
+    assert got["net", "Assets"] == (9.0, 0, "AssetsNet") and got["net", "Equity"] == (4.0, 0, "PartnersCapital")
+    assert got["debt", "LiabilitiesNoncurrent"] == (7.0, 4, "LongTermDebtNoncurrent") and got["debt", "Liabilities"] == (12.0, 2, None)
+    assert got["part", "Assets"] == (3.0, 5, None)
+    assert len({r.description for r in rows}) == len({r.rule for r in rows}) and all(r.description for r in rows)
+
+
+def test_explained_figures_are_those_of_the_completed_balance_sheets(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "odd")
+    wide = {(r.adsh, r.ddate, m): r[m] for r in comparable.complete_balance_sheets(spark, data_dir).collect()
+            for m in ops.BALANCE_COLUMNS if r[m] is not None}
+    assert {(r.adsh, r.ddate, r.measure): r.value for r in comparable.explain_balance_sheets(spark, data_dir).collect()} == wide
+
+
 def test_net_income_sources(spark):
     facts = _facts(spark, {
         "flipped": {ops.PRETAX: 100, "IncomeTaxExpenseBenefit": -20, "ProfitLoss": 80},

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+
+import pytest
 
 from ledgerpanel.operators import standardize as st
 from ledgerpanel.plans import standardize as jobs
@@ -136,3 +139,42 @@ def test_cash_flow_details_sum_parts_and_sign_values(spark):
     r, = st.cash_flow_details(spark.createDataFrame(
         rows, "adsh string, tag string, version string, coreg string, ddate int, qtrs int, uom string, value double")).collect()
     assert (r["DepreciationDepletionAndAmortization"], r["PaymentsOfDividends"], r["RepaymentsOfDebt"]) == (5.0, -5.0, None)
+
+
+@pytest.mark.parametrize("tag", ["InvestmentIncomeInterest", "RegulatedAndUnregulatedOperatingRevenue", "SalesRevenueGoodsGross"])
+def test_revenue_under_any_of_its_tags(spark, tag):
+    r, = _standard(spark, "IS", [(tag, 100.0), ("CostOfRevenue", 40.0)], 1)
+    assert (r["Revenues"], r["GrossProfit"]) == (100.0, 60.0)
+
+
+def test_overlapping_cost_parts_count_once(spark):
+    sold = "CostOfGoodsAndServicesSold"
+    r, = _standard(spark, "IS", [("Revenues", 100.0), (f"{sold}DepreciationAndAmortization", 10.0), (f"{sold}Depreciation", 7.0),
+                                 (f"{sold}Overhead", -20.0), ("GeneralAndAdministrativeExpense", 3.0), ("SellingAndMarketingExpense", 2.0)], 1)
+    assert (r["CostOfRevenue"], r["GrossProfit"], r["OperatingExpenses"], r["OperatingIncomeLoss"]) == (30.0, 70.0, 5.0, 65.0)
+
+
+def test_cash_flow_with_restricted_cash_and_missing_activities(spark):
+    restricted = "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents"
+    r, = _standard(spark, "CF", [("NetCashProvidedByUsedInOperatingActivities", 9.0), ("CashAndDueFromBanks", 5.0, 0), (restricted, 30.0, 0)], 1)
+    assert (r["CashAndCashEquivalentsEndOfPeriod"], r["NetCashFinancing"], r["CashInvestingDisc"], r["CashPeriodChange"]) == (30.0, 0.0, 0.0, 9.0)
+    assert r["val_closing_cash"] == 0
+    r, = _standard(spark, "CF", [("NetCashProvidedByUsedInOperatingActivities", 9.0)], 1)
+    assert r["CashAndCashEquivalentsEndOfPeriod"] is None and r["val_closing_cash"] == 99
+
+
+def test_continuing_operations_reported_as_the_total(spark):
+    x = "ProvidedByUsedInOperatingActivities"
+    r, = _standard(spark, "CF", [(f"NetCash{x}", 9.0), (f"NetCash{x}ContinuingOperations", 9.0), (f"Cash{x}DiscontinuedOperations", 2.0)], 1)
+    assert (r["NetCashOperating"], r["NetCashOperatingCont"], r["CashOperatingDisc"]) == (11.0, 9.0, 2.0)
+    assert "CF_OperatingContinuingMixup" in r["rules"]
+
+
+def test_audit_counts_the_rows_on_which_a_rule_fired(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    result = jobs.standardize_balance_sheet(spark, data_dir).select("rules").collect()
+    audit = [r for r in jobs.rule_audit(spark, data_dir).collect() if r.stmt == "BS"]
+    fired = Counter(rule for r in result for rule in r.rules)
+    assert {r.key: r["rows"] for r in audit if r.view == "rule"} == fired and fired
+    assert {r.key: r["rows"] for r in audit if r.view == "per_row"} == Counter(str(len(r.rules)) for r in result)
+    assert all(r.description for r in audit if r.view == "rule")
