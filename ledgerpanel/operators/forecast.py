@@ -1,9 +1,10 @@
 """Per-company forecasts: least squares over expanding folds, a pooled regression and ARIMA(1,1,1).
 
-Each fit sees one company's quarterly history (or the per-date cross
-section), a group bounded by the calendar rather than by the data volume,
-so grouped ``applyInPandas`` with a small NumPy solve is the natural unit.
-Fold membership and all reductions stay in Spark.
+A regression sees one company's quarterly history (or the per-date cross
+section), a group bounded by the calendar rather than by the data volume, so
+grouped ``applyInPandas`` with a small NumPy solve is the natural unit. ARIMA
+needs only lagged values and sums of their products, which Spark's windows
+and aggregations give for all companies at once.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 REGRESSORS = ["Revenues", "GrossProfit", "ProfitLoss"]
 TARGET = "NetIncomeLoss"
@@ -76,108 +78,108 @@ def pooled_regression(dated: DataFrame) -> DataFrame:
     )
 
 
-# ---- ARIMA(1,1,1) by conditional sum of squares ----------------------------------------------------
-
-def _residuals(params: np.ndarray, w: np.ndarray) -> np.ndarray:
-    c, phi, theta = params
-    e = np.zeros(len(w))
-    for t in range(1, len(w)):
-        e[t] = w[t] - c - phi * w[t - 1] - theta * e[t - 1]
-    return e[1:]
-
-
-def _css(params: np.ndarray, w: np.ndarray) -> float:
-    if abs(params[1]) >= 0.999 or abs(params[2]) >= 0.999:
-        return 1e300
-    r = _residuals(params, w)
-    return float(np.dot(r, r))
-
-
-def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: float = 1e-10) -> np.ndarray:
-    """A plain Nelder–Mead minimizer (no SciPy needed)."""
-    n = len(x0)
-    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
-
-
-def fit_arima111(y: np.ndarray) -> dict:
-    """Constant, AR and MA coefficients of ARIMA(1,1,1) on ``y`` by conditional least squares."""
-    w = np.diff(y)
-    scale = float(np.std(w)) or 1.0
-    ws = w / scale
-    params = nelder_mead(lambda p: _css(p, ws), np.array([float(np.mean(ws)), 0.1, 0.1]))
-    r = _residuals(params, ws) * scale
-    m = len(r)
-    sigma2 = float(np.dot(r, r) / m) if m else float("nan")
-    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1) if m and sigma2 > 0 else float("nan")
-    e_full = np.concatenate([[0.0], r])
-    return {"const": params[0] * scale, "phi": params[1], "theta": params[2], "sigma2": sigma2, "loglik": loglik,
-            "w_last": float(w[-1]), "e_last": float(e_full[-1]), "y_last": float(y[-1])}
-
-
-def forecast_arima111(fit: dict, steps: int) -> np.ndarray:
-    """Level forecasts for the next ``steps`` periods."""
-    out, w_prev, e_prev, y_prev = [], fit["w_last"], fit["e_last"], fit["y_last"]
-    for h in range(steps):
-        w_hat = fit["const"] + fit["phi"] * w_prev + (fit["theta"] * e_prev if h == 0 else 0.0)
-        y_prev = y_prev + w_hat
-        out.append(y_prev)
-        w_prev = w_hat
-    return np.array(out)
-
+# ---- ARIMA(1,1,1) by two least-squares fits ----------------------------------------------------------
 
+#: Differences that the first fit looks back on to find the shocks.
+LONG_LAGS = 4
 MIN_ARIMA_ROWS = 8
-ARIMA_SCHEMA = ("entity string, rows int, status string, const double, phi double, theta double, sigma2 double, "
-                "loglik double, forecast double, fold_mse double")
-
-
-def _arima_group(pdf: pd.DataFrame, k: int = 5) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    y = pdf[TARGET].to_numpy(float)
-    base = {"entity": [str(pdf["entity"].iloc[0])], "rows": [len(y)]}
-    if len(y) < MIN_ARIMA_ROWS:
-        return pd.DataFrame({**base, "status": ["short_series"], **{c: [None] for c in
-                             ("const", "phi", "theta", "sigma2", "loglik", "forecast", "fold_mse")}})
-    fit = fit_arima111(y)
-    b = len(y) // (k + 1)
-    errors = []
-    for f in range(1, k + 1):
-        end = len(y) - (k + 1 - f) * b
-        if end >= MIN_ARIMA_ROWS - 2 and b > 0:
-            part = fit_arima111(y[:end])
-            pred = forecast_arima111(part, b)
-            errors.append(float(np.mean((y[end:end + b] - pred) ** 2)))
-    return pd.DataFrame({**base, "status": ["ok"], "const": [fit["const"]], "phi": [fit["phi"]], "theta": [fit["theta"]],
-                         "sigma2": [fit["sigma2"]], "loglik": [fit["loglik"]],
-                         "forecast": [float(forecast_arima111(fit, 1)[0])],
-                         "fold_mse": [float(np.mean(errors)) if errors else None]})
+FOLDS = 5
+#: Coefficients are kept within the range of stable series.
+STABLE = 0.99
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def solve(covariances: pd.Series, targets: pd.Series) -> pd.Series:
+    """The slopes of many small least-squares fits from their covariances, row by row; the shortest ones if several fit."""
+    a = np.stack(covariances.to_numpy())
+    width = int(round(a.shape[1] ** 0.5))
+    slopes = np.linalg.pinv(a.reshape(-1, width, width), hermitian=True) @ np.stack(targets.to_numpy())[:, :, None]
+    return pd.Series(list(slopes[:, :, 0]))
+
+
+def grouped_least_squares(df: DataFrame, by: list[str], target: str, regressors: list[str]) -> DataFrame:
+    """Intercept and slopes per group: ``*by, fitted_rows, coef`` with the intercept first.
+
+    Only sums of products are gathered, with partial sums before the shuffle.
+    Rows with a null among the variables do not count.
+    """
+    rows = df.na.drop("any", subset=[target, *regressors])
+    sums = rows.groupBy(*by).agg(
+        F.count("*").alias("fitted_rows"),
+        F.array(*[F.covar_pop(x, y) for x in regressors for y in regressors]).alias("xx"),
+        F.array(*[F.covar_pop(x, target) for x in regressors]).alias("xy"),
+        F.array(*[F.avg(x) for x in regressors]).alias("x"), F.avg(target).alias("y"))
+    fitted = sums.withColumn("slopes", solve("xx", "xy"))
+    products = F.zip_with("slopes", "x", lambda s, x: s * x)
+    intercept = F.col("y") - F.aggregate(products, F.lit(0.0), lambda total, p: total + p)
+    return fitted.select(*by, "fitted_rows", F.concat(F.array(intercept), "slopes").alias("coef"))
+
+
+def _fitted(coef: str, regressors: list[str]) -> Column:
+    out = F.get(coef, F.lit(0))
+    for i, name in enumerate(regressors, 1):
+        out = out + F.get(coef, F.lit(i)) * F.col(name)
+    return out
+
+
+def fit_arima(series: DataFrame, by: list[str]) -> DataFrame:
+    """ARIMA(1,1,1) of ``y`` in the order of ``pos`` for every group at once.
+
+    A long autoregression of the differences leaves residuals that stand for
+    the shocks; regressing each difference on the one before it and on the
+    shock before it then gives both coefficients. Output: ``*by, const, phi,
+    theta, sigma2, loglik``, the last level, difference and shock, and
+    ``fitted``, the one-step predictions of the levels in order.
+    """
+    w = Window.partitionBy(*by).orderBy("pos")
+    lags = [f"w{i}" for i in range(1, LONG_LAGS + 1)]
+    rows = series.select(*by, "pos", "y", (F.col("y") - F.lag("y").over(w)).alias("w"))
+    rows = rows.select("*", *[F.lag("w", i).over(w).alias(name) for i, name in enumerate(lags, 1)])
+    long = grouped_least_squares(rows, by, "w", lags).withColumnRenamed("coef", "long").drop("fitted_rows")
+    rows = rows.join(long, by).withColumn("shock", F.col("w") - _fitted("long", lags))
+    rows = rows.withColumn("shock1", F.lag("shock").over(w)).drop("long")
+    short = grouped_least_squares(rows, by, "w", ["w1", "shock1"])
+
+    def stable(i: int) -> Column:
+        return F.greatest(F.lit(-STABLE), F.least(F.lit(STABLE), F.get("coef", F.lit(i))))
+
+    rows = rows.join(short.select(*by, F.array(F.get("coef", F.lit(0)), stable(1), stable(2)).alias("coef")), by)
+    rows = rows.withColumn("rest", F.col("w") - _fitted("coef", ["w1", "shock1"]))
+    found = rows.groupBy(*by).agg(
+        F.first("coef").alias("coef"), F.avg(F.col("rest") ** 2).alias("sigma2"), F.count("rest").alias("n"),
+        F.max_by(F.struct("y", "w", F.coalesce("rest", F.lit(0.0)).alias("shock")), "pos").alias("last"),
+        F.array_sort(F.collect_list(F.when(F.col("rest").isNotNull(), F.struct("pos", (F.col("y") - F.col("rest")).alias("level"))))).alias("f"))
+    loglik = F.when(F.col("sigma2") > 0, -F.col("n") / 2 * (F.log(2 * math.pi * F.col("sigma2")) + 1))
+    return found.select(*by, *[F.get("coef", F.lit(i)).alias(c) for i, c in enumerate(("const", "phi", "theta"))], "sigma2",
+                        loglik.alias("loglik"), "last", F.transform("f", lambda x: x["level"]).alias("fitted"))
+
+
+def forecast_level(steps: Column) -> Column:
+    """The level so many steps after the last one of a fit; differences approach their mean by the factor phi each step."""
+    first = F.col("const") + F.col("phi") * F.col("last.w") + F.col("theta") * F.col("last.shock")
+    mean = F.col("const") / (1 - F.col("phi"))
+    return F.col("last.y") + steps * mean + (first - mean) * (1 - F.pow("phi", steps)) / (1 - F.col("phi"))
 
 
 def entity_arima(series: DataFrame, entity: str = "cik") -> DataFrame:
-    """ARIMA(1,1,1) per entity: coefficients, likelihood, one-step forecast and mean fold error."""
+    """ARIMA(1,1,1) per entity: coefficients, likelihood, fitted levels, one-step forecast and mean squared error over five expanding folds.
+
+    All entities and folds are fitted in the same few jobs. Series under
+    eight rows have no fit and say so in ``status``.
+    """
+    w = Window.partitionBy("entity").orderBy("date", TARGET)
     rows = series.where(F.col(TARGET).isNotNull()).select(F.col(entity).cast("string").alias("entity"), "date", TARGET)
-    return rows.groupBy("entity").applyInPandas(lambda pdf: _arima_group(pdf), ARIMA_SCHEMA)
+    rows = rows.select("entity", F.col(TARGET).alias("y"), F.row_number().over(w).alias("pos"), F.count("*").over(Window.partitionBy("entity")).alias("rows"))
+    block = F.floor(F.col("rows") / (FOLDS + 1))
+    # Fold 0 holds the whole series, fold f all but its last blocks; the block after it is its test.
+    parts = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))).withColumn(
+        "end", F.when(F.col("fold") == 0, F.col("rows")).otherwise(F.col("rows") - (FOLDS + 1 - F.col("fold")) * block))
+    parts = parts.where((F.col("rows") >= MIN_ARIMA_ROWS) & (F.col("end") >= MIN_ARIMA_ROWS))
+    fits = fit_arima(parts.where("pos <= end"), ["entity", "fold"]).where("phi IS NOT NULL")
+    tests = parts.where((F.col("fold") > 0) & (F.col("pos") > F.col("end")) & (F.col("pos") <= F.col("end") + block))
+    errors = tests.join(fits, ["entity", "fold"]).groupBy("entity", "fold").agg(
+        F.avg((F.col("y") - forecast_level(F.col("pos") - F.col("end"))) ** 2).alias("mse")).groupBy("entity").agg(F.avg("mse").alias("fold_mse"))
+    whole = fits.where("fold = 0").select("entity", "const", "phi", "theta", "sigma2", "loglik", forecast_level(F.lit(1)).alias("forecast"), "fitted")
+    out = rows.groupBy("entity").agg(F.count("*").cast("int").alias("rows")).join(whole, "entity", "left").join(errors, "entity", "left")
+    return out.select("entity", "rows", F.when(F.col("phi").isNull(), "short_series").otherwise("ok").alias("status"), "const", "phi", "theta",
+                      "sigma2", "loglik", "forecast", "fold_mse", "fitted")

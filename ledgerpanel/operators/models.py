@@ -13,9 +13,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression,
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +109,61 @@ def scored(model, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def loss_by_trees(model: PipelineModel, df: DataFrame) -> list[float]:
+    """The mean log-loss of a boosted-tree pipeline's first 1, 2, ... trees, from one pass over the rows.
+
+    MLlib counts the loss of a margin twice.
+    """
+    return [x / 2 for x in model.stages[-1].evaluateEachIteration(with_vectors(df))]
+
+
+def first_trees(model: PipelineModel, n: int) -> PipelineModel:
+    """A boosted-tree pipeline cut to its first ``n`` trees."""
+    full = model.stages[-1]._java_obj
+    jvm, gateway = SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = gateway.new_array(jvm.double, n)
+    for i in range(n):
+        trees[i], weights[i] = full.trees()[i], full.treeWeights()[i]
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(full.uid(), trees, weights, full.numFeatures(), full.numClasses())
+    return PipelineModel([*model.stages[:-1], GBTClassificationModel(cut.setFeaturesCol("fv"))])
+
+
+@dataclass
+class GrowthAmount:
+    """Growth as a number: a ridge regression, and boosted trees for what it leaves over.
+
+    Predictions stay within the growth seen in training, since single
+    features can lie far outside their usual range.
+    """
+
+    linear: PipelineModel
+    trees: PipelineModel
+    low: float
+    high: float
+
+    @classmethod
+    def fit(cls, df: DataFrame) -> GrowthAmount:
+        """Fit on ``features`` and ``actual``."""
+        data = with_vectors(df).persist()
+        linear = Pipeline(stages=[LinearRegression(featuresCol="fv", labelCol="actual", predictionCol="line", regParam=1e-3)]).fit(data)
+        left = linear.transform(data).withColumn("left", F.col("actual") - F.col("line"))
+        trees = Pipeline(stages=[GBTRegressor(featuresCol="fv", labelCol="left", predictionCol="rest", maxIter=20, maxDepth=3,
+                                              stepSize=0.1, seed=17)]).fit(left)
+        low, high = data.agg(F.min("actual"), F.max("actual")).first()
+        data.unpersist()
+        return cls(linear, trees, low, high)
+
+    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """The ``keep`` columns of prepared rows and ``predicted``."""
+        out = self.trees.transform(self.linear.transform(with_vectors(df, label=None)))
+        return out.select(*keep, F.greatest(F.lit(self.low), F.least(F.lit(self.high), F.col("line") + F.col("rest"))).alias("predicted"))
+
+    def save(self, path: str) -> None:
+        save_model(self.linear, path + "/linear")
+        save_model(self.trees, path + "/trees")
+
+
 # ---- kernel SVM through random Fourier features -----------------------------------------------
 
 @dataclass

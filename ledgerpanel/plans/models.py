@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators import labels as lab_ops
 from ledgerpanel.operators import metrics
 from ledgerpanel.operators import models as m
-from ledgerpanel.operators.features import NUMERIC_FEATURES, FeaturePreparer, PreparedFeatures
+from ledgerpanel.operators.features import (NON_FEATURES, NUMERIC_FEATURES, FeaturePreparer, PreparedFeatures, feature_roles,
+                                            with_quarter_of_year)
 from ledgerpanel.operators.stats import exact_quantiles
 from ledgerpanel.plans.common import output_path
 from ledgerpanel.plans.panel import panel_version, stored_panel
+from ledgerpanel.sources import sinks
 
 KEYS = ["cik", "ticker", "date", "filed"]
 _PREPARERS: dict[tuple[str, str, str], PreparedFeatures] = {}
@@ -117,6 +119,51 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.scored(model, rows, KEYS + ["target"])
 
 
+def choose_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log-loss on training and test tickers for every number of boosted trees; ``best`` marks the lowest test loss.
+
+    One model of 200 trees is fitted on the training rows and judged after
+    each tree. The model cut to the best number is saved with its preparer.
+    """
+    schema = "trees int, train_loss double, test_loss double, best boolean"
+    rows = labelled_rows(spark, data_dir).persist()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    if train.isEmpty() or test.isEmpty():
+        return spark.createDataFrame([], schema)
+    prep = FeaturePreparer().fit(train)
+    parts = [prep.transform(part, keep=["target"]).persist() for part in (train, test)]
+    model = m.fit_pipeline(m.boosted_trees(), parts[0])
+    train_loss, test_loss = (m.loss_by_trees(model, part) for part in parts)
+    best = min(range(len(test_loss)), key=test_loss.__getitem__) + 1
+    path = output_path(spark, data_dir, "models/monitored")
+    prep.save(spark, path + "/preparer")
+    m.save_model(m.first_trees(model, best), path + "/model")
+    for part in (rows, *parts):
+        part.unpersist()
+    return spark.createDataFrame([(i, a, b, i == best) for i, (a, b) in enumerate(zip(train_loss, test_loss), 1)], schema)
+
+
+def predict_growth_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's market-cap growth of every labelled row as a number, learned from the training tickers.
+
+    Models, preparer and the errors on the test tickers (mean squared error,
+    mean absolute error, R2) are saved.
+    """
+    rows = labelled_rows(spark, data_dir).withColumnRenamed("forward_growth", "actual").persist()
+    train, keep = rows.where("split = 'train'"), [*KEYS, "split", "actual"]
+    if train.isEmpty():
+        return rows.select(*keep, F.lit(None).cast("double").alias("predicted"))
+    prep = FeaturePreparer(*feature_roles(with_quarter_of_year(train), [*NON_FEATURES, "split", "actual"])).fit(train)
+    model = m.GrowthAmount.fit(prep.transform(train, keep=["actual"]))
+    path = output_path(spark, data_dir, "models/growth_amount")
+    prep.save(spark, path + "/preparer")
+    model.save(path)
+    out = sinks.write_and_read(model.transform(prep.transform(rows, keep=keep), keep), path + "/predictions")
+    sinks.write_table(metrics.regression_metrics(out.where("split = 'test'"), "actual", "predicted"), path + "/errors")
+    rows.unpersist()
+    return out
+
+
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour vote of each test row among the training rows."""
     rows = prepared_labelled(spark, data_dir).persist()
@@ -265,17 +312,21 @@ def train_growth_classifier(spark: SparkSession, data_dir: str, horizon: str = "
     with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
         futures = [pool.submit(_evaluate, folded.where(F.col("fold") != f), folded.where(F.col("fold") == f),
                                lambda d: m.fit_pipeline(m.boosted_trees(), d)) for f in range(1, k + 1)]
-        prep, model = fit_and_store(spark, data_dir, key, train)
+        prep, model = fit_and_store(spark, data_dir, key, train, evaluated=True)
         fold_results = [x.result() for x in futures]
     test_result = _fold_metrics(m.scored(model, prep.transform(test, keep=KEYS + ["target"]), KEYS + ["target"]))
     return _cv_table(spark, fold_results, test_result, {"positive_rate": positive_rate})
 
 
-def fit_and_store(spark: SparkSession, data_dir: str, key: m.ModelKey, train_raw: DataFrame):
-    """Fit the preparer and boosted trees on the training rows and store both under the model key."""
+def fit_and_store(spark: SparkSession, data_dir: str, key: m.ModelKey, train_raw: DataFrame, evaluated: bool = False):
+    """Fit the preparer and boosted trees on the given rows and store both under the model key.
+
+    Models of the training tickers alone (``evaluated``) lie apart from those
+    that answer requests, which learn from all tickers.
+    """
     prep = FeaturePreparer().fit(train_raw)
     model = m.fit_pipeline(m.boosted_trees(), prep.transform(train_raw, keep=KEYS + ["target"]))
-    path = key.path(models_root(spark, data_dir))
+    path = key.path(models_root(spark, data_dir) + ("/evaluated" if evaluated else ""))
     prep.save(spark, path + "/preparer")
     m.save_model(model, path + "/model")
     return prep, model

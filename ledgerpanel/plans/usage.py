@@ -93,7 +93,7 @@ def raw_filings_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-by-quarter panel straight from raw facts, written as a table.
 
     Only facts about a report's own period matter, a small part of all; they
-    are stored once and then read by each statement's job.
+    are stored once and then read for each statement.
     """
     t = tables(spark, data_dir)
     filings = t.filing_sub.where(F.col("form").isin(ops.MAIN_FORMS)).select(
@@ -101,12 +101,18 @@ def raw_filings_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     filings = filter_years(filings.where("n IS NOT NULL"))
     own = t.filing_num.join(filings.select("adsh", F.col("period").alias("ddate"), "n"), ["adsh", "ddate"]).where(
         F.col("qtrs").isin(0) | (F.col("qtrs") == F.col("n"))).drop("n")
-    facts = sinks.write_and_read(own.select(*t.filing_num.columns), output_path(spark, data_dir, "own_period_facts"))
-    joined = filings.join(comparable.complete_balance_sheets(facts).drop("ddate"), "adsh")
-    results = comparable.comparable_operating_results(facts)
-    for statement, how in ((comparable.comparable_revenues(facts).select("adsh", "ddate", "qtrs", "Revenues"), "left"), (results, "left"),
-                           (comparable.comparable_net_income(facts), "left"), (comparable.comparable_cash_flows(facts), "inner")):
-        joined = joined.join(statement.drop("ddate", "qtrs"), "adsh", how)
+    base = output_path(spark, data_dir, "raw_panel_parts")
+    facts = sinks.write_and_read(own.select(*t.filing_num.columns), f"{base}/facts")
+    statements = {
+        "balance": comparable.complete_balance_sheets(facts).drop("ddate"),
+        "revenues": comparable.comparable_revenues(facts).select("adsh", "Revenues"),
+        "results": comparable.comparable_operating_results(facts).drop("ddate", "qtrs"),
+        "net_income": comparable.comparable_net_income(facts).drop("ddate", "qtrs"),
+        "cash": comparable.comparable_cash_flows(facts).drop("ddate", "qtrs"),
+    }
+    joined = filings
+    for name, rows in statements.items():  # stored, so that each is planned on its own
+        joined = joined.join(sinks.write_and_read(rows, f"{base}/{name}"), "adsh", "inner" if name in ("balance", "cash") else "left")
     joined = joined.where(F.coalesce(*INCOME).isNotNull())
     before = Window.partitionBy("cik", "fy").orderBy("period", "filed", "adsh")
     joined = joined.withColumns({c: F.coalesce(F.col(c) - F.lag(c).over(before), F.col(c)) for c in INCOME})

@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpanel.operators import forecast as fc
+from ledgerpanel.operators import metrics
+from ledgerpanel.operators import models as m
 from ledgerpanel.operators.features import FeaturePreparer
 from ledgerpanel.operators.models import knn_classify
+from ledgerpanel.plans import scoring
 
 
 def test_preparer_hand_worked(spark):
@@ -63,17 +66,64 @@ def test_least_squares_min_norm_on_singular_system():
     assert coef[2] == pytest.approx(coef[3])
 
 
-def test_arima_recovers_planted_coefficients():
+def test_arima_recovers_planted_coefficients_of_many_companies(spark):
     rng = np.random.default_rng(1)
-    # Made-up ARIMA(1,1,1) series: phi 0.5, theta 0.3, constant 0.2.
-    n, phi, theta, c = 600, 0.5, 0.3, 0.2
-    e = rng.normal(size=n)
-    w = np.zeros(n)
-    for t in range(1, n):
-        w[t] = c + phi * w[t - 1] + e[t] + theta * e[t - 1]
-    fit = fc.fit_arima111(np.cumsum(w))
-    assert fit["phi"] == pytest.approx(phi, abs=0.12)
-    assert fit["theta"] == pytest.approx(theta, abs=0.12)
+    # Made-up ARIMA(1,1,1) series of several companies, each with coefficients of its own, and a short one.
+    planted, rows = {"a": (0.5, 0.3), "b": (-0.5, -0.3), "c": (0.6, 0.2), "d": (0.3, 0.4)}, [("short", i, float(i)) for i in range(5)]
+    for name, (phi, theta) in planted.items():
+        e, w = rng.normal(size=2000), np.zeros(2000)
+        for t in range(1, 2000):
+            w[t] = 0.2 + phi * w[t - 1] + e[t] + theta * e[t - 1]
+        rows += [(name, i, float(y)) for i, y in enumerate(np.cumsum(w))]
+    df = spark.createDataFrame(rows, "cik string, day int, NetIncomeLoss double").withColumn("date", F.date_add(F.lit("1990-01-01").cast("date"), F.col("day")))
+    out = {r.entity: r for r in fc.entity_arima(df).collect()}
+    assert out["short"].status == "short_series" and out["short"].phi is None and len(out) == 5
+    for name, (phi, theta) in planted.items():
+        r = out[name]
+        assert r.phi == pytest.approx(phi, abs=0.1) and r.theta == pytest.approx(theta, abs=0.1) and r.sigma2 == pytest.approx(1, abs=0.1)
+        assert len(r.fitted) > 1990 and np.isfinite(r.loglik) and r.fold_mse > 0
+
+
+def test_forecast_follows_the_recursion(spark):
+    fit = spark.createDataFrame([(0.3, 0.5, -0.2, (10.0, 2.0, 0.4))], "const double, phi double, theta double, last struct<y:double,w:double,shock:double>")
+    got = fit.select(*[fc.forecast_level(F.lit(h)) for h in (1, 2, 3)]).first()
+    level, w = 10.0, 0.3 + 0.5 * 2.0 - 0.2 * 0.4
+    for value in got:
+        level += w
+        assert value == pytest.approx(level)
+        w = 0.3 + 0.5 * w
+
+
+def test_growth_amount_learns_a_planted_relation(spark):
+    rng = np.random.default_rng(3)
+    x = rng.lognormal(0, 1.5, (1500, 6))
+    rows = [([float(v) for v in r], float(0.4 * r[2] + rng.normal(0, 0.05))) for r in x]
+    df = spark.createDataFrame(rows, "features array<double>, actual double").withColumn("i", F.monotonically_increasing_id() % 5)
+    model = m.GrowthAmount.fit(df.where("i > 0"))
+    errors = metrics.regression_metrics(model.transform(df.where("i = 0"), ["actual"]), "actual", "predicted").first()
+    assert errors.r2 > 0.9
+
+
+def test_monitored_trees_can_be_cut_where_the_loss_is_lowest(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [([float(a), float(b)], int(a + rng.normal(0, 0.5) > 0)) for a, b in rng.normal(size=(400, 2))]
+    df = spark.createDataFrame(rows, "features array<double>, target int")
+    model = m.fit_pipeline(m.boosted_trees(trees=6, rate=0.3, depth=3), df)
+    losses = m.loss_by_trees(model, df)
+    for n in (1, 4, 6):
+        m.save_model(m.first_trees(model, n), str(tmp_path / str(n)))
+        loaded = m.load_model(spark, str(tmp_path / str(n)))
+        p = F.when(F.col("target") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+        assert m.scored(loaded, df, ["target"]).agg(F.avg(-F.log(p))).first()[0] == pytest.approx(losses[n - 1], rel=1e-6)
+
+
+def test_requests_with_impossible_sequence_lengths_get_a_status(spark):
+    serving = spark.createDataFrame([("A", "2020-Q1", 1)], "TICKER string, quarter string, pos int")
+    requests = spark.createDataFrame([(i, "a", "2020-Q1", kind, "year-ahead", "50%", n, False) for i, (kind, n) in enumerate(
+        [("rnn", 0), ("RNN", -3), ("rnn", 1), ("rnn", 2), ("xgb", 0)])],
+        "request_id long, ticker string, quarter string, model_type string, horizon string, threshold string, sequence int, small_cap boolean")
+    out = {r.request_id: r.status for r in scoring.request_status(scoring.normalized_requests(requests), serving).collect()}
+    assert out == {0: "invalid_parameter", 1: "invalid_parameter", 2: "ok", 3: "short_history", 4: "ok"}
 
 
 def test_entity_regression_matches_numpy(spark):
