@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m ledgerpanel panel.build_panel /data/tables --show 20
+    python -m ledgerpanel panel.build_panel /data/tables --sort ticker,-date --offset 100 --show 20
     python -m ledgerpanel standardize.standardize_income_statement /data/tables --output /data/out/is
 
 The job is ``<plans module>.<function>``; its result is shown, or written as
@@ -14,6 +15,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from ledgerpanel.operators.cleaning import slice_rows, sort_order
 from ledgerpanel.session import ensure_checkpoint_dir
 
 
@@ -23,6 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output folder is given")
+    parser.add_argument("--sort", help="columns to sort the printed rows by, with - before those that fall, e.g. --sort=-date,ticker")
+    parser.add_argument("--offset", type=int, default=0, help="sorted rows to skip before printing")
     args = parser.parse_args(argv)
 
     module_name, _, func_name = args.job.rpartition(".")
@@ -35,8 +39,12 @@ def main(argv: list[str] | None = None) -> None:
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+        return
+    if args.sort:
+        names = args.sort.split(",")
+        order = sort_order([n.lstrip("-") for n in names], [not n.startswith("-") for n in names])
+        result = slice_rows(result, order, args.offset, args.show)
+    result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

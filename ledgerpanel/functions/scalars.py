@@ -94,18 +94,3 @@ def is_ytd(fp="fp", qtrs="qtrs") -> Column:
         | ((p == "Q3") & (q == 3))
         | ((p == "FY") & (q == 4))
     )
-
-
-def date_parts(date) -> dict[str, Column]:
-    """Year, month and ISO text of a date, as named columns."""
-    d = _c(date)
-    return {"year": F.year(d), "month": F.month(d), "iso": F.date_format(d, "yyyy-MM-dd")}
-
-
-def tag_flags(col, tags: list[str], contains: str | None = None) -> Column:
-    """1 when the value is one of ``tags`` (or contains ``contains``), else 0."""
-    c = _c(col)
-    hit = c.isin(tags) if tags else F.lit(False)
-    if contains:
-        hit = hit | c.contains(contains)
-    return F.when(hit, 1).otherwise(0)

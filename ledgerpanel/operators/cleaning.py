@@ -1,4 +1,4 @@
-"""Generic reshaping helpers: conform to a schema, shape columns, filter dates, de-duplicate, stack, slice."""
+"""Generic reshaping helpers: conform to a schema, shape columns, de-duplicate, stack, sort and slice."""
 
 from __future__ import annotations
 
@@ -29,21 +29,6 @@ def shape_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str]
     return out
 
 
-def filter_dates(df: DataFrame, col: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Inclusive date range on the raw column, so the predicate reaches the scan."""
-    c = F.col(col)
-    if start is not None:
-        df = df.where(c >= F.to_date(F.lit(start)))
-    if end is not None:
-        df = df.where(c <= F.to_date(F.lit(end)))
-    return df
-
-
-def drop_missing(df: DataFrame, how: str = "any", subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with any (or all) of the given columns missing."""
-    return df.na.drop(how=how, subset=subset)
-
-
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """The first row per key in an explicit order (ties must be broken by ``order``)."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -56,30 +41,17 @@ def drop_sparse_rows(df: DataFrame, cols: list[str], limit: int = 20) -> DataFra
     return df.where(missing < limit)
 
 
-def select_entities(df: DataFrame, ids: DataFrame | list, key: str = "cik") -> DataFrame:
-    """Rows of the listed entities: an ``isin`` for a short list, a semi join for a table of ids."""
-    if isinstance(ids, DataFrame):
-        return df.join(ids.select(key).distinct(), key, "left_semi")
-    return df.where(F.col(key).isin(list(ids)))
-
-
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """Replace nulls in the given columns by constants."""
-    return df.na.fill(values)
-
-
 def stack(frames: list[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping duplicates; missing columns become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def sort_rows(df: DataFrame, keys: list[str], ascending: list[bool] | None = None) -> DataFrame:
-    """Multi-key ordering with nulls last; meant for final output only."""
-    asc = ascending or [True] * len(keys)
-    return df.orderBy(*[F.col(k).asc_nulls_last() if a else F.col(k).desc_nulls_last() for k, a in zip(keys, asc)])
+def sort_order(keys: list[str], ascending: list[bool] | None = None) -> list[Column]:
+    """Sort expressions for several keys, nulls last whichever way a key goes."""
+    return [F.col(k).asc_nulls_last() if up else F.col(k).desc_nulls_last() for k, up in zip(keys, ascending or [True] * len(keys))]
 
 
-def slice_rows(df: DataFrame, order: list[str], offset: int = 0, n: int | None = None) -> DataFrame:
-    """Rows ``offset`` .. ``offset + n`` in the given order (head, tail or a positional slice)."""
+def slice_rows(df: DataFrame, order: list[Column | str], offset: int = 0, n: int | None = None) -> DataFrame:
+    """Rows ``offset`` .. ``offset + n`` in the given order (head, tail or a positional slice); meant for final output only."""
     out = df.orderBy(*order).offset(offset)
     return out.limit(n) if n is not None else out

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerpanel.functions.scalars import quarter_end
+from ledgerpanel.functions.scalars import parse_month, quarter_end
+from ledgerpanel.operators.cleaning import first_per_key
 from ledgerpanel.schemas import MACRO_COLUMNS
 
 # Landed series id -> indicator column.
@@ -37,13 +38,10 @@ def first_vintage(obs: DataFrame, series_map: dict[str, str] = SERIES_MAP) -> Da
         .withColumn("num", F.expr("try_cast(value as double)"))
         .withColumn("indicator", mapping[F.col("series_id")])
     )
-    w = Window.partitionBy("series_id", "obs_date").orderBy(
-        F.col("realtime_start").asc_nulls_last(), F.col("num").asc_nulls_last()
-    )
-    kept = parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    kept = first_per_key(parsed, ["series_id", "obs_date"], [F.col("realtime_start").asc_nulls_last(), F.col("num").asc_nulls_last()])
     return kept.select(
         "indicator",
-        F.last_day(F.try_to_date(F.col("obs_date"), "yyyy-MM-dd")).alias("date"),
+        parse_month("obs_date").alias("date"),
         F.col("obs_date"),
         F.col("num").alias("value"),
     )

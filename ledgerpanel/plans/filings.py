@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerpanel.functions.scalars import parse_yyyymmdd
 from ledgerpanel.operators import filings as ops
+from ledgerpanel.operators.cleaning import drop_sparse_rows
 from ledgerpanel.plans.common import input_version, output_path, tables
 from ledgerpanel.sources import fact_store, sinks
 from ledgerpanel.sources.files import DUMP_KINDS
@@ -179,8 +180,7 @@ def reported_statement(facts: DataFrame, stmt: str, tags: list[str], max_missing
     keys = ["adsh", "cik", "name", "sic", "form", "fy", "fp", "filed", "ddate", "qtrs"]
     wide = ops.pivot_tags(facts.where(F.col("stmt") == stmt), keys, tags)
     if tags:
-        missing = sum((F.col(f"`{t}`").isNull().cast("int") for t in tags), F.lit(0))
-        wide = wide.where(missing < max_missing)
+        wide = drop_sparse_rows(wide, tags, max_missing)
     merged = {}
     for name, group in SYNONYMS.items():
         present = [g for g in group if g in tags]

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ledgerpanel.operators import labels as lab_ops
 from ledgerpanel.operators import metrics
 from ledgerpanel.operators import models as m
+from ledgerpanel.operators.cleaning import stack
 from ledgerpanel.operators.features import (NON_FEATURES, NUMERIC_FEATURES, FeaturePreparer, PreparedFeatures, feature_roles,
                                             with_quarter_of_year)
+from ledgerpanel.operators.sequences import with_recurrent_state
 from ledgerpanel.operators.stats import exact_quantiles
 from ledgerpanel.plans.common import output_path
 from ledgerpanel.plans.panel import panel_version, stored_panel
@@ -213,10 +215,7 @@ def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             pred = m.scored(m.fit_pipeline(est, train), test, KEYS + ["target"])
         bm = metrics.binary_metrics(pred.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted")))
         results.append(bm.select(F.lit(name).alias("classifier"), F.lit("fitted").alias("status"), "*"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return stack(results)
 
 
 def _fold_metrics(pred: DataFrame) -> dict[str, float]:
@@ -406,6 +405,29 @@ def train_sequence_classifier(spark: SparkSession, data_dir: str, length: int =
     return _sequence_run(spark, seqs, f"L{length}_h{horizon}_t{int(threshold * 100)}_{'small' if small_cap else 'all'}", weighted)
 
 
+def train_recurrent_classifier(spark: SparkSession, data_dir: str, length: int = 4, horizon: int = 4, threshold: float = 0.5) -> DataFrame:
+    """Growth label from a recurrent state over the last quarters, beside the perceptron that sees them all at once.
+
+    One row per model with its metrics on the held-out tickers. Without both
+    classes in training, or without held-out rows, they are null.
+    """
+    seqs = sequences(_prepared_panel(spark, data_dir), length, horizon, threshold)
+    split = lab_ops.group_split(seqs.select("ticker"), "ticker", 0.2, 42)
+    rows = with_recurrent_state(seqs.join(split, "ticker").withColumn("target", F.col("target").cast("int")), ["target", "split"]).persist()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    n, positive = train.agg(F.count("*"), F.sum("target")).first()
+    if n and 0 < positive < n and not test.isEmpty():
+        model = m.fit_pipeline(m.logistic(c=1.0, max_iter=200, n=n), train)
+        m.save_model(model, output_path(spark, data_dir, "models/recurrent"))
+        found = _fold_metrics(m.scored(model, test, ["target"]))
+    else:
+        found = dict.fromkeys(METRIC_NAMES)
+    rows.unpersist()
+    recurrent = spark.createDataFrame([("recurrent", positive / n if n else None, *(found[k] for k in METRIC_NAMES))],
+                                      "scenario string, positive_rate double, " + ", ".join(f"{k} double" for k in METRIC_NAMES))
+    return stack([recurrent, _sequence_run(spark, seqs, "perceptron")]).withColumnRenamed("scenario", "model")
+
+
 def scenario_sweep(spark: SparkSession, data_dir: str, lengths=(4, 8, 12), thresholds=(0.3, 0.5), sizes=(False, True),
                    horizons=(4,)) -> DataFrame:
     """One sequence model per scenario, with positive rate, accuracy, precision and recall."""
@@ -417,10 +439,7 @@ def scenario_sweep(spark: SparkSession, data_dir: str, lengths=(4, 8, 12), thres
                 for s in sizes:
                     seqs = sequences(prepared, length, h, t, s)
                     parts.append(_sequence_run(spark, seqs, f"L{length}_h{h}_t{int(t * 100)}_{'small' if s else 'all'}"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack(parts)
 
 
 # ---- median and level labels ----------------------------------------------------------------------

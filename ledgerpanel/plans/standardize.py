@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.operators import standardize as ops
+from ledgerpanel.operators.cleaning import stack
 from ledgerpanel.plans.common import output_path, tables
 from ledgerpanel.plans.filings import stored_facts
 from ledgerpanel.sources import sinks
@@ -55,9 +56,7 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(per_rule.select(F.lit(stmt).alias("stmt"), F.lit("rule").alias("view"), "key", "rows", (F.col("rows") / n).alias("share")))
         dist = res.groupBy(F.size("rules").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(dist.select(F.lit(stmt).alias("stmt"), F.lit("per_row").alias("view"), "key", "rows", (F.col("rows") / n).alias("share")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = stack(parts)
     texts = {rule.name: ops.describe_rule(rule) for spec in ops.SPECS.values() for rule in (*spec.rules, *spec.final)}
     described = F.create_map(*[F.lit(x) for pair in texts.items() for x in pair])
     return out.withColumn("description", F.when(F.col("view") == "rule", described[F.col("key")]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerpanel.functions.scalars import fiscal_quarter, parse_yyyymmdd, quarter_label
 from ledgerpanel.operators import comparable
 from ledgerpanel.operators import filings as ops
-from ledgerpanel.operators.cleaning import conform, stack
+from ledgerpanel.operators.cleaning import conform, shape_columns, stack
 from ledgerpanel.operators.financials import filter_years
 from ledgerpanel.operators.market import complete_years, min_history
 from ledgerpanel.operators.panel import attach_macro
@@ -33,7 +33,7 @@ def official_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ops.clean_presentation(t.filing_pre)
     used = lines.join(tags, ["tag", "version"]).join(t.filing_sub.select("adsh", *FILER_COLUMNS), "adsh", "left")
     unused = tags.join(lines.select("tag", "version").distinct(), ["tag", "version"], "left_anti")
-    return stack([used, unused]).select("tag", "version", "tlabel", "adsh", "report", "line", "stmt", *FILER_COLUMNS)
+    return shape_columns(stack([used, unused]), keep=["tag", "version", "tlabel", "adsh", "report", "line", "stmt", *FILER_COLUMNS])
 
 
 OFFICIAL_TAG_USAGE_SQL = f"""

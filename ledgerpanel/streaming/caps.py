@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerpanel.functions.scalars import normalize_ticker
+from ledgerpanel.functions.scalars import month_label, normalize_ticker
 from ledgerpanel.schemas import INPUT_SCHEMAS
 from ledgerpanel.sources import vendor
 
@@ -18,7 +18,7 @@ DAILY_SCHEMA = "ticker string, date date, market_cap double, fetched_at timestam
 def cap_entries(payloads: DataFrame) -> DataFrame:
     """The usable day values of history payloads, with the month they are filed under."""
     entries = vendor.cap_history(payloads).where(F.col("date").isNotNull() & F.col("market_cap").isNotNull())
-    return entries.withColumns({"ticker": normalize_ticker("ticker"), "month": F.date_format("date", "yyyy-MM")})
+    return entries.withColumns({"ticker": normalize_ticker("ticker"), "month": month_label("date")})
 
 
 def latest_caps(entries: DataFrame) -> DataFrame:
