@@ -148,11 +148,15 @@ class HMM:
         return out
 
 
-def classes_of(texts: Iterable[bytes], classes: Classes) -> Iterator[list[np.ndarray]]:
-    """The texts as classes, similar lengths together, in groups that fit the memory."""
-    found = sorted((np.array(list(map(classes.__getitem__, tokens(text))), np.int32) for text in texts), key=len)
+def in_classes(text: bytes, classes: Classes) -> np.ndarray:
+    """The classes of a text's tokens."""
+    return np.array(list(map(classes.__getitem__, tokens(text))), np.uint16)
+
+
+def grouped(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts given as classes, similar lengths together, in groups that fit the memory."""
     group, size = [], 0
-    for text in found:
+    for text in sorted(texts, key=len):
         group.append(text)
         size += len(text)
         if size > TOKENS_HELD:
@@ -199,26 +203,35 @@ def train(texts: DataFrame, classes: Classes) -> HMM:
     sample = sampled_texts(texts, texts, SAMPLE)
     if not sample:
         return model
-    groups = list(classes_of(map(bytes, sample), classes))
+    groups = list(grouped(in_classes(bytes(text), classes) for text in sample))
     for _ in range(SAMPLE_ROUNDS):
         model = HMM.from_counts(*map(sum, zip(*map(model.expect, groups))))
     spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(classes)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [in_classes(text, known.value).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["classes"])
+
+    # Stored, so that only the first round has to split the texts.
+    classified = stored(texts.select("text").mapInArrow(classify, "classes binary"), "classes")
     arrow = pa.schema([("part", pa.int32()), ("i", pa.int32()), ("n", pa.list_(pa.float64()))])
     for _ in range(FULL_ROUNDS):
-        shared = spark.sparkContext.broadcast((model, classes))
+        shared = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            now, known = shared.value
-            sums = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros((known.size, STATES))]
+            now = shared.value
+            sums = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros_like(now.emits)]
             for batch in batches:
-                for group in classes_of(batch["text"].to_pylist(), known):
+                for group in grouped(np.frombuffer(text, np.uint16) for text in batch["classes"].to_pylist()):
                     for total, more in zip(sums, now.expect(group)):
                         total += more
             yield from record_batches(((part, i, row.tolist()) for part, counts in enumerate(sums)
                                        for i, row in enumerate(counts) if row.any()), arrow)
 
         # One row per start, state and class: the counts that come back have the size of the model.
-        found = texts.select("text").mapInArrow(run, "part int, i int, n array<double>").groupBy("part", "i").agg(
+        found = classified.mapInArrow(run, "part int, i int, n array<double>").groupBy("part", "i").agg(
             *[F.sum(F.get("n", F.lit(s))).alias(f"s{s}") for s in range(STATES)]).collect()
         sums = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros((classes.size, STATES))]
         for part, i, *row in found:
