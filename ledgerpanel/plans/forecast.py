@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.operators import forecast as ops
+from ledgerpanel.operators.cleaning import stack
 from ledgerpanel.operators.labels import expanding_folds
 from ledgerpanel.operators.panel import cross_section_mean
+from ledgerpanel.plans.common import output_path
 from ledgerpanel.plans.labels import company_series
 from ledgerpanel.plans.panel import stored_panel
+from ledgerpanel.sources import sinks
 
 
 def _complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,8 @@ def pooled_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA(1,1,1) of net income per company and on the cross-sectional mean series."""
-    per_company = ops.entity_arima(company_series(spark, data_dir), "cik")
-    aggregate = cross_section_mean(stored_panel(spark, data_dir)).select(F.lit("aggregate").alias("agg"), "date", ops.TARGET)
-    return per_company.unionByName(ops.entity_arima(aggregate, "agg"))
+    companies = company_series(spark, data_dir).select(F.col("cik").cast("string").alias("entity"), "date", ops.TARGET)
+    mean = cross_section_mean(stored_panel(spark, data_dir)).select(F.lit("aggregate").alias("entity"), "date", ops.TARGET)
+    # Stored, because each of the fits reads the series again.
+    series = sinks.write_and_read(stack([companies, mean]), output_path(spark, data_dir, "arima_series"))
+    return ops.entity_arima(series, "entity")
