@@ -10,25 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from ledgerpanel.schemas import INPUT_SCHEMAS
+from ledgerpanel.schemas import INPUT_SCHEMAS, cap_sheet_schema
+from ledgerpanel.sources.tables import cap_quarter_columns
 
 DUMP_KINDS = {"sub": "filing_sub", "num": "filing_num", "pre": "filing_pre", "tag": "filing_tag"}
 MACRO_PAYLOAD_SCHEMA = "observations array<struct<date: string, value: string, realtime_start: string, realtime_end: string>>"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",", drop_index: bool = False) -> DataFrame:
-    """A headed CSV with a declared schema; ``drop_index`` drops a saved leading row-index column.
+def parse_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",", drop_index: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows of headed CSV files by a declared schema, and the damaged rows as ``file, line, reason``.
 
-    Numeric 'NaN' text becomes null, so missing values are NULL, never NaN.
+    ``drop_index`` drops a saved leading row-index column. Empty fields and
+    the text NaN are null, so missing values are never NaN. A row is damaged
+    if its number of fields is wrong or a value does not have its column's
+    type; it affects no other row. All files have the same columns in the
+    same order.
     """
-    if drop_index:
-        schema = StructType([StructField("_index", StringType()), *schema.fields])
-    df = spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
-    if drop_index:
-        df = df.drop("_index")
-    return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes])
+    names = [f"c{i}" for i in range(len(schema))]
+    spec = [*(["row_index"] if drop_index else []), *names, "damaged"]
+    # Without column pruning the fields are counted whichever columns a query uses.
+    lines = spark.read.schema(StructType([StructField(n, StringType()) for n in spec])).options(
+        header=True, sep=sep, columnNameOfCorruptRecord="damaged", columnPruning=False).csv(path)
+    typed, faults = [], [F.when(F.col("damaged").isNotNull(), F.lit("wrong number of fields"))]
+    for name, column in zip(names, schema):
+        value = raw = F.nullif(F.col(name), F.lit("NaN"))
+        if column.dataType != StringType():
+            # Whole numbers may be written with a decimal point, as in columns that once held NaN.
+            value = (F.regexp_replace(raw, r"\.0+$", "") if isinstance(column.dataType, IntegralType) else raw).try_cast(column.dataType)
+            faults.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"{column.name} is not of type {column.dataType.simpleString()}")))
+        typed.append(value.alias(column.name))
+    checked = lines.select("*", F.col("_metadata.file_path").alias("file"), F.coalesce(*faults).alias("reason"))
+    line = F.coalesce("damaged", F.array_join(F.array(*names), sep, ""))
+    return (checked.where(F.col("reason").isNull()).select(*typed),
+            checked.where(F.col("reason").isNotNull()).select("file", line.alias("line"), "reason"))
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, sep: str = ",", drop_index: bool = False) -> DataFrame:
+    """The undamaged rows of headed CSV files, see :func:`parse_table`."""
+    return parse_table(spark, path, schema, sep, drop_index)[0]
+
+
+def parse_cap_sheet(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The wide market-cap sheet from headed CSV files, and its damaged rows; the header names the quarter ends."""
+    header = spark.read.option("header", True).csv(path).columns
+    columns = {f.name: f for f in cap_sheet_schema(cap_quarter_columns(header))}
+    rows, damaged = parse_table(spark, path, StructType([columns.get(n, StructField(n, StringType())) for n in header]))
+    return rows.select(*columns), damaged
 
 
 #: Columns without which a row of a dump cannot be used.
@@ -151,10 +180,26 @@ def skipped_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -
     return headers.select(_file_name(F.col("file")).alias("file"), F.explode(missing).alias("missing"))
 
 
+def parse_macro_payloads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Observations of the JSON payload files in ``folder``, and what is damaged as ``file, line, reason``.
+
+    The series is the file name up to its first dot, so a series may come in
+    several files. A file that is no payload is set aside whole, an
+    observation without a date alone. Files without any text give neither.
+    """
+    raw = spark.read.schema(f"{MACRO_PAYLOAD_SCHEMA}, damaged string").option("columnNameOfCorruptRecord", "damaged").option(
+        "multiLine", True).json(f"{folder.rstrip('/')}/*.json").select("observations", "damaged", F.col("_metadata.file_path").alias("file"))
+    unusable = F.col("damaged").isNotNull() | F.col("observations").isNull()
+    single = raw.where(~unusable).select("file", F.explode("observations").alias("o"))
+    dated = F.col("o.date").isNotNull()
+    obs = single.where(dated).select(
+        F.substring_index(_file_name(F.col("file")), ".", 1).alias("series_id"), F.col("o.date").alias("obs_date"), "o.value", "o.realtime_start",
+        "o.realtime_end")
+    damaged = raw.where(unusable).select("file", F.coalesce("damaged", F.lit("")).alias("line"), F.lit("no list of observations").alias("reason"))
+    return obs, damaged.unionByName(single.where(~dated).select(
+        "file", F.coalesce(F.to_json("o"), F.lit("")).alias("line"), F.lit("date is missing").alias("reason")))
+
+
 def read_macro_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """(series_id, obs_date, value, vintage) rows from one JSON payload per series, named ``<series>.json``."""
-    raw = spark.read.schema(MACRO_PAYLOAD_SCHEMA).option("multiLine", True).json(f"{folder.rstrip('/')}/*.json")
-    series = F.substring_index(F.col("_metadata.file_name"), ".", 1)
-    obs = raw.select(series.alias("series_id"), F.explode("observations").alias("o"))
-    return obs.select("series_id", F.col("o.date").alias("obs_date"), F.col("o.value").alias("value"),
-                      F.col("o.realtime_start").alias("realtime_start"), F.col("o.realtime_end").alias("realtime_end"))
+    """``series_id, obs_date, value, realtime_start, realtime_end`` of the payload files, see :func:`parse_macro_payloads`."""
+    return parse_macro_payloads(spark, folder)[0]

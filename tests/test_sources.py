@@ -9,6 +9,7 @@ import tempfile
 import pandas as pd
 from pyspark.sql import functions as F
 
+from ledgerpanel.plans import landed
 from ledgerpanel.schemas import INPUT_SCHEMAS
 from ledgerpanel.sources import files
 from ledgerpanel.sources.tables import read_table
@@ -87,6 +88,36 @@ def test_macro_payloads_flatten(spark, test_data_dir):
     _same(back, obs, ["series_id", "obs_date", "value", "realtime_start", "realtime_end"])
 
 
+def test_damaged_table_rows_are_set_aside(spark, tmp_path):
+    # Made-up sheets, the second with deliberately damaged rows.
+    header = "cik,ticker,note,cap_2020_03_31,cap_2019_12_31\n"
+    (tmp_path / "a.csv").write_text(header + '1,"A,B",x,5.5,\n2,B,,NaN,7\n')
+    (tmp_path / "b.csv").write_text(header + "3.0,C,,1,2\n4,D\n5,E,,1,2,3\n6,F,,n/a,1\n,G,,1e3,1\n")
+    rows, damaged = files.parse_cap_sheet(spark, str(tmp_path))
+    assert rows.columns == ["cik", "ticker", "cap_2019_12_31", "cap_2020_03_31"]
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[1]) == [
+        (1, "A,B", None, 5.5), (2, "B", 7.0, None), (3, "C", 2.0, 1.0), (None, "G", 1.0, 1000.0)]
+    assert rows.select("ticker").count() == 4  # whichever columns are used
+    got = {(r.file.rsplit("/", 1)[1], r.line, r.reason) for r in damaged.collect()}
+    assert got == {("b.csv", "4,D", "wrong number of fields"), ("b.csv", "5,E,,1,2,3", "wrong number of fields"),
+                   ("b.csv", "6,F,,n/a,1", "cap_2020_03_31 is not of type double")}
+
+
+def test_damaged_payloads_are_set_aside(spark, tmp_path):
+    # Made-up payloads, all but the first deliberately damaged.
+    good = {"date": "2020-01-01", "value": "1.5", "realtime_start": "2020-02-01", "realtime_end": "9999-12-31"}
+    (tmp_path / "POLICY_RATE.2020.json").write_text(json.dumps({"observations": [good]}, indent=1))
+    (tmp_path / "GDP.json").write_text(json.dumps({"observations": [good, {"value": "2"}]}))
+    (tmp_path / "CUT.json").write_text(json.dumps({"observations": [good]})[:-9])
+    (tmp_path / "ERROR.json").write_text('{"error_code": 400}')
+    (tmp_path / "EMPTY.json").write_text("")
+    macro = landed.ingest_macro_payloads(spark, str(tmp_path))
+    assert [(str(r.date), r.interest_rate, r.GDP) for r in macro.collect()] == [("2020-01-31", 1.5, None)]
+    assert sorted(r.series_id for r in files.read_macro_observations(spark, str(tmp_path)).collect()) == ["GDP", "POLICY_RATE"]
+    got = {(r.file.rsplit("/", 1)[1], r.reason) for r in landed.damaged_rows(spark, str(tmp_path)).collect()}
+    assert got == {("CUT.json", "no list of observations"), ("ERROR.json", "no list of observations"), ("GDP.json", "date is missing")}
+
+
 def test_serving_table_append_and_overwrite(spark, test_data_dir):
     from ledgerpanel.sources import sinks
 
