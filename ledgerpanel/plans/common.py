@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerpanel.session import work_dir
@@ -37,8 +40,15 @@ def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     return digest.hexdigest()[:12]
 
 
-def cached(df: DataFrame) -> DataFrame:
-    """Persist a frame that several later steps reuse (memory, spilling to disk)."""
-    from pyspark import StorageLevel
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df``, kept in memory or on disk while the block uses it.
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    Results that are computed later read the source of ``df`` anew, so
+    return only what is small to compute, such as the scores of test rows.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

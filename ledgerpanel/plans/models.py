@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from ledgerpanel.operators.features import (NON_FEATURES, NUMERIC_FEATURES, Feat
                                             with_quarter_of_year)
 from ledgerpanel.operators.sequences import with_recurrent_state
 from ledgerpanel.operators.stats import exact_quantiles
-from ledgerpanel.plans.common import output_path
+from ledgerpanel.plans.common import held, output_path
 from ledgerpanel.plans.panel import panel_version, stored_panel
 from ledgerpanel.sources import sinks
 
@@ -81,12 +82,12 @@ def _train_logistic(train: DataFrame, c: float = 0.001, max_iter: int = 2000, we
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic regression (C = 0.001) on training tickers; scores the test tickers' rows."""
-    rows = prepared_labelled(spark, data_dir).persist()
-    if rows.where("split = 'train'").isEmpty():
-        return _unscored(rows.where("split = 'test'"))
-    model = _train_logistic(rows.where("split = 'train'"))
-    m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
-    return m.scored(model, rows.where("split = 'test'"), KEYS + ["target"])
+    with held(prepared_labelled(spark, data_dir)) as rows:
+        if rows.where("split = 'train'").isEmpty():
+            return _unscored(rows.where("split = 'test'"))
+        model = _train_logistic(rows.where("split = 'train'"))
+        m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+        return m.scored(model, rows.where("split = 'test'"), KEYS + ["target"])
 
 
 def train_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,31 +95,31 @@ def train_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Training rows that all carry one label give that label as the probability.
     """
-    rows = prepared_labelled(spark, data_dir).persist()
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    labels = [r[0] for r in train.select("target").distinct().collect()]
-    if not labels:
-        return _unscored(test)
-    if len(labels) == 1:
-        return test.select(*KEYS, "target", F.lit(float(labels[0])).alias("probability"),
-                           F.lit(int(labels[0])).alias("prediction"))
-    width = len(train.select("features").first()["features"])
-    model = m.fit_pipeline(m.make_classifier("mlp", width=width, n=train.count()), train)
-    m.save_model(model, m.ModelKey("mlp", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
-    return m.scored(model, test, KEYS + ["target"])
+    with held(prepared_labelled(spark, data_dir)) as rows:
+        train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+        labels = [r[0] for r in train.select("target").distinct().collect()]
+        if not labels:
+            return _unscored(test)
+        if len(labels) == 1:
+            return test.select(*KEYS, "target", F.lit(float(labels[0])).alias("probability"),
+                               F.lit(int(labels[0])).alias("prediction"))
+        width = len(train.select("features").first()["features"])
+        model = m.fit_pipeline(m.make_classifier("mlp", width=width, n=train.count()), train)
+        m.save_model(model, m.ModelKey("mlp", False, "year-ahead", "50%").path(models_root(spark, data_dir)))
+        return m.scored(model, test, KEYS + ["target"])
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, rate 0.01, depth 5) on all labelled rows, scoring them."""
-    rows = prepared_labelled(spark, data_dir).persist()
-    if rows.isEmpty():
-        return _unscored(rows)
-    model = m.fit_pipeline(m.boosted_trees(), rows)
-    # Where the scorer looks for this key: the preparer beside the model.
-    path = m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir))
-    full_preparer(spark, data_dir).save(spark, path + "/preparer")
-    m.save_model(model, path + "/model")
-    return m.scored(model, rows, KEYS + ["target"])
+    with held(prepared_labelled(spark, data_dir)) as rows:
+        if rows.isEmpty():
+            return _unscored(rows)
+        model = m.fit_pipeline(m.boosted_trees(), rows)
+        # Where the scorer looks for this key: the preparer beside the model.
+        path = m.ModelKey("xgb", False, "year-ahead", "50%").path(models_root(spark, data_dir))
+        full_preparer(spark, data_dir).save(spark, path + "/preparer")
+        m.save_model(model, path + "/model")
+        return m.scored(model, rows, KEYS + ["target"])
 
 
 def choose_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,21 +169,21 @@ def predict_growth_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour vote of each test row among the training rows."""
-    rows = prepared_labelled(spark, data_dir).persist()
+    rows = prepared_labelled(spark, data_dir)
     votes = m.knn_classify(rows.where("split = 'train'"), rows.where("split = 'test'"), [*KEYS, "target"], 5)
     return votes.select(*KEYS, "target", "probability", "prediction")
 
 
 def train_kernel_svm(spark: SparkSession, data_dir: str, balanced: bool = True) -> DataFrame:
     """RBF-kernel SVM (random Fourier features) with calibrated probabilities; scores the test rows."""
-    rows = prepared_labelled(spark, data_dir).persist()
-    if rows.where("split = 'train'").isEmpty():
-        return _unscored(rows.where("split = 'test'"))
-    model = m.KernelSVM(balanced=balanced).fit(rows.where("split = 'train'"))
-    out = model.transform(rows.where("split = 'test'").select(*KEYS, "target", "features"))
-    return out.select(*KEYS, "target", vector_to_array("probability")[1].alias("probability")).withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")
-    )
+    with held(prepared_labelled(spark, data_dir)) as rows:
+        if rows.where("split = 'train'").isEmpty():
+            return _unscored(rows.where("split = 'test'"))
+        model = m.KernelSVM(balanced=balanced).fit(rows.where("split = 'train'"))
+        out = model.transform(rows.where("split = 'test'").select(*KEYS, "target", "features"))
+        return out.select(*KEYS, "target", vector_to_array("probability")[1].alias("probability")).withColumn(
+            "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")
+        )
 
 
 def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,32 +191,30 @@ def make_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An unknown name is reported as rejected instead of fitted.
     """
-    rows = prepared_labelled(spark, data_dir).persist()
-    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    n = train.count()
-    width = len(rows.select("features").first()["features"]) if n else 0
     results = []
-    for name in ("logistic", "knn", "svm", "mlp", "boosting"):
-        if n == 0 and name in m.CLASSIFIER_NAMES:
-            results.append(spark.createDataFrame([(name, "no_training_rows", None, None, None, None)],
-                                                 "classifier string, status string, accuracy double, precision double, recall double, f1 double"))
-            continue
-        try:
-            est = m.make_classifier(name, width=width, n=n)
-        except ValueError:
-            results.append(spark.createDataFrame([(name, "rejected", None, None, None, None)],
-                                                 "classifier string, status string, accuracy double, precision double, recall double, f1 double"))
-            continue
-        if name == "knn":
-            pred = est.fit(train).transform(test, [*KEYS, "target"])
-        elif name == "svm":
-            out = est.fit(train).transform(test.select(*KEYS, "target", "features"))
-            pred = out.select("target", (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
-        else:
-            pred = m.scored(m.fit_pipeline(est, train), test, KEYS + ["target"])
-        bm = metrics.binary_metrics(pred.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted")))
-        results.append(bm.select(F.lit(name).alias("classifier"), F.lit("fitted").alias("status"), "*"))
-    return stack(results)
+    with held(prepared_labelled(spark, data_dir)) as rows:
+        train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+        n = train.count()
+        width = len(rows.select("features").first()["features"]) if n else 0
+        for name in ("logistic", "knn", "svm", "mlp", "boosting"):
+            if n == 0 and name in m.CLASSIFIER_NAMES:
+                results.append((name, "no_training_rows", *[None] * len(METRIC_NAMES)))
+                continue
+            try:
+                est = m.make_classifier(name, width=width, n=n)
+            except ValueError:
+                results.append((name, "rejected", *[None] * len(METRIC_NAMES)))
+                continue
+            if name == "knn":
+                pred = est.fit(train).transform(test, [*KEYS, "target"])
+            elif name == "svm":
+                out = est.fit(train).transform(test.select(*KEYS, "target", "features"))
+                pred = out.select("target", (vector_to_array("probability")[1] > 0.5).cast("int").alias("prediction"))
+            else:
+                pred = m.scored(m.fit_pipeline(est, train), test, KEYS + ["target"])
+            found = _fold_metrics(pred)
+            results.append((name, "fitted", *(found[k] for k in METRIC_NAMES)))
+    return spark.createDataFrame(results, "classifier string, status string, " + ", ".join(f"{k} double" for k in METRIC_NAMES))
 
 
 def _fold_metrics(pred: DataFrame) -> dict[str, float]:
@@ -251,17 +250,21 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
     The preparer and the logistic model are refitted inside every fold.
     """
-    rows = labelled_rows(spark, data_dir).persist()
-    if rows.where("split = 'train'").isEmpty():
-        empty = {name: None for name in METRIC_NAMES}
-        return _cv_table(spark, [], empty)
-    train = lab_ops.group_folds(rows.where("split = 'train'"), "ticker", "target", k).persist()
-    test = rows.where("split = 'test'")
-    with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
-        futures = [pool.submit(_evaluate, train.where(F.col("fold") != f), train.where(F.col("fold") == f), _train_logistic)
-                   for f in range(1, k + 1)]
-        test_result = _evaluate(train, test, _train_logistic)
-        fold_results = [x.result() for x in futures]
+    return cross_validation(labelled_rows(spark, data_dir), k)
+
+
+def cross_validation(labelled: DataFrame, k: int = 5) -> DataFrame:
+    """``metric, cv_mean, test`` of the logistic model on labelled rows with their ``split``."""
+    spark = labelled.sparkSession
+    with held(labelled) as rows:
+        if rows.where("split = 'train'").isEmpty():
+            return _cv_table(spark, [], {name: None for name in METRIC_NAMES})
+        with held(lab_ops.group_folds(rows.where("split = 'train'"), "ticker", "target", k)) as train:
+            with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+                futures = [pool.submit(_evaluate, train.where(F.col("fold") != f), train.where(F.col("fold") == f), _train_logistic)
+                           for f in range(1, k + 1)]
+                test_result = _evaluate(train, rows.where("split = 'test'"), _train_logistic)
+                fold_results = [x.result() for x in futures]
     return _cv_table(spark, fold_results, test_result)
 
 
@@ -271,29 +274,34 @@ GRID_MAX_ITER = [1500, 2000, 2500]
 
 def grid_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
     """Logistic settings chosen by mean five-fold precision; the best is refitted and saved."""
-    rows = prepared_labelled(spark, data_dir).where("split = 'train'")
-    if rows.isEmpty():
-        table = [(c, it, None, False) for c in GRID_C for it in GRID_MAX_ITER]
-        return spark.createDataFrame(table, "C double, max_iter int, mean_precision double, best boolean")
-    folded = lab_ops.stratified_folds(rows.select(*KEYS, "target", "features"), "target", k).persist()
-    folds = [(folded.where(F.col("fold") != f).persist(), folded.where(F.col("fold") == f).persist()) for f in range(1, k + 1)]
-
-    def run(point):
-        c, it = point
-        precs = []
-        for tr, te in folds:
-            model = _train_logistic(tr, c, it)
-            precs.append(_fold_metrics(m.scored(model, te, KEYS + ["target"]))["precision"])
-        return c, it, sum(precs) / len(precs)
-
-    grid = [(c, it) for c in GRID_C for it in GRID_MAX_ITER]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, grid))
-    best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
-    model = _train_logistic(folded, best[0], best[1])
-    m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)) + "-grid")
-    table = [(c, it, p, (c, it) == best[:2]) for c, it, p in results]
-    return spark.createDataFrame(table, "C double, max_iter int, mean_precision double, best boolean")
+    rows = prepared_labelled(spark, data_dir).where("split = 'train'").select(*KEYS, "target", "features")
+    table, model = search_grid(rows, GRID_C, GRID_MAX_ITER, k, parallelism)
+    if model is not None:
+        m.save_model(model, m.ModelKey("logistic", False, "year-ahead", "50%").path(models_root(spark, data_dir)) + "-grid")
+    return table
+
+
+def search_grid(rows: DataFrame, cs: list[float], max_iters: list[int], k: int = 5, parallelism: int = 4) -> tuple[DataFrame, PipelineModel | None]:
+    """Mean precision over ``k`` folds of prepared rows for every pair of settings, and the best pair's model of all rows.
+
+    Ties go to the smaller settings. Without rows there is no model and no precision.
+    """
+    spark, schema = rows.sparkSession, "C double, max_iter int, mean_precision double, best boolean"
+    grid = [(c, it) for c in cs for it in max_iters]
+    with held(lab_ops.stratified_folds(rows, "target", k)) as folded:
+        if folded.isEmpty():
+            return spark.createDataFrame([(*point, None, False) for point in grid], schema), None
+
+        def mean_precision(point: tuple[float, int]) -> float:
+            found = [_fold_metrics(m.scored(_train_logistic(folded.where(F.col("fold") != f), *point), folded.where(F.col("fold") == f), ["target"]))
+                     for f in range(1, k + 1)]
+            return sum(r["precision"] for r in found) / k
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            precision = dict(zip(grid, pool.map(mean_precision, grid)))
+        best = min(grid, key=lambda point: (-precision[point], point))
+        model = _train_logistic(folded, *best)
+    return spark.createDataFrame([(*point, precision[point], point == best) for point in grid], schema), model
 
 
 def train_growth_classifier(spark: SparkSession, data_dir: str, horizon: str = "year-ahead", threshold: str = "50%",
@@ -301,20 +309,20 @@ def train_growth_classifier(spark: SparkSession, data_dir: str, horizon: str = "
     """The whole training job: label, split by ticker, fit features on training rows, boosted trees,
     fold and test evaluation, and storage of the preparer and model under their key."""
     key = m.ModelKey("xgb", small_cap, horizon, threshold)
-    rows = labelled_rows(spark, data_dir, key.rows_ahead, key.cut, small_cap).persist()
-    train = rows.where("split = 'train'")
-    test = rows.where("split = 'test'")
-    if train.isEmpty():
-        return _cv_table(spark, [], {name: None for name in METRIC_NAMES}, {"positive_rate": None})
-    positive_rate = train.select(F.avg(F.col("target").cast("double"))).first()[0]
-    folded = lab_ops.group_folds(train, "ticker", "target", k).persist()
-    with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
-        futures = [pool.submit(_evaluate, folded.where(F.col("fold") != f), folded.where(F.col("fold") == f),
-                               lambda d: m.fit_pipeline(m.boosted_trees(), d)) for f in range(1, k + 1)]
-        prep, model = fit_and_store(spark, data_dir, key, train, evaluated=True)
-        fold_results = [x.result() for x in futures]
-    test_result = _fold_metrics(m.scored(model, prep.transform(test, keep=KEYS + ["target"]), KEYS + ["target"]))
-    return _cv_table(spark, fold_results, test_result, {"positive_rate": positive_rate})
+    with held(labelled_rows(spark, data_dir, key.rows_ahead, key.cut, small_cap)) as rows:
+        train = rows.where("split = 'train'")
+        test = rows.where("split = 'test'")
+        if train.isEmpty():
+            return _cv_table(spark, [], {name: None for name in METRIC_NAMES}, {"positive_rate": None})
+        positive_rate = train.select(F.avg(F.col("target").cast("double"))).first()[0]
+        with held(lab_ops.group_folds(train, "ticker", "target", k)) as folded:
+            with ThreadPoolExecutor(max_workers=FOLD_PARALLELISM) as pool:
+                futures = [pool.submit(_evaluate, folded.where(F.col("fold") != f), folded.where(F.col("fold") == f),
+                                       lambda d: m.fit_pipeline(m.boosted_trees(), d)) for f in range(1, k + 1)]
+                prep, model = fit_and_store(spark, data_dir, key, train, evaluated=True)
+                fold_results = [x.result() for x in futures]
+        test_result = _fold_metrics(m.scored(model, prep.transform(test, keep=KEYS + ["target"]), KEYS + ["target"]))
+        return _cv_table(spark, fold_results, test_result, {"positive_rate": positive_rate})
 
 
 def fit_and_store(spark: SparkSession, data_dir: str, key: m.ModelKey, train_raw: DataFrame, evaluated: bool = False):
@@ -376,23 +384,20 @@ def sequence_model(seqs: DataFrame, seed: int = 17):
     return flat, est
 
 
-def _sequence_run(spark, seqs: DataFrame, name: str, weighted: bool = False) -> DataFrame:
+def _sequence_run(spark: SparkSession, seqs: DataFrame, name: str, weighted: bool = False) -> DataFrame:
+    """One row: the share of positive training labels, and the perceptron's metrics on the held-out tickers."""
     split = lab_ops.group_split(seqs.select("ticker"), "ticker", 0.2, 42)
-    data = seqs.join(split, "ticker").withColumn("target", F.col("target").cast("int")).persist()
-    train, valid = data.where("split = 'train'"), data.where("split = 'test'")
-    rate_source = train
-    if weighted and train.select("target").distinct().count() == 2:
-        train = lab_ops.replicate_by_weight(train)
-    if train.select("target").distinct().count() < 2 or valid.count() == 0:
-        return spark.createDataFrame([(name, None, None, None, None, None)],
-                                     "scenario string, positive_rate double, accuracy double, precision double, recall double, f1 double")
-    flat_train, est = sequence_model(train)
-    model = m.fit_pipeline(est, flat_train)
-    flat_valid = valid.withColumn("features", F.flatten("features"))
-    pred = m.scored(model, flat_valid, ["target"])
-    bm = metrics.binary_metrics(pred.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted")))
-    rate = rate_source.select(F.avg(F.col("target").cast("double"))).scalar()
-    return bm.select(F.lit(name).alias("scenario"), rate.alias("positive_rate"), "accuracy", "precision", "recall", "f1")
+    found, rate = dict.fromkeys(METRIC_NAMES), None
+    with held(seqs.join(split, "ticker").withColumn("target", F.col("target").cast("int"))) as data:
+        train, valid = data.where("split = 'train'"), data.where("split = 'test'")
+        n, positive = train.agg(F.count("*"), F.sum("target")).first()
+        if n and 0 < positive < n and not valid.isEmpty():
+            rate = positive / n
+            flat_train, est = sequence_model(lab_ops.replicate_by_weight(train) if weighted else train)
+            model = m.fit_pipeline(est, flat_train)
+            found = _fold_metrics(m.scored(model, valid.withColumn("features", F.flatten("features")), ["target"]))
+    return spark.createDataFrame([(name, rate, *(found[k] for k in METRIC_NAMES))],
+                                 "scenario string, positive_rate double, " + ", ".join(f"{k} double" for k in METRIC_NAMES))
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str, length: int = 4, horizon: int = 4,
@@ -431,14 +436,11 @@ def train_recurrent_classifier(spark: SparkSession, data_dir: str, length: int =
 def scenario_sweep(spark: SparkSession, data_dir: str, lengths=(4, 8, 12), thresholds=(0.3, 0.5), sizes=(False, True),
                    horizons=(4,)) -> DataFrame:
     """One sequence model per scenario, with positive rate, accuracy, precision and recall."""
-    prepared = _prepared_panel(spark, data_dir).persist()
     parts = []
-    for length in lengths:
-        for h in horizons:
-            for t in thresholds:
-                for s in sizes:
-                    seqs = sequences(prepared, length, h, t, s)
-                    parts.append(_sequence_run(spark, seqs, f"L{length}_h{h}_t{int(t * 100)}_{'small' if s else 'all'}"))
+    with held(_prepared_panel(spark, data_dir)) as prepared:
+        for length, h, t, s in product(lengths, horizons, thresholds, sizes):
+            name = f"L{length}_h{h}_t{int(t * 100)}_{'small' if s else 'all'}"
+            parts.append(_sequence_run(spark, sequences(prepared, length, h, t, s), name))
     return stack(parts)
 
 

@@ -50,7 +50,8 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     t = tables(spark, data_dir)
     for stmt, spec in ops.SPECS.items():
-        res = ops.standardize(stored_facts(spark, data_dir, spec.reads), t.filing_sub, spec).select("adsh", "qtrs", "rules").persist()
+        fired = ops.standardize(stored_facts(spark, data_dir, spec.reads), t.filing_sub, spec).select("adsh", "qtrs", "rules")
+        res = sinks.write_and_read(fired, output_path(spark, data_dir, f"fired_rules/{stmt}"))
         n = res.select(F.count(F.lit(1))).scalar()
         per_rule = res.select(F.explode("rules").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(per_rule.select(F.lit(stmt).alias("stmt"), F.lit("rule").alias("view"), "key", "rows", (F.col("rows") / n).alias("share")))

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerpanel.__main__ import main
+from ledgerpanel.operators import labels as lab_ops
 from ledgerpanel.operators import models as m
 from ledgerpanel.operators import sequences
+from ledgerpanel.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ledgerpanel.plans import filings, models, panel, scoring
 from ledgerpanel.schemas import MACRO_COLUMNS
 
@@ -82,6 +84,52 @@ def test_recurrent_state_tells_the_order_of_quarters(spark):
     assert scored.agg(F.avg((F.col("prediction") == F.col("target")).cast("int"))).first()[0] > 0.9
 
 
+def test_cross_validation_finds_a_planted_rule(spark):
+    rng = np.random.default_rng(9)
+    # Made-up panel rows of 40 tickers: growth depends on the revenues alone, and every ticker has as many rows of either label.
+    i = np.arange(400)
+    target = i // 40 % 2
+    features = {c: np.zeros(400) for c in NUMERIC_FEATURES} | dict.fromkeys(CATEGORICAL_FEATURES, "1") | {
+        "Revenues": (2 * target - 1) * (1 + rng.random(400)), "market_cap": rng.normal(size=400)}
+    rows = pd.DataFrame(features | {
+        "cik": i % 40, "ticker": [f"T{n % 40}" for n in i], "quarter": "2020-Q1", "date": pd.Timestamp("2020-01-01"), "filed": i,
+        "target": target, "split": np.where(i % 40 < 8, "test", "train")})
+    out = {r.metric: r for r in models.cross_validation(spark.createDataFrame(rows), 2).collect()}
+    assert set(out) == {"accuracy", "precision", "recall", "f1"}
+    assert all(r.cv_mean > 0.95 and r.test > 0.95 for r in out.values())
+    nothing = models.cross_validation(spark.createDataFrame(rows).where("split = 'test'"), 3).collect()
+    assert [(r.cv_mean, r.test) for r in nothing] == [(None, None)] * 4
+
+
+def test_grid_search_prefers_settings_that_predict(spark):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(300, 2))
+    rows = spark.createDataFrame([(i, "T", i, i, int(a > 0.5), [float(a), float(b)]) for i, (a, b) in enumerate(x)],
+                                 "cik int, ticker string, date int, filed int, target int, features array<double>")
+    table, model = models.search_grid(rows, [1e-9, 1.0], [50, 100], k=3)
+    out = {(r.C, r.max_iter): r for r in table.collect()}
+    assert [point for point, r in out.items() if r.best] == [(1.0, 50)]
+    # So strong a penalty leaves no positive prediction, which counts as precision 0.
+    assert out[1e-9, 50].mean_precision == 0 and out[1.0, 100].mean_precision > 0.9
+    right = m.scored(model, rows, ["target"]).where("prediction = target").count()
+    assert right > 285
+    table, model = models.search_grid(rows.limit(0), [1.0], [50])
+    assert model is None and [tuple(r) for r in table.collect()] == [(1.0, 50, None, False)]
+
+
+def test_sequence_scenarios_report_their_rates(spark):
+    rng = np.random.default_rng(11)
+    seqs = rng.normal(size=(600, 4, 2))
+    rows = [(f"T{i % 20}", s.tolist(), float(s[3, 0] > 0)) for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "ticker string, features array<array<double>>, target double")
+    out = models._sequence_run(spark, df, "planted").first()
+    held_out = {r.ticker for r in lab_ops.group_split(df.select("ticker"), "ticker", 0.2, 42).where("split = 'test'").collect()}
+    assert out.positive_rate == pytest.approx(np.mean([y for t, _, y in rows if t not in held_out]))
+    assert out.scenario == "planted" and out.accuracy > 0.85 and out.precision > 0.8 and out.recall > 0.8
+    one_class = models._sequence_run(spark, df.where("target = 1"), "one class").first()
+    assert one_class.positive_rate is None and one_class.accuracy is None
+
+
 def test_command_line_prints_sorted_rows(spark, test_data_dir, capfd):
     main(["panel.build_macro", os.path.join(test_data_dir, "sf0.001"), "--sort=-date", "--offset", "1", "--show", "2"])
     dates = [line.split("|")[1].strip() for line in capfd.readouterr().out.splitlines() if line.startswith("|2")]
