@@ -114,3 +114,13 @@ def test_median_label_uses_training_median(spark, test_data_dir):
     med = np.percentile(train, 50)
     assert rows[0]["median"] == pytest.approx(med)
     assert all(r["target"] == int(r["value"] is not None and r["value"] > med) for r in rows)
+
+
+def test_learners_iterate_over_few_partitions(spark):
+    """However many partitions the rows come in, a small training set is learned from one, with all its rows."""
+    rows = spark.range(0, 500, 1, 40).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).alias("target"))
+    with m.gathered(m.with_vectors(rows), ["fv", "label"]) as data:
+        assert (data.rdd.getNumPartitions(), data.count(), data.columns) == (1, 500, ["fv", "label"])
+    cores = spark.sparkContext.defaultParallelism
+    assert m.partitions_for(spark, cores * m.PARTITION_VALUES[0]) == cores
+    assert m.partitions_for(spark, 100 * cores * m.PARTITION_VALUES[1]) == 100 * cores
