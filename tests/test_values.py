@@ -135,3 +135,15 @@ def test_command_line_prints_sorted_rows(spark, test_data_dir, capfd):
     dates = [line.split("|")[1].strip() for line in capfd.readouterr().out.splitlines() if line.startswith("|2")]
     every = sorted((str(r.date) for r in panel.macro_frame(spark, os.path.join(test_data_dir, "sf0.001")).select("date").collect()), reverse=True)
     assert dates == every[1:3]
+
+
+def test_grid_search_fits_converged_settings_once(spark, monkeypatch):
+    """A fit that converges before the smallest limit serves the larger limits; the table has every setting."""
+    rows = spark.createDataFrame([(i, "A", str(i), i, i % 2, [float(i % 2) + i % 7, 1.0]) for i in range(60)],
+                                 "cik long, ticker string, date string, filed int, target int, features array<double>")
+    fitted, logistic = [], models.m.logistic
+    monkeypatch.setattr(models.m, "logistic", lambda *a, **b: fitted.append(a) or logistic(*a, **b))
+    table, _ = models.search_grid(rows, [1.0], [500, 1000, 1500], k=3)
+    assert len(fitted) == 4  # one for each fold and the final one
+    found = table.collect()
+    assert [r["max_iter"] for r in found] == [500, 1000, 1500] and len({r["mean_precision"] for r in found}) == 1
