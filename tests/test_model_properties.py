@@ -124,3 +124,11 @@ def test_learners_iterate_over_few_partitions(spark):
     cores = spark.sparkContext.defaultParallelism
     assert m.partitions_for(spark, cores * m.PARTITION_VALUES[0]) == cores
     assert m.partitions_for(spark, 100 * cores * m.PARTITION_VALUES[1]) == 100 * cores
+
+
+def test_kernel_machine_learns_from_few_partitions(spark, monkeypatch):
+    seen, fit = [], m.LinearSVC.fit
+    monkeypatch.setattr(m.LinearSVC, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()) or fit(self, df))
+    m.KernelSVM(components=8).fit(
+        spark.range(0, 200, 1, 40).select(F.array(F.col("id") % 2 * 1.0).alias("features"), (F.col("id") % 2).alias("target")))
+    assert seen == [1]
