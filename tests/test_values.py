@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import os
 
 import numpy as np
@@ -147,3 +150,29 @@ def test_grid_search_fits_converged_settings_once(spark, monkeypatch):
     assert len(fitted) == 4  # one for each fold and the final one
     found = table.collect()
     assert [r["max_iter"] for r in found] == [500, 1000, 1500] and len({r["mean_precision"] for r in found}) == 1
+
+
+def test_sequences_start_from_small_partitions(spark, test_data_dir, monkeypatch):
+    """Sequences repeat each row several times, so the rows are spread by the size they will have."""
+    data = test_data_dir + "/sf0.001"
+    monkeypatch.setattr(models.m, "PARTITION_VALUES", (1_000, 1_000))
+    prepared = models.prepared_panel(spark, data)
+    values = prepared.count() * len(prepared.first()["features"]) * 12
+    assert models.sequences(prepared).rdd.getNumPartitions() >= values / 1_000 > 4
+
+
+def test_scenarios_run_side_by_side(spark, test_data_dir, monkeypatch):
+    """Each scenario waits for another one here, which only scenarios that run at the same time get past."""
+    meet = Barrier(2, timeout=60)
+    monkeypatch.setattr(models, "_sequence_run", lambda spark, seqs, name: meet.wait() >= 0 and spark.createDataFrame([(name,)], "scenario string"))
+    out = models.scenario_sweep(spark, test_data_dir + "/sf0.001", lengths=(4,), thresholds=(0.5,))
+    assert {r.scenario for r in out.collect()} == {"L4_h4_t50_all", "L4_h4_t50_small"}
+
+
+def test_models_trained_together_share_one_preparer(spark, test_data_dir, monkeypatch):
+    fitted, fit = [], models.FeaturePreparer.fit
+    monkeypatch.setattr(models, "_PREPARERS", {})
+    monkeypatch.setattr(models.FeaturePreparer, "fit", lambda self, df: fitted.append(1) or fit(self, df))
+    with ThreadPoolExecutor(3) as pool:
+        found = list(pool.map(lambda _: models.full_preparer(spark, test_data_dir + "/sf0.001"), range(3)))
+    assert len(fitted) == 1 and found[0] is found[1] is found[2]
