@@ -13,6 +13,7 @@ from ledgerpanel.operators import metrics
 from ledgerpanel.operators import models as m
 from ledgerpanel.operators.features import FeaturePreparer
 from ledgerpanel.operators.models import knn_classify
+from ledgerpanel.operators.neighbours import nearest
 from ledgerpanel.plans import scoring
 
 
@@ -58,6 +59,27 @@ def test_knn_matches_brute_force(spark):
         assert got[qid] == pytest.approx(y[order].mean())
 
 
+def test_knn_asks_every_training_row(spark):
+    # Made-up points on a line: the only training row near each query is one of 25,000, each as near as its number says.
+    train = spark.range(25_000).select("id", F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).cast("int").alias("target"))
+    test = spark.range(0, 25_000, 100).select("id", F.array(F.col("id") + 0.25).alias("features"), F.lit(0).alias("target"))
+    got = knn_classify(train, test, ["id"], 1).collect()
+    assert len(got) == 250 and all(r.probability == r.id % 2 for r in got)
+    odd = knn_classify(train, test.withColumn("features", F.array(F.col("id") + 0.75)), ["id"], 1).collect()
+    assert len(odd) == 250 and all(r.probability == 1 - r.id % 2 for r in odd)
+
+
+def test_nearest_rows_are_exact_beside_huge_values():
+    # Made-up points: small differences beside a feature of a million, and many copies.
+    rng = np.random.default_rng(5)
+    points = np.column_stack([np.full(400, 1e6), rng.integers(0, 4, (400, 2))]).astype(float)
+    queries, places = points[:50] + [0.0, 0.1, 0.0], rng.permutation(400)
+    found, far = nearest(queries, points, places, 7)
+    for x, rows, d in zip(queries, found, far):
+        exact = np.sqrt(((points - x) ** 2).sum(1))
+        assert rows.tolist() == np.lexsort((places, exact))[:7].tolist() and d.tolist() == exact[rows].tolist()
+
+
 def test_least_squares_min_norm_on_singular_system():
     x = np.array([[1.0, 2.0, 2.0], [2.0, 4.0, 4.0], [3.0, 1.0, 1.0], [4.0, 0.0, 0.0]])
     y = np.array([1.0, 2.0, 3.0, 4.0])
