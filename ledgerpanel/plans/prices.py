@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerpanel.operators import prices as ops
-from ledgerpanel.plans.common import output_path, tables
+from ledgerpanel.plans.common import held, output_path, tables
 from ledgerpanel.sources import files, sinks, vendor
 from ledgerpanel.streaming.caps import daily_caps, start_cap_stream
 
@@ -23,10 +23,11 @@ def ingest_price_files(spark: SparkSession, folder: str, suffix: str = "csv") ->
     ``price_files/skipped`` lists each file without a date or close with the
     column that it lacks. Returns the bars.
     """
-    sinks.write_table(files.skipped_price_files(spark, folder, suffix), output_path(spark, folder, "price_files/skipped"), "overwrite")
-    bars = files.read_price_files(spark, folder, suffix).select(
-        "ticker", F.substring("bar_time", 1, 10).try_cast("date").alias("day"), "close", "volume")
-    return sinks.write_and_read(bars, output_path(spark, folder, "price_files/bars"))
+    with held(files.price_file_headers(spark, folder, suffix)) as headers:
+        sinks.write_table(files.skipped_price_files(spark, folder, suffix, headers), output_path(spark, folder, "price_files/skipped"), "overwrite")
+        bars = files.read_price_files(spark, folder, suffix, headers).select(
+            "ticker", F.substring("bar_time", 1, 10).try_cast("date").alias("day"), "close", "volume")
+        return sinks.write_and_read(bars, output_path(spark, folder, "price_files/bars"))
 
 
 def _monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,15 +132,19 @@ def read_filing_dumps(spark: SparkSession, root: str, kind: str) -> DataFrame:
 PRICE_FIELDS = ("Date", "Close")
 
 
-def _price_lines(spark: SparkSession, folder: str, suffix: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of all price files, and each file's header with its column ``names``."""
-    lines = spark.read.option("pathGlobFilter", f"*.{suffix}").text(folder).select(
+def _price_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The lines of all price files with their file and place."""
+    return spark.read.option("pathGlobFilter", f"*.{suffix}").text(folder).select(
         F.col("_metadata.file_path").alias("file"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
         F.trim("value").alias("line"),
     )
-    headers = lines.where("place.file_block_start = 0").groupBy("file").agg(F.min_by("line", "place").alias("header"))
-    return lines, headers.withColumn("names", F.transform(F.split("header", ","), F.trim))
+
+
+def price_file_headers(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+    """``file, header, names``: each price file's first line and the column names in it."""
+    first = _price_lines(spark, folder, suffix).where("place.file_block_start = 0").groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    return first.withColumn("names", F.transform(F.split("header", ","), F.trim))
 
 
 def _file_name(path: Column) -> Column:
@@ -148,15 +152,16 @@ def _file_name(path: Column) -> Column:
     return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
 
 
-def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv", headers: DataFrame | None = None) -> DataFrame:
     """Daily bars from one comma-separated file per ticker, its columns found by the names in its own header.
 
     The ticker is the file name up to its first dot. Files differ in which
     columns they have and in what order; only Date, Close and Volume are
     read. A missing volume is null; files without a Date or Close column and
     empty files give no rows. Fields hold plain dates and numbers, unquoted.
+    ``headers``, from :func:`price_file_headers`, saves reading them again.
     """
-    lines, headers = _price_lines(spark, folder, suffix)
+    lines, headers = _price_lines(spark, folder, suffix), headers or price_file_headers(spark, folder, suffix)
     complete = headers.where(F.forall(F.array(*map(F.lit, PRICE_FIELDS)), lambda f: F.array_contains("names", f)))
     rows = lines.join(complete, "file").where((F.col("line") != F.col("header")) & (F.col("line") != ""))
     fields = F.split("line", ",")
@@ -173,9 +178,9 @@ def read_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> D
     )
 
 
-def skipped_price_files(spark: SparkSession, folder: str, suffix: str = "csv") -> DataFrame:
+def skipped_price_files(spark: SparkSession, folder: str, suffix: str = "csv", headers: DataFrame | None = None) -> DataFrame:
     """``file, missing``: the files that :func:`read_price_files` skips, once for each column that they lack."""
-    _, headers = _price_lines(spark, folder, suffix)
+    headers = headers or price_file_headers(spark, folder, suffix)
     missing = F.array_except(F.array(*map(F.lit, PRICE_FIELDS)), "names")
     return headers.select(_file_name(F.col("file")).alias("file"), F.explode(missing).alias("missing"))
 

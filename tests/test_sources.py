@@ -62,6 +62,15 @@ def test_price_files_take_ticker_from_file_name(spark, test_data_dir):
     _same(back, bars, ["ticker", "bar_time", "close", "volume"])
 
 
+def test_price_files_use_headers_that_were_read_before(spark, tmp_path):
+    # Made-up files of two tickers, of which one header is handed over.
+    for name in ("A", "B"):
+        (tmp_path / f"{name}.csv").write_text("Date,Close\n2020-01-02,1.5\n")
+    headers = files.price_file_headers(spark, str(tmp_path)).where("file LIKE '%A.csv'")
+    assert [r.ticker for r in files.read_price_files(spark, str(tmp_path), headers=headers).collect()] == ["A"]
+    assert files.skipped_price_files(spark, str(tmp_path), headers=headers).isEmpty()
+
+
 def test_price_files_with_differing_headers(spark, tmp_path):
     # Made-up price files.
     (tmp_path / "AAA.0.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-02,1,1,1,5.5,100\n2024-01-03,1,1,1,,7\n")
