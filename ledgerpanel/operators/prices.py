@@ -9,6 +9,7 @@ per-(ticker, month) table that is joined back.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,7 +218,16 @@ def coverage_split(universe: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+#: Values of the wide table that one task puts together (32 MB).
+WIDE_VALUES = 4_000_000
+
+
 def widen_by_ticker(rows: DataFrame, tickers: list[str]) -> DataFrame:
-    """Closes of the listed tickers side by side on day, one column per ticker."""
-    daily = one_bar_per_day(rows.where(F.col("ticker").isin(tickers)))
-    return daily.groupBy("day").pivot("ticker", tickers).agg(F.first("close"))
+    """Closes of the listed tickers side by side on day, one column per ticker.
+
+    The days are dealt to so many tasks that the wide rows of each stay small.
+    """
+    listed = rows.where(F.col("ticker").isin(tickers))
+    days = listed.agg(F.count_distinct("day")).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(days * len(tickers) / WIDE_VALUES))
+    return one_bar_per_day(listed).repartition(tasks, "day").groupBy("day").pivot("ticker", tickers).agg(F.first("close"))

@@ -51,6 +51,20 @@ def test_widen_by_ticker_has_one_column_for_every_ticker(spark, test_data_dir):
     assert df.columns[0] == "day" and set(df.columns[1:]) == listed
 
 
+def test_wide_rows_are_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ledgerpanel.operators import prices as ops
+
+    monkeypatch.setattr(ops, "WIDE_VALUES", 6)
+    # Made-up bars: 60 days of three tickers, so that two wide rows fill a task.
+    bars = spark.range(180).select(F.concat(F.lit("T"), F.col("id") % 3).alias("ticker"), F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") / 3).cast("int")).alias("day"),
+                                   F.col("id").cast("double").alias("close"), F.lit(1).cast("bigint").alias("volume"))
+    wide = ops.widen_by_ticker(bars, ["T0", "T1", "T2"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.T0, r.T1, r.T2) for r in wide) == [(3.0 * i, 3.0 * i + 1, 3.0 * i + 2) for i in range(60)]
+    assert len({r.task for r in wide}) > 10
+
+
 def test_quarter_end_caps_cover_any_range(spark):
     from ledgerpanel.operators.prices import quarter_end_caps
 
