@@ -7,6 +7,9 @@ come from Spark's ``_metadata`` column, so one scan reads any number of files.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -92,20 +95,27 @@ def parse_dump_lines(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame
     """
     schema = INPUT_SCHEMAS[table]
     required = DUMP_REQUIRED[table]
-    fields = F.split("value", "\t", -1)
-    lines = lines.withColumn("value", F.regexp_replace("value", "\r$", "")).where("value <> ''").withColumn("fields", fields)
-    is_header = F.forall(F.array(*map(F.lit, required)), lambda name: F.array_contains("fields", name))
-    headers = lines.where(is_header).groupBy("file").agg(F.min("fields").alias("names"))
-    rows = lines.where(~is_header).join(F.broadcast(headers), "file", "left")
-
-    def field(name: str) -> Column:
-        place = F.array_position("names", F.lit(name)).cast("int")
-        return F.nullif(F.when(place > 0, F.get("fields", place - 1)), F.lit(""))
-
-    typed, faults = [], [F.when(F.col("names").isNull(), F.lit("no header line")),
-                         F.when(F.size("fields") != F.size("names"), F.lit("wrong number of fields"))]
+    # Cheap searches come first: few lines need the pattern, and few can be a header.
+    plain = F.when(F.contains("value", F.lit("\r")), F.regexp_replace("value", "\r$", "")).otherwise(F.col("value"))
+    lines = lines.withColumn("value", plain).where("value <> ''").withColumn("fields", F.split("value", "\t", -1))
+    is_header = reduce(and_, [F.contains("value", F.lit(name)) for name in required]) & F.forall(
+        F.array(*map(F.lit, required)), lambda name: F.array_contains("fields", name))
+    # Each file's header is searched for the columns once, not again for every line.
+    places = F.array(*[(F.array_position("names", F.lit(c.name)) - 1).cast("int") for c in schema])
+    headers = lines.where(is_header).groupBy("file").agg(F.min("fields").alias("names")).select(
+        "file", F.size("names").alias("width"), places.alias("places"))
+
+    def field(i: int) -> Column:
+        text = F.get("fields", F.get("places", F.lit(i)))
+        return F.when(text != "", text)
+
+    rows = lines.where(~is_header).join(F.broadcast(headers), "file", "left").select(
+        "file", "value", "width", F.size("fields").alias("found"), *[field(i).alias(f"raw_{c.name}") for i, c in enumerate(schema)])
+
+    typed, faults = [], [F.when(F.col("width").isNull(), F.lit("no header line")),
+                         F.when(F.col("found") != F.col("width"), F.lit("wrong number of fields"))]
     for column in schema:
-        raw = field(column.name)
+        raw = F.col(f"raw_{column.name}")
         if column.dataType == StringType():
             value = _unescaped(raw)
         else:
@@ -114,7 +124,8 @@ def parse_dump_lines(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame
         if column.name in required:
             faults.append(F.when(raw.isNull(), F.lit(f"{column.name} is missing")))
         typed.append(value.alias(column.name))
-    checked = rows.withColumn("reason", F.coalesce(*faults))
+    # A coalesce of so many checks becomes one generated method too long for the JVM to compile; an array of them does not.
+    checked = rows.withColumn("reason", F.get(F.array_compact(F.array(*faults)), F.lit(0)))
     return (checked.where(F.col("reason").isNull()).select(*typed, "file"),
             checked.where(F.col("reason").isNotNull()).select("file", F.col("value").alias("line"), "reason"))
 

@@ -137,3 +137,14 @@ def test_serving_table_append_and_overwrite(spark, test_data_dir):
     assert sinks.read_table(spark, path).count() == 2 * df.count()
     sinks.write_table(df, path, "overwrite")
     assert sinks.read_table(spark, path).count() == df.count()
+
+
+def test_dump_columns_are_found_once_for_each_file(spark, tmp_path):
+    """A column's place comes from the header of its file; it is not searched again for every line."""
+    # A made-up dump whose columns stand in another order, with one damaged line.
+    (tmp_path / "tag.txt").write_text("custom\tversion\ttag\r\n0\tus-gaap/2020\tAssets\r\nx\tus-gaap/2020\tCash\r\n")
+    rows, damaged = files.parse_dump_lines(files.dump_lines(spark.read, str(tmp_path / "tag.txt")), "filing_tag")
+    assert [(r.tag, r.version, r.custom) for r in rows.collect()] == [("Assets", "us-gaap/2020", 0)]
+    assert [(r.line, r.reason) for r in damaged.collect()] == [("x\tus-gaap/2020\tCash", "custom is not a number")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("array_position(") <= len(rows.columns)
